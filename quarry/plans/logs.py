@@ -281,7 +281,7 @@ SELECT line_id, ok AS is_valid,
   CASE WHEN ok THEN g.host END AS host, CASE WHEN ok THEN g.client_id END AS client_id,
   CASE WHEN ok THEN g.user_id END AS user_id, CASE WHEN ok THEN ts END AS ts,
   CASE WHEN ok THEN g.method END AS method, CASE WHEN ok THEN g.endpoint END AS endpoint,
-  CASE WHEN ok THEN g.protocol END AS protocol, CASE WHEN ok THEN g.status::INT END AS status,
+  CASE WHEN ok THEN g.protocol END AS protocol, CASE WHEN ok THEN try_cast(g.status AS INT) END AS status,
   CASE WHEN ok THEN size END AS size
 FROM v
 """
