@@ -166,3 +166,15 @@ SELECT precinct_name, sum(votes)::BIGINT AS total FROM r WHERE numeric_code GROU
 ORDER BY total DESC NULLS LAST, precinct_name COLLATE "C" NULLS FIRST LIMIT 1"""
 ELECTION_SUMMARY_JSON_SQL = _FIELDS + """
 SELECT candidate_name, sum(votes)::BIGINT AS total FROM r GROUP BY candidate_name"""
+
+# The text fields of an election record, in document order; the array field "null" follows.
+RECORD_TEXT_FIELDS = [
+    "district_type", "last_name", "candidate_ballot_order", "precinct_code", "referendumId", "total_votes",
+    "candidate_name", "locality_name", "office_ballot_order", "party", "election_name", "election_date",
+    "precinct_name", "locality_code", "negative_votes", "office_name", "candidateId", "DESCRIPTION", "districtId",
+    "referendum_title", "officeId", "in_precinct", "election_type",
+]
+BALLOT_JSON_TO_PARQUET_SQL = (
+    "SELECT record_id, "
+    + ", ".join(f"record->>'$.{name}' AS \"{name}\"" for name in RECORD_TEXT_FIELDS)
+    + ", CAST(record->'$.\"null\"' AS VARCHAR[]) AS \"null\" FROM ballot_records")

@@ -27,8 +27,9 @@ def infer_json_schema(records: DataFrame, column: str) -> T.StructType:
 
     Inference is one distributed aggregation: every task merges the schemas of its own
     records (``schema_of_variant_agg``) and the position of each field name, and only the
-    merged results, one per distinct field, reach the driver. Fields keep the order in
-    which they first appear in the records; fields that never head a position tie by name.
+    merged results, one per distinct field, reach the driver. Scalar fields come first and
+    nested ones (arrays, objects) after them; within each group fields keep the order in
+    which they appear in the records, ties going by name.
     """
     parsed = records.select(F.try_parse_json(F.col(column)).alias("v"), F.col(column).alias("j"))
     ddl = parsed.agg(F.schema_of_variant_agg("v")).first()[0]
@@ -39,7 +40,8 @@ def infer_json_schema(records: DataFrame, column: str) -> T.StructType:
                  .select(F.posexplode(F.json_object_keys("j")).alias("pos", "name"))
                  .groupBy("name").agg(F.min("pos").alias("pos")))
     order = {r["name"]: (r["pos"], r["name"]) for r in positions.collect()}
-    fields = sorted(merged.fields, key=lambda f: order.get(f.name, (1 << 30, f.name)))
+    nested = (T.ArrayType, T.StructType, T.MapType)
+    fields = sorted(merged.fields, key=lambda f: (isinstance(f.dataType, nested),) + order.get(f.name, (1 << 30, f.name)))
     return T.StructType([T.StructField(f.name, _void_to_string(f.dataType), True) for f in fields])
 
 

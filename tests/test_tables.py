@@ -38,3 +38,38 @@ CASES = [
 def test_job_matches_sql(spark, data_dir, folder, job, sql, columns):
     root = os.path.join(data_dir, folder)
     assert_same(job(spark, root), root, sql, columns)
+
+
+def test_typed_json_table_matches_sql(spark, data_dir):
+    for folder in ("sf0.01", "odd"):
+        root = os.path.join(data_dir, folder)
+        df = election.ballot_json_to_parquet(spark, root)
+        assert df.columns == ["record_id"] + election.RECORD_TEXT_FIELDS + ["null"]
+        assert_same(df, root, election.BALLOT_JSON_TO_PARQUET_SQL)
+
+
+def test_xml_users_match_sql(spark, data_dir):
+    for folder in ("sf0.01", "odd"):
+        root = os.path.join(data_dir, folder)
+        df = users.xml_user_attributes(spark, root)
+        assert [f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields] == [
+            "line_id bigint", "id string", "reputation int", "attrs map<string,string>"]
+        assert_same(df.select("line_id", "id", "reputation"), root, users.XML_USER_ATTRIBUTE_IDS_SQL)
+
+
+def test_xml_attribute_rules(spark):
+    # Made-up user rows for the test: a repeated attribute, empty id, entities, a wrapper line.
+    lines = [
+        (1, '  <row Id="7" Reputation="5" AboutMe="a &amp; b" Reputation="9" />'),
+        (2, '  <row Id="" Reputation="5" />'),
+        (3, '  <row Reputation="5" />'),
+        (4, '<users>'),
+        (5, '  <row Id="8" Reputation="x" />'),
+        (6, '  <row Id="9" Reputation="-3" DisplayName="Zoë" />'),
+    ]
+    df = spark.createDataFrame(lines, "line_id long, line string")
+    got = {r.line_id: (r.id, r.reputation, r.attrs) for r in users.user_attributes(df).collect()}
+    assert got == {
+        1: ("7", 9, {"Id": "7", "Reputation": "9", "AboutMe": "a &amp; b"}),
+        6: ("9", -3, {"Id": "9", "Reputation": "-3", "DisplayName": "Zoë"}),
+    }
