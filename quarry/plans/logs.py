@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.topk import count_top_k, top_k
 from quarry.session import new_output_path
-from quarry.sources.access_log import PARSED_COLUMNS, parse_access_log, parse_log_line
+from quarry.sources.access_log import PARSED_COLUMNS, parse_access_log
 from quarry.sources.tables import read_table
 
 DAY_LIMIT = 30
@@ -151,7 +151,7 @@ def by_hour_404(log: DataFrame) -> DataFrame:
 
 def reject_sample(lines: DataFrame, k: int = 20) -> DataFrame:
     """``k`` rejected raw lines (the lowest line ids), for inspection."""
-    rejected = lines.where(~parse_log_line(F.col("line")).getField("is_valid")).select("line_id", "line")
+    rejected = parse_access_log(lines, keep_line=True).where(~F.col("is_valid")).select("line_id", "line")
     return top_k(rejected, [F.asc("line_id")], k)
 
 
@@ -161,17 +161,17 @@ def reject_sample(lines: DataFrame, k: int = 20) -> DataFrame:
 def access_log_parse(spark: SparkSession, root: str) -> DataFrame:
     """Parse the log once, write the parsed rows and the rejects, and report the counts.
 
-    The flagged rows are written once, partitioned by ``is_valid``; the rejects table is
-    copied from the (small) ``is_valid=false`` partition and the summary counts are taken
-    from the written table, so the raw log is read and parsed a single time.
+    The flagged rows are written once, partitioned by ``is_valid`` and keeping the raw text
+    of rejected lines only; the rejects table is copied from the (small) ``is_valid=false``
+    partition and the summary counts come from the written table, so the raw log is read
+    and parsed a single time.
     """
     out = new_output_path(spark, "access_log_parse")
-    flagged = raw_log(spark, root).select(
-        "line_id", "line", parse_log_line(F.col("line")).alias("p"))
-    (flagged.select("line_id", F.when(~F.col("p.is_valid"), F.col("line")).alias("raw_line"), "p.*")
+    flagged = parse_access_log(raw_log(spark, root), keep_line=True)
+    (flagged.withColumn("line", F.when(~F.col("is_valid"), F.col("line")))
      .write.mode("errorifexists").partitionBy("is_valid").parquet(f"{out}/parsed"))
     parsed = spark.read.parquet(f"{out}/parsed").withColumn("is_valid", F.col("is_valid").cast("boolean"))
-    (parsed.where(~F.col("is_valid")).select("line_id", F.col("raw_line").alias("line"))
+    (parsed.where(~F.col("is_valid")).select("line_id", "line")
      .write.mode("errorifexists").parquet(f"{out}/rejects"))
     parse_summary(parsed).write.mode("errorifexists").parquet(f"{out}/summary")
     return parsed.select(*PARSED_COLUMNS)

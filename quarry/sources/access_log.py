@@ -10,10 +10,9 @@ zone offset is matched and ignored: ``ts`` is the wall-clock time as written, a
 ``TIMESTAMP_NTZ``. Invalid lines keep their ``line_id`` and get null fields, so the valid
 rows and the rejects together are exactly the input.
 
-Each line is matched twice in the JVM: once to test it, and once by ``regexp_replace`` to
-rewrite it into its groups joined by tabs (groups never contain whitespace), which a
-single ``split`` then takes apart. Pulling each field with its own ``regexp_extract``
-would run the pattern once per field.
+Each line is matched once in the JVM: ``regexp_replace`` rewrites it into its groups
+joined by tabs (groups never contain whitespace), which a single ``split`` takes apart.
+Pulling each field with its own ``regexp_extract`` would run the pattern once per field.
 """
 
 from __future__ import annotations
@@ -38,11 +37,14 @@ PARSED_COLUMNS = ["line_id", "is_valid", "host", "client_id", "user_id", "ts", "
                   "protocol", "status", "size"]
 
 
-def parse_log_line(line: Column) -> Column:
-    """A struct of the parsed fields of ``line``; ``is_valid`` false and the rest null on reject."""
-    matched = line.rlike(LOG_PATTERN)
-    joined = F.regexp_replace(line, "(?s)" + LOG_PATTERN + ".*", "\t".join(f"${i}" for i in range(1, _GROUPS + 1)))
-    parts = F.split(joined, "\t", _GROUPS)
+def _fields(line: Column, rewritten: Column) -> list[Column]:
+    """``is_valid`` and the typed fields, from a line and its rewrite into tab-joined groups.
+
+    The rewrite leaves a line unchanged exactly when the grammar does not match it (a match
+    always turns spaces into tabs), so matching needs no second regular expression.
+    """
+    matched = F.coalesce(rewritten != line, F.lit(False))
+    parts = F.split(rewritten, "\t", _GROUPS)
 
     def part(i: int) -> Column:
         return F.get(parts, i)
@@ -57,27 +59,43 @@ def parse_log_line(line: Column) -> Column:
         number(5), month, number(3), number(6), number(7), F.when(second < 60, second))
     size_text = part(13)
     size = F.when(size_text == "-", F.lit(0).cast("bigint")).otherwise(strict_long(size_text))
-    valid = matched & (month > 0) & ts.isNotNull() & size.isNotNull()
+    valid = matched & F.coalesce((month > 0) & ts.isNotNull() & size.isNotNull(), F.lit(False))
     fields = {
         "host": part(0), "client_id": part(1), "user_id": part(2), "ts": ts, "method": part(9),
         "endpoint": part(10), "protocol": part(11), "status": number(12), "size": size,
     }
-    return F.struct(
-        valid.alias("is_valid"),
-        *[F.when(valid, value).alias(name) for name, value in fields.items()],
-    )
+    return [valid.alias("is_valid"), *[F.when(valid, value).alias(name) for name, value in fields.items()]]
+
+
+def _rewrite(line: Column) -> Column:
+    return F.regexp_replace(line, "(?s)" + LOG_PATTERN + ".*", "\t".join(f"${i}" for i in range(1, _GROUPS + 1)))
+
+
+def parse_log_line(line: Column) -> Column:
+    """A struct of the parsed fields of ``line``; ``is_valid`` false and the rest null on reject."""
+    return F.struct(*_fields(line, _rewrite(line)))
+
 
+def parse_access_log(lines: DataFrame, id_col: str = "line_id", line_col: str = "line",
+                     keep_line: bool = False) -> DataFrame:
+    """One row per input line: ``line_id``, ``is_valid`` and the typed request fields.
 
-def parse_access_log(lines: DataFrame, id_col: str = "line_id", line_col: str = "line") -> DataFrame:
-    """One row per input line: ``line_id``, ``is_valid`` and the typed request fields."""
-    parsed = lines.select(F.col(id_col).alias("line_id"), parse_log_line(F.col(line_col)).alias("p"))
-    return parsed.select("line_id", "p.*")
+    The grammar runs once per line and the fields are built in code-generated projections
+    (sharing the split of the rewritten line); the parsed struct is then unpacked by a
+    one-row generator. Filters on ``is_valid`` or on a field therefore apply to the parsed
+    values: Catalyst cannot push them below the generator, where they would evaluate the
+    grammar again for every condition and column.
+    """
+    keep = ["line"] if keep_line else []
+    rewritten = lines.select(F.col(id_col).alias("line_id"), F.col(line_col).alias("line"),
+                             _rewrite(F.col(line_col)).alias("_rewritten"))
+    packed = rewritten.select("line_id", *keep, F.struct(*_fields(F.col("line"), F.col("_rewritten"))).alias("_p"))
+    return packed.select("line_id", *keep, F.inline(F.array("_p")))
 
 
 def split_valid_rejects(lines: DataFrame, id_col: str = "line_id", line_col: str = "line"):
     """The parsed valid rows and the raw rejected lines, as two DataFrames over one parse."""
-    flagged = lines.select(F.col(id_col).alias("line_id"), F.col(line_col).alias("line"),
-                           parse_log_line(F.col(line_col)).alias("p"))
-    valid = flagged.where(F.col("p.is_valid")).select("line_id", "p.*")
-    rejects = flagged.where(~F.col("p.is_valid")).select("line_id", "line")
+    flagged = parse_access_log(lines, id_col, line_col, keep_line=True)
+    valid = flagged.where(F.col("is_valid")).drop("line")
+    rejects = flagged.where(~F.col("is_valid")).select("line_id", "line")
     return valid, rejects
