@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import strict_int
+from quarry.operators.rows import project_once
 from quarry.operators.topk import ranked
 from quarry.session import new_output_path
 from quarry.sources.records import xml_row_attributes
@@ -24,10 +25,11 @@ def user_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def user_attributes(lines: DataFrame) -> DataFrame:
     """(line_id, id, reputation, attrs) for elements with a non-empty Id and an integer Reputation."""
-    parsed = lines.select("line_id", xml_row_attributes("line").alias("attrs"))
-    typed = parsed.select("line_id", F.col("attrs")["Id"].alias("id"),
-                          strict_int(F.col("attrs")["Reputation"]).alias("reputation"), "attrs")
-    return typed.where(F.col("id").isNotNull() & (F.col("id") != "") & F.col("reputation").isNotNull())
+    parsed = project_once(lines, ["line_id"], [xml_row_attributes("line").alias("attrs")])
+    typed = project_once(parsed, ["line_id", "attrs"], [
+        F.col("attrs")["Id"].alias("id"), strict_int(F.col("attrs")["Reputation"]).alias("reputation")])
+    return (typed.where(F.col("id").isNotNull() & (F.col("id") != "") & F.col("reputation").isNotNull())
+            .select("line_id", "id", "reputation", "attrs"))
 
 
 def top_distinct_reputations(users: DataFrame, k: int = 10, base: int = 1) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import strict_long
+from quarry.operators.rows import project_once
 
 # Month abbreviations of the log's time stamps, January to December.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -89,8 +90,7 @@ def parse_access_log(lines: DataFrame, id_col: str = "line_id", line_col: str =
     keep = ["line"] if keep_line else []
     rewritten = lines.select(F.col(id_col).alias("line_id"), F.col(line_col).alias("line"),
                              _rewrite(F.col(line_col)).alias("_rewritten"))
-    packed = rewritten.select("line_id", *keep, F.struct(*_fields(F.col("line"), F.col("_rewritten"))).alias("_p"))
-    return packed.select("line_id", *keep, F.inline(F.array("_p")))
+    return project_once(rewritten, ["line_id", *keep], _fields(F.col("line"), F.col("_rewritten")))
 
 
 def split_valid_rejects(lines: DataFrame, id_col: str = "line_id", line_col: str = "line"):
