@@ -123,3 +123,20 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     labels = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     return (vertices.select("id").join(labels, "id", "left")
             .select("id", F.coalesce("component", "id").alias("component")))
+
+
+def map_vertices(vertices: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Rewrite vertex attributes; edges are unchanged."""
+    return vertices.withColumns(columns)
+
+
+def join_vertices(vertices: DataFrame, table: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Update the vertices that have a row in ``table`` (keyed by ``id``); the others stay as they are.
+
+    ``columns`` maps an attribute to its new value, an expression over the vertex and table columns.
+    """
+    marked = table.withColumn("_matched", F.lit(True))
+    joined = vertices.join(marked, "id", "left")
+    updated = {name: F.when(F.col("_matched").isNotNull(), expr).otherwise(vertices[name])
+               for name, expr in columns.items()}
+    return joined.withColumns(updated).select(*vertices.columns)

@@ -35,7 +35,7 @@ def infer_json_schema(records: DataFrame, column: str) -> T.StructType:
     ddl = parsed.agg(F.schema_of_variant_agg("v")).first()[0]
     if not ddl.startswith("OBJECT<"):
         return T.StructType([])
-    merged = T.DataType.fromDDL("STRUCT<" + ddl[len("OBJECT<"):])
+    merged = T.DataType.fromDDL(ddl.replace("OBJECT<", "STRUCT<"))
     positions = (parsed.where(F.col("v").isNotNull())
                  .select(F.posexplode(F.json_object_keys("j")).alias("pos", "name"))
                  .groupBy("name").agg(F.min("pos").alias("pos")))

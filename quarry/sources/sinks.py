@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value"]
@@ -46,3 +46,28 @@ def write_cells(df: DataFrame, key: str, family: str, columns: dict[str, str], p
                 mode: str = "errorifexists") -> None:
     """Store result columns as cells under a row key in a Parquet cell table."""
     to_cells(df, key, family, columns).write.mode(mode).parquet(path)
+
+
+def to_topic_messages(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Rows as broker messages: no message key and a ``key,value`` text payload."""
+    return df.select(F.lit(None).cast("string").alias("key"),
+                     F.concat_ws(",", F.col(key).cast("string"), F.col(value).cast("string")).alias("value"))
+
+
+def publish_messages(df: DataFrame, key: str, value: str, path: str | None = None,
+                     kafka_options: dict[str, str] | None = None) -> None:
+    """Publish rows as ``key,value`` messages: to Kafka when options are given, else to files."""
+    messages = to_topic_messages(df, key, value)
+    if kafka_options:
+        messages.write.format("kafka").options(**kafka_options).save()
+    elif path:
+        messages.write.mode("errorifexists").parquet(path)
+    else:
+        raise ValueError("give a path or Kafka options")
+
+
+def document_json(created_at: str = "created_at") -> Column:
+    """A stored document as JSON text, with its time as epoch-millisecond text."""
+    return F.to_json(F.struct(
+        F.unix_millis(F.col(created_at)).cast("string").alias("created_at"), F.col("text"), F.col("sentiment"),
+        F.col("sentiment_int"), F.col("price")))
