@@ -59,15 +59,18 @@ def read_item_catalog(spark: SparkSession, path: str) -> DataFrame:
                       F.array().cast("array<string>").alias("tags")).where(F.col("id").isNotNull())
 
 
-def number_file_lines(spark: SparkSession, path: str | Sequence[str], base: int = 1) -> DataFrame:
+def number_file_lines(spark: SparkSession, path: str | Sequence[str], base: int = 1,
+                      line_sep: str | None = None) -> DataFrame:
     """``(line_no, value)``: every line numbered consecutively from ``base`` in file order.
 
     Files are taken in path order, then by position. Spark packs file splits into tasks by
     size, so a task-level row id is not file order. Each line is ranked within its own split
     (file path and split start), splits are ordered by path and start, and the line counts
     of all earlier splits - one row per split - give each split its first number.
+    ``line_sep`` fixes the line separator (by default LF, CR and CRLF all end a line).
     """
-    lines = spark.read.text(path).select(
+    reader = spark.read.option("lineSep", line_sep) if line_sep else spark.read
+    lines = reader.text(path).select(
         "value", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.file_block_start").alias("_s"),
         F.monotonically_increasing_id().alias("_m"))
     within = lines.withColumn("_r", F.row_number().over(Window.partitionBy("_f", "_s").orderBy("_m")))
