@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numbers import strict_int
 from quarry.operators.similarity import set_similarity_pairs
+from quarry.session import checkpoint_dir
 from quarry.sources.tables import read_table
 
 THRESHOLD = 0.7
@@ -42,8 +43,12 @@ def song_tag_sets(songs: DataFrame, dictionary: DataFrame) -> DataFrame:
 def similar_pairs(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Ordered pairs (both directions) of songs with Jaccard above ``threshold``.
 
-    Songs with the same title and the same artist are never paired.
+    Songs with the same title and the same artist are never paired. The tag sets are read by
+    several branches of the join (token frequencies, prefixes, verification, names), so they
+    are saved once to the checkpoint folder instead of being decoded again for each branch.
     """
+    checkpoint_dir(sets.sparkSession)
+    sets = sets.checkpoint()
     pairs = set_similarity_pairs(sets, "song_id", "tags", threshold)
     info = sets.select("song_id", "title", "artist")
     a = info.select(F.col("song_id").alias("src"), F.col("title").alias("src_title"), F.col("artist").alias("src_artist"))
