@@ -63,25 +63,24 @@ def parse_json_records(records: DataFrame, id_col: str, column: str, schema: T.S
 
 # ------------------------------------------------------------------------------ XML elements
 
-# A name="value" attribute; values keep their entity encoding.
-XML_ATTRIBUTE = r'(?<=\s)([^\s="/<>]+)="([^"]*)"'
+# A name="value" attribute whose name does not occur again later in the line, so that the
+# last of a repeated attribute wins; values keep their entity encoding (no raw quotes).
+XML_ATTRIBUTE = r'(?s)(?<=\s)([^\s="/<>]+)="([^"]*)"(?!.*\s\1=")'
 
 
 def xml_row_attributes(line: Column | str) -> Column:
     """Attribute map of a one-line ``<row .../>`` element, the last of a repeated name winning.
 
-    Lines that are not such an element give null.
+    Lines that are not such an element give null. Both the names and the values are cut
+    out by one regular expression, which already skips earlier copies of a repeated name,
+    so the map is built directly without per-element lambdas.
     """
     line = F.col(line) if isinstance(line, str) else line
     trimmed = F.trim(line)
     is_row = trimmed.startswith("<row ") & trimmed.endswith("/>")
     names = F.regexp_extract_all(line, F.lit(XML_ATTRIBUTE), 1)
     values = F.regexp_extract_all(line, F.lit(XML_ATTRIBUTE), 2)
-    pairs = F.arrays_zip(names.alias("k"), values.alias("v"))
-    n = F.size(pairs)
-    # Keep a pair only when its name does not occur again further right.
-    last = F.filter(pairs, lambda p, i: ~F.array_contains(F.slice(names, i + 2, F.greatest(n - i - 1, F.lit(0)) + 1), p["k"]))
-    return F.when(is_row, F.map_from_entries(last))
+    return F.when(is_row, F.map_from_arrays(names, values))
 
 
 # ------------------------------------------------------------------------------ delimited fields
