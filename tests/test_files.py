@@ -38,6 +38,7 @@ def test_file_lines_numbered_in_file_order_across_splits(spark):
 
 def test_positional_sets_and_dictionary(spark):
     folder = tempfile.mkdtemp(prefix="quarry-sets-")
+    # Made-up tag lines and dictionary lines for the test.
     tags = _write(folder, "tags.txt", "3 1 3\n#\n2\n")
     got = {r.id: sorted(r.tag_ids) for r in files.read_positional_sets(spark, tags).collect()}
     assert got == {0: ["1", "3"], 1: [], 2: ["2"]}
@@ -48,6 +49,7 @@ def test_positional_sets_and_dictionary(spark):
 
 def test_catalog_delimited_and_runtime_schema(spark):
     folder = tempfile.mkdtemp(prefix="quarry-delim-")
+    # Made-up catalogue and people lines for the test.
     cat = _write(folder, "songs.txt", '1\tA "song"\tX\nbad\tB\tY\n2\tC\tZ\n')
     rows = sorted(tuple(r) for r in files.read_item_catalog(spark, cat).collect())
     assert rows == [(1, 'A "song"', "X", []), (2, "C", "Z", [])]
@@ -64,6 +66,7 @@ def test_json_readers(spark):
         {"name": "Ann", "address": {"city": "Oslo", "state": "N"}}, {"name": "Bo", "age": 3}]))
     df = files.read_json_inferred(spark, path)
     assert set(df.columns) == {"name", "address", "age"}
+    # Made-up JSON records for the test, one of them broken.
     strings = spark.createDataFrame([(1, '{"name": "Ann", "address": {"city": "Oslo", "state": "N"}}'),
                                      (2, '{"name": "B\\u00f6"}'), (3, "not json")], "id long, value string")
     parsed = files.parse_json_strings(strings, "id", "value")
@@ -84,6 +87,7 @@ def test_text_pairs_cells_and_messages(spark):
 
 
 def test_views_schema_labels_and_defaults(spark):
+    # Made-up people for the test.
     people = spark.createDataFrame([("Ann", 30), ("Bo", None), ("Cy", 15)], "name string, age int")
     teens = query_view(people, "people", "SELECT name FROM people WHERE age BETWEEN 13 AND 19")
     assert [r.name for r in teens.collect()] == ["Cy"]

@@ -54,6 +54,7 @@ def test_approx_hosts_within_bound(spark, mid_root):
 
 
 def test_grammar_cases(spark):
+    # Made-up log lines for the test, each probing one grammar rule.
     lines = [
         (1, 'h - - [01/Aug/1995:23:00:01 -0400] "GET /x" 404 -'),
         (2, 'h - - [01/Aug/1995:23:00:01 -0400] "GET /a b HTTP/1.0" 404 -'),

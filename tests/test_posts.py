@@ -30,6 +30,7 @@ def test_job_matches_sql(spark, data_dir, folder, job, sql, columns):
 
 
 def test_sentence_rules(spark):
+    # Made-up post texts for the test.
     rows = [(1, "I am worried... really worried."), (2, "  Great!!!  Fine?ok"), (3, None), (4, "   "),
             (5, "a. bb. a")]
     df = spark.createDataFrame(rows, "id long, text string")
@@ -45,6 +46,7 @@ def test_asof_matches_brute_force_across_buckets(spark):
     import datetime as dt
     import random
 
+    # Made-up quotes and posts for the test.
     rnd = random.Random(3)
     base = dt.datetime(2026, 3, 1)
     quotes = [(i, base + dt.timedelta(seconds=rnd.randrange(0, 20000)), float(i)) for i in range(40)]

@@ -154,6 +154,7 @@ def test_keyword_stream_equals_batch_filter(spark, data_dir):
 
 
 def test_keyword_tokens(spark):
+    # Made-up posts for the test.
     rows = [(1, "en", "I like bitcoin"), (2, "en", "$btc up"), (3, "en", "#Bitcoin"), (4, "en", "Bitcoins"),
             (5, "en", "BTC"), (6, "en", "Bitcoin, again"), (7, "de", "Bitcoin"), (8, "en", None),
             (9, "en", "so\nBITCOIN\t!")]
