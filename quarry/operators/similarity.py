@@ -8,10 +8,12 @@ SIGMOD 2010):
 2. Two sets with Jaccard above ``t`` share more than ``t * n`` tokens of a set of size
    ``n``, so they share a token among the first ``n - floor(t * n) + 1`` of each set
    (one more than strictly needed, which absorbs rounding of ``t * n``).
-3. Their sizes are close: the smaller is more than ``t`` times the larger. The join key is
-   (token, size of the smaller set), the larger set's rows being repeated for each
-   smaller size it can pair with; this splits a frequent token across many keys, so no
-   task receives all sets that hold it.
+3. Their sizes are close: the smaller is more than ``t`` times the larger. Sizes fall into
+   geometric bands of ratio ``1 / t``, so partners lie in the same or the next lower band.
+   The join key is (token, band of the smaller set), the larger set's rows being repeated
+   for its own band and the two below it (one extra absorbs rounding of the logarithm).
+   This splits a frequent token across size bands while copying each row at most three
+   times, whatever the set sizes.
 4. A positional bound drops candidates that cannot reach the needed overlap, then every
    remaining pair is verified exactly on its sets: ``common > total * t`` in doubles.
 
@@ -21,6 +23,8 @@ reach the join through sets made mostly of popular tokens.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,13 +52,15 @@ def set_similarity_pairs(items: DataFrame, id_col: str, set_col: str, threshold:
         "pos", F.row_number().over(Window.partitionBy("id").orderBy("r")) - 1)
     prefix = ordered.where(F.col("pos") < _prefix_length(F.col("n"), t)).select("id", "n", "tok", "pos")
 
-    # Smaller side keyed by its own size; larger side repeated for each smaller size it allows.
-    small = prefix.select(F.col("id").alias("a"), F.col("n").alias("na"), "tok", F.col("pos").alias("pa"))
-    lowest = F.greatest(F.lit(1), F.floor(F.col("n") * F.lit(t)).cast("int"))
+    # Smaller side keyed by its own size band; larger side repeated for its band and two below.
+    band = F.floor(F.log(F.col("n").cast("double")) / F.lit(math.log(1.0 / t))).cast("int")
+    small = prefix.select(F.col("id").alias("a"), F.col("n").alias("na"), "tok", F.col("pos").alias("pa"),
+                          band.alias("band"))
     large = prefix.select(F.col("id").alias("b"), F.col("n").alias("nb"), "tok", F.col("pos").alias("pb"),
-                          F.explode(F.sequence(lowest, F.col("n").cast("int"))).alias("na"))
-    joined = small.join(large, ["tok", "na"]).where(
-        (F.col("na") < F.col("nb")) | ((F.col("na") == F.col("nb")) & (F.col("a") < F.col("b"))))
+                          F.explode(F.sequence(band - 2, band)).alias("band"))
+    ordered_pair = (F.col("na") < F.col("nb")) | ((F.col("na") == F.col("nb")) & (F.col("a") < F.col("b")))
+    close_sizes = F.col("na").cast("double") >= F.col("nb").cast("double") * F.lit(t) - F.lit(1e-9)
+    joined = small.join(large, ["tok", "band"]).where(ordered_pair & close_sizes)
 
     # Overlap needed: common > t * (na + nb - common), i.e. common > t * (na + nb) / (1 + t).
     needed = F.col("na") + F.col("nb")

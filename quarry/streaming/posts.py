@@ -30,7 +30,7 @@ def _run(stream: DataFrame, out: str, name: str) -> None:
     query.awaitTermination()
 
 
-def run_keyword_posts(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def run_keyword_posts(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = 128) -> DataFrame:
     """English posts naming a keyword as a whole token, every delivered row kept."""
     posts = read_stream(spark, source, POSTS_SCHEMA, max_files_per_trigger)
     _run(keyword_posts(posts).select("post_id", "created_at", "text"), out, "posts")
@@ -38,7 +38,7 @@ def run_keyword_posts(spark: SparkSession, source: str, out: str, max_files_per_
 
 
 def run_sentiment_documents(spark: SparkSession, source: str, prices: DataFrame, out: str,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = 128) -> DataFrame:
     """Score and price every English keyword post and append it as a typed document.
 
     ``prices`` holds ``(quote_id, quoted_at, usd)``. Documents also carry ``created_at_ms``,
@@ -60,7 +60,7 @@ def _append_batch(df: DataFrame, batch_id: int, path: str) -> None:
 
 
 def run_price_stamp(spark: SparkSession, source: str, prices: DataFrame, out: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = 128) -> DataFrame:
     """Stamp every post of a micro-batch with the one price current when the batch runs.
 
     The newest valid quote is looked up once per batch (a single row), as a live feed
@@ -82,7 +82,7 @@ def run_price_stamp(spark: SparkSession, source: str, prices: DataFrame, out: st
 
 
 def run_batch_preview(spark: SparkSession, source: str, out: str, sql: str = PREVIEW_SQL,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = 128) -> DataFrame:
     """Run ``sql`` over each scored micro-batch, exposed as the view ``sentiments``.
 
     The default previews fifteen rows of (text, sentiment, sentiment_int) per batch; the

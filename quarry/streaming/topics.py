@@ -34,7 +34,7 @@ def _run(stream: DataFrame, out: str, name: str) -> None:
     query.awaitTermination()
 
 
-def run_keyed_smoothing(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def run_keyed_smoothing(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = 128) -> DataFrame:
     """Process every message landed at ``source`` and return the keyed table ``(word, count)``.
 
     Each micro-batch appends one row per key it touched (the key's state after its last
@@ -49,7 +49,7 @@ def run_keyed_smoothing(spark: SparkSession, source: str, out: str, max_files_pe
 
 
 def run_smoothed_messages(spark: SparkSession, source: str, out: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = 128) -> DataFrame:
     """Process every message landed at ``source``; one smoothed row per message."""
     messages = read_stream(spark, source, TOPIC_SCHEMA, max_files_per_trigger)
     _run(smoothed_stream(messages, last_only=False), out, "smoothed")
