@@ -113,7 +113,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     e = _canonical(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))).checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        # Both edge lists are distinct, so they are equal when neither has a row the other lacks.
+        changed = nxt.exceptAll(e).union(e.exceptAll(nxt)).limit(1).count()
         e = nxt
         if changed == 0:
             break
