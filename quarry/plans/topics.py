@@ -40,3 +40,14 @@ WITH m AS (
   FROM topic_messages WHERE regexp_matches(payload, '^([^,]+),(-?[0-9]+(\.[0-9]+)?)$'))
 """
 TOPIC_MESSAGE_PAIRS_SQL = _PAIRS + "SELECT msg_id, key, v::DOUBLE AS value FROM m"
+_FOLD = _PAIRS + """,
+o AS (SELECT msg_id, key, v::DOUBLE AS value, row_number() OVER (PARTITION BY key ORDER BY msg_id) AS rn FROM m),
+f AS (
+  WITH RECURSIVE walk(key, rn, msg_id, s) AS (
+    SELECT key, rn, msg_id, value / 2 FROM o WHERE rn = 1
+    UNION ALL
+    SELECT o.key, o.rn, o.msg_id, (walk.s + o.value) / 2 FROM walk JOIN o ON o.key = walk.key AND o.rn = walk.rn + 1)
+  SELECT * FROM walk)
+"""
+SMOOTHED_VALUE_PER_MESSAGE_SQL = _FOLD + "SELECT msg_id, key, s AS smoothed FROM f"
+KEYED_SMOOTHING_STREAM_SQL = _FOLD + "SELECT key AS word, arg_max(s, rn) AS count FROM f GROUP BY key"

@@ -177,3 +177,12 @@ def test_price_stamp_and_preview(spark, data_dir):
     per_batch = {r.batch_id: r["count"] for r in preview.groupBy("batch_id").count().collect()}
     assert per_batch and all(n <= 15 for n in per_batch.values())
     assert preview.columns[:3] == ["text", "sentiment", "sentiment_int"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_smoothing_jobs_match_sql(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    assert_same(topics.smoothed_value_per_message(spark, root), root, topics.SMOOTHED_VALUE_PER_MESSAGE_SQL,
+                ["msg_id", "key", "smoothed"])
+    assert_same(topics.keyed_smoothing_stream(spark, root), root, topics.KEYED_SMOOTHING_STREAM_SQL,
+                ["word", "count"])
