@@ -125,3 +125,9 @@ def batch_price_stamp(spark, root):
 
 def batch_preview_sql(spark, root):
     return run_batch_preview(spark, table_path(root, "posts"), new_output_path(spark, "batch_preview"))
+
+
+KEYWORD_POSTS_STREAM_SQL = r"""
+SELECT post_id, created_at, text FROM posts
+WHERE lang = 'en' AND list_has_any(string_split_regex(lower(coalesce(text, '')), '[ \t\n\r\x0B\f]+'), ['bitcoin', '$btc'])
+  AND text IS NOT NULL"""

@@ -186,3 +186,12 @@ def test_smoothing_jobs_match_sql(spark, data_dir, folder):
                 ["msg_id", "key", "smoothed"])
     assert_same(topics.keyed_smoothing_stream(spark, root), root, topics.KEYED_SMOOTHING_STREAM_SQL,
                 ["word", "count"])
+
+
+def test_keyword_stream_job_matches_sql(spark, data_dir):
+    for folder in ("sf0.01", "odd"):
+        root = os.path.join(data_dir, folder)
+        assert_same(stream_posts.keyword_posts_stream(spark, root), root, stream_posts.KEYWORD_POSTS_STREAM_SQL,
+                    ["post_id", "created_at", "text"])
+        assert_same(stream_posts.sentiment_stream_documents(spark, root), root, batch_posts.STORED_DOCUMENTS_SQL,
+                    batch_posts.DOCUMENT_COLUMNS)
