@@ -10,6 +10,7 @@ output folder resumes from the checkpoint.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +56,17 @@ def run_sentiment_documents(spark: SparkSession, source: str, prices: DataFrame,
     return spark.read.parquet(f"{out}/documents")
 
 
+def _batch_written(spark: SparkSession, path: str, batch_id: int) -> bool:
+    try:
+        return spark.read.parquet(path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    except AnalysisException:
+        return False
+
+
 def _append_batch(df: DataFrame, batch_id: int, path: str) -> None:
+    """Append one micro-batch under its batch id; a batch replayed after a restart is not written twice."""
+    if _batch_written(df.sparkSession, path, batch_id):
+        return
     df.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(path)
 
 
