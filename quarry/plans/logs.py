@@ -77,6 +77,16 @@ def top_non200_endpoints(log: DataFrame, k: int = 10) -> DataFrame:
     return count_top_k(log.where(F.col("status") != 200).select("endpoint"), "endpoint", k)
 
 
+def top_hosts(log: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` hosts with the most requests, ties by host ascending."""
+    return count_top_k(log.select("host"), "host", k)
+
+
+def hourly_requests(log: DataFrame) -> DataFrame:
+    """Requests per hour of day (wall-clock); hours without any are absent."""
+    return log.groupBy(F.hour("ts").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def unique_hosts(log: DataFrame) -> DataFrame:
     return log.agg(F.count_distinct("host").alias("n_hosts"))
 
@@ -201,6 +211,14 @@ def log_top_non200_endpoints(spark, root):
     return top_non200_endpoints(valid_log(spark, root))
 
 
+def log_top_hosts(spark, root):
+    return top_hosts(valid_log(spark, root))
+
+
+def log_hourly_requests(spark, root):
+    return hourly_requests(valid_log(spark, root))
+
+
 def log_unique_hosts(spark, root):
     return unique_hosts(valid_log(spark, root))
 
@@ -302,6 +320,9 @@ SELECT endpoint, count(*) AS n FROM log GROUP BY endpoint ORDER BY n DESC, endpo
 LOG_TOP_NON200_ENDPOINTS_SQL = _LOG + """
 SELECT endpoint, count(*) AS n FROM log WHERE status <> 200 GROUP BY endpoint
 ORDER BY n DESC, endpoint COLLATE "C" LIMIT 10"""
+LOG_TOP_HOSTS_SQL = _LOG + """
+SELECT host, count(*) AS n FROM log GROUP BY host ORDER BY n DESC, host COLLATE "C" LIMIT 10"""
+LOG_HOURLY_REQUESTS_SQL = _LOG + "SELECT hour(ts)::INT AS hour, count(*) AS n FROM log GROUP BY 1"
 LOG_UNIQUE_HOSTS_SQL = _LOG + "SELECT count(DISTINCT host) AS n_hosts FROM log"
 LOG_DAILY_UNIQUE_HOSTS_SQL = _LOG + """
 SELECT day(ts)::INT AS day, count(DISTINCT host) AS n_hosts FROM log GROUP BY 1 ORDER BY 1 LIMIT 30"""

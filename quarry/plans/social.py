@@ -49,6 +49,20 @@ def senior_component_labels(vertices: DataFrame, edges: DataFrame, min_age: int
     return kept.join(comps, "id").select("id", "name", "component")
 
 
+def mutual_follow_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """For every vertex, how many other vertices it follows that follow it back.
+
+    Edges are reduced to distinct directed pairs first, so parallel edges count once and
+    the reverse-edge join matches at most one row per pair.
+    """
+    pairs = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    back = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    mutual = pairs.join(back, ["src", "dst"], "left_semi")
+    counts = mutual.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("n_mutual"))
+    return (vertices.select("id").join(counts, "id", "left")
+            .select("id", F.coalesce("n_mutual", F.lit(0)).cast("bigint").alias("n_mutual")))
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 
@@ -91,6 +105,10 @@ def avg_follower_age(spark, root):
     return average_follower_age(*graph(spark, root))
 
 
+def member_mutual_follows(spark, root):
+    return mutual_follow_counts(*graph(spark, root))
+
+
 def senior_components(spark, root):
     return senior_component_labels(*graph(spark, root))
 
@@ -129,6 +147,9 @@ OLDEST_FOLLOWER_SQL = _V + """, c AS (
 SELECT v.id, v.name, c.src AS follower, c.age AS follower_age FROM v LEFT JOIN c ON c.dst = v.id AND c.rn = 1"""
 AVG_FOLLOWER_AGE_SQL = _V + """
 SELECT v.id, v.name, (SELECT avg(s.age) FROM follows f JOIN v s ON s.id = f.src WHERE f.dst = v.id) AS avg_age FROM v"""
+MEMBER_MUTUAL_FOLLOWS_SQL = _V + """, p AS (SELECT DISTINCT src, dst FROM follows WHERE src <> dst),
+m AS (SELECT p.src AS id, count(*) AS n FROM p JOIN p q ON q.src = p.dst AND q.dst = p.src GROUP BY p.src)
+SELECT v.id, coalesce(m.n, 0)::BIGINT AS n_mutual FROM v LEFT JOIN m USING (id)"""
 SENIOR_COMPONENTS_SQL = _V + """, k AS (SELECT id, name FROM v WHERE age >= 30),
 e AS (SELECT src AS a, dst AS b FROM follows WHERE src IN (SELECT id FROM k) AND dst IN (SELECT id FROM k)
       UNION SELECT dst, src FROM follows WHERE src IN (SELECT id FROM k) AND dst IN (SELECT id FROM k)),

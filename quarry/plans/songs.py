@@ -63,6 +63,11 @@ def similar_pairs(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     return forward.union(backward)
 
 
+def tag_popularity(sets: DataFrame) -> DataFrame:
+    """Number of songs carrying each decoded tag name (partial counts per task, then merged)."""
+    return sets.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n_songs"))
+
+
 def load_sets(spark: SparkSession, root: str) -> DataFrame:
     dictionary = tag_dictionary(read_table(spark, root, "tag_names").select("line_no", "line"))
     songs = read_table(spark, root, "songs").select("song_id", "title", "artist", "tags")
@@ -80,6 +85,10 @@ def song_tag_sets_job(spark, root):
     return load_sets(spark, root)
 
 
+def song_tag_popularity(spark, root):
+    return tag_popularity(load_sets(spark, root))
+
+
 def song_pairs_jaccard(spark, root):
     return similar_pairs(load_sets(spark, root)).select("src", "dst", "jaccard")
 
@@ -110,6 +119,7 @@ named AS (SELECT song_id, list_sort(list_distinct(list(name))) AS names FROM ids
 sets AS (SELECT s.song_id, s.title, s.artist, coalesce(n.names, []::VARCHAR[]) AS tags FROM songs s LEFT JOIN named n USING (song_id))
 """
 SONG_TAG_SETS_SQL = _SETS + "SELECT song_id, title, artist, tags FROM sets"
+SONG_TAG_POPULARITY_SQL = _SETS + "SELECT tag, count(*) AS n_songs FROM (SELECT unnest(tags) AS tag FROM sets) GROUP BY tag"
 _PAIRS = """,
 pairs AS (
   SELECT a.song_id AS src, b.song_id AS dst, a.title AS src_title, a.artist AS src_artist,

@@ -22,6 +22,8 @@ REPORTS = [
     ("log_404_top_days", ["day", "n"]),
     ("log_404_by_hour", ["hour", "n"]),
     ("log_reject_sample", ["line_id", "line"]),
+    ("log_top_hosts", ["host", "n"]),
+    ("log_hourly_requests", ["hour", "n"]),
 ]
 
 

@@ -17,6 +17,7 @@ CASES = [
     (social.oldest_follower, social.OLDEST_FOLLOWER_SQL, ["id", "name", "follower", "follower_age"]),
     (social.avg_follower_age, social.AVG_FOLLOWER_AGE_SQL, ["id", "name", "avg_age"]),
     (social.senior_components, social.SENIOR_COMPONENTS_SQL, ["id", "name", "component"]),
+    (social.member_mutual_follows, social.MEMBER_MUTUAL_FOLLOWS_SQL, ["id", "n_mutual"]),
 ]
 
 

@@ -11,6 +11,7 @@ CASES = [
     (songs.tag_dictionary_job, songs.TAG_DICTIONARY_SQL, ["tag_id", "name"]),
     (songs.song_tag_sets_job, songs.SONG_TAG_SETS_SQL, ["song_id", "title", "artist", "tags"]),
     (songs.song_pairs_jaccard, songs.SONG_PAIRS_JACCARD_SQL, ["src", "dst", "jaccard"]),
+    (songs.song_tag_popularity, songs.SONG_TAG_POPULARITY_SQL, ["tag", "n_songs"]),
     (songs.similar_songs_graph, songs.SIMILAR_SONGS_GRAPH_SQL,
      ["src", "src_title", "src_artist", "dst", "dst_title", "dst_artist", "jaccard"]),
 ]
