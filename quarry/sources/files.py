@@ -64,22 +64,23 @@ def number_file_lines(spark: SparkSession, path: str | Sequence[str], base: int
     """``(line_no, value)``: every line numbered consecutively from ``base`` in file order.
 
     Files are taken in path order, then by position. Spark packs file splits into tasks by
-    size, so a task-level row id is not file order. Each line is ranked within its own split
-    (file path and split start), splits are ordered by path and start, and the line counts
-    of all earlier splits - one row per split - give each split its first number.
-    ``line_sep`` fixes the line separator (by default LF, CR and CRLF all end a line).
+    size, so a task-level row id alone is not file order; but a split is read by one task
+    from start to end, so its lines carry consecutive row ids. A line's rank in its split
+    is its row id minus the split's first row id, and the line counts of all earlier
+    splits give the split's first number. Only a table with one row per split (first id,
+    line count, offset) is aggregated and joined back; the lines themselves are never
+    shuffled. ``line_sep`` fixes the line separator (by default LF, CR and CRLF end a line).
     """
     reader = spark.read.option("lineSep", line_sep) if line_sep else spark.read
     lines = reader.text(path).select(
         "value", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.file_block_start").alias("_s"),
         F.monotonically_increasing_id().alias("_m"))
-    within = lines.withColumn("_r", F.row_number().over(Window.partitionBy("_f", "_s").orderBy("_m")))
-    sizes = within.groupBy("_f", "_s").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per file split: a table bounded by the number of splits.
-    offsets = sizes.select("_f", "_s", F.coalesce(F.sum("_n").over(
+    splits = lines.groupBy("_f", "_s").agg(F.min("_m").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    # One row per file split, ordered on one task: bounded by the number of splits.
+    offsets = splits.select("_f", "_s", "_first", F.coalesce(F.sum("_n").over(
         Window.orderBy("_f", "_s").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_o"))
-    return (within.join(offsets, ["_f", "_s"])
-            .select((F.col("_o") + F.col("_r") - 1 + base).cast("bigint").alias("line_no"), "value"))
+    return (lines.join(offsets, ["_f", "_s"])
+            .select((F.col("_o") + F.col("_m") - F.col("_first") + base).cast("bigint").alias("line_no"), "value"))
 
 
 def read_positional_sets(spark: SparkSession, path: str) -> DataFrame:
