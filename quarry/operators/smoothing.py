@@ -7,11 +7,12 @@ order. Two forms compute the same numbers:
   ``groupBy(key).applyInPandasWithState``: it sorts the key's messages of one micro-batch,
   folds them starting from the stored state and stores the result;
 * for tables, :func:`smoothed_values` splits the fold so that no task holds a whole key.
-  Messages are cut into chunks of consecutive ids; every (key, chunk) group, at most
-  ``chunk_size`` rows, is folded from zero in parallel. Folding from a start ``c`` instead
-  adds ``c * 2**-p`` at the p-th message of the chunk, so one row per (key, chunk) - its
-  length and last local value - is enough to compute each chunk's starting state, in a
-  second, much smaller fold per key. A hot key is thus spread over all chunks.
+  Messages are range-partitioned on their id and sorted inside each partition; every task
+  folds each key's messages of its own partition from zero. Folding from a start ``c``
+  instead adds ``c * 2**-p`` at the key's p-th message of the partition, so one row per
+  (key, partition) - its length and last local value - is enough to compute each
+  partition's starting state, in a second fold per key over at most as many rows as there
+  are partitions. A hot key is thus spread over all tasks, however its ids are spaced.
 """
 
 from __future__ import annotations
@@ -54,33 +55,50 @@ def smooth_group_last(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupSt
         yield out.tail(1)
 
 
-def _local_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("msg_id", kind="stable")
-    return pd.DataFrame({"msg_id": pdf["msg_id"].to_numpy(), "key": pdf["key"].to_numpy(),
-                         "chunk": pdf["chunk"].to_numpy(), "pos": range(1, len(pdf) + 1),
-                         "local": fold(pdf["value"].to_numpy())})
+def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fold every key's messages of one sorted partition from zero."""
+    state: dict[str, float] = {}
+    count: dict[str, int] = {}
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        local, pos = [], []
+        for key, value in zip(pdf["key"].to_numpy(), pdf["value"].to_numpy()):
+            s = (state.get(key, 0.0) + float(value)) / 2.0
+            n = count.get(key, 0) + 1
+            state[key], count[key] = s, n
+            local.append(s)
+            pos.append(n)
+        yield pd.DataFrame({"msg_id": pdf["msg_id"].to_numpy(), "key": pdf["key"].to_numpy(),
+                            "part": pdf["part"].to_numpy(), "pos": pos, "local": local})
 
 
 def _carry_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("chunk", kind="stable")
+    pdf = pdf.sort_values("part", kind="stable")
     carries = []
     s = 0.0
     for n, last in zip(pdf["n"].to_numpy(), pdf["last"].to_numpy()):
         carries.append(s)
         s = s * 2.0 ** (-int(n)) + float(last)
-    return pd.DataFrame({"key": pdf["key"].to_numpy(), "chunk": pdf["chunk"].to_numpy(), "carry": carries})
-
-
-def smoothed_values(messages: DataFrame, chunk_size: int = 1 << 16) -> DataFrame:
-    """``(msg_id, key, smoothed)`` for every message of ``(msg_id, key, value)``."""
-    checkpoint_dir(messages.sparkSession)
-    chunked = messages.select("msg_id", "key", "value",
-                              F.floor(F.col("msg_id") / F.lit(chunk_size)).cast("bigint").alias("chunk"))
-    local = chunked.groupBy("key", "chunk").applyInPandas(
-        _local_fold, "msg_id long, key string, chunk long, pos long, local double").checkpoint()
-    summary = local.groupBy("key", "chunk").agg(F.count(F.lit(1)).alias("n"), F.max_by("local", "pos").alias("last"))
-    carry = summary.groupBy("key").applyInPandas(_carry_fold, "key string, chunk long, carry double")
-    return (local.join(carry, ["key", "chunk"])
+    return pd.DataFrame({"key": pdf["key"].to_numpy(), "part": pdf["part"].to_numpy(), "carry": carries})
+
+
+def smoothed_values(messages: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``(msg_id, key, smoothed)`` for every message of ``(msg_id, key, value)``.
+
+    The local folds are saved once (``checkpoint``), so the partition boundaries chosen by
+    range sampling are the same for the summaries and for the final values.
+    """
+    spark = messages.sparkSession
+    checkpoint_dir(spark)
+    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = (messages.select("msg_id", "key", "value").repartitionByRange(n, "msg_id")
+              .sortWithinPartitions("msg_id").withColumn("part", F.spark_partition_id()))
+    local = ranged.mapInPandas(_fold_partition, "msg_id long, key string, part int, pos long, local double") \
+        .checkpoint()
+    summary = local.groupBy("key", "part").agg(F.count(F.lit(1)).alias("n"), F.max_by("local", "pos").alias("last"))
+    carry = summary.groupBy("key").applyInPandas(_carry_fold, "key string, part int, carry double")
+    return (local.join(carry, ["key", "part"])
             .select("msg_id", "key",
                     (F.col("carry") * F.pow(F.lit(2.0), -F.col("pos")) + F.col("local")).alias("smoothed")))
 

@@ -76,11 +76,20 @@ def test_pairs_match_sql(spark, data_dir):
                     ["msg_id", "key", "value"])
 
 
-def test_chunked_fold_equals_sequential_fold(spark):
+def test_sparse_ids_fold_equals_sequential_fold(spark):
+    sparse = [(i * 1_000_003_019 + (i % 7), payload) for i, payload in ROWS]
+    df = spark.createDataFrame(_topic_frame(sparse), TOPIC_SCHEMA)
+    want, _ = _brute_force(sparse)
+    got = {r.msg_id: r.smoothed for r in smoothed_values(parse_pairs(df), partitions=5).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(v[1], rel=1e-12, abs=1e-12) for k, v in want.items())
+
+
+def test_partitioned_fold_equals_sequential_fold(spark):
     df = spark.createDataFrame(_topic_frame(ROWS), TOPIC_SCHEMA)
     want, _ = _brute_force(ROWS)
-    for chunk in (3, 64, 1 << 16):
-        got = {r.msg_id: (r.key, r.smoothed) for r in smoothed_values(parse_pairs(df), chunk_size=chunk).collect()}
+    for parts in (1, 3, 16):
+        got = {r.msg_id: (r.key, r.smoothed) for r in smoothed_values(parse_pairs(df), partitions=parts).collect()}
         assert got.keys() == want.keys()
         for k, (key, value) in want.items():
             assert got[k][0] == key and got[k][1] == pytest.approx(value, rel=1e-12, abs=1e-12)
