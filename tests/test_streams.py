@@ -38,7 +38,7 @@ def _topic_frame(rows):
         "msg_id": pd.Series([r[0] for r in rows], dtype="int64"),
         "topic": "avg", "partition": pd.Series([0] * len(rows), dtype="int32"),
         "offset": pd.Series([r[0] for r in rows], dtype="int64"),
-        "produced_at": [base + dt.timedelta(seconds=r[0]) for r in rows],
+        "produced_at": [base + dt.timedelta(seconds=i) for i in range(len(rows))],
         "msg_key": pd.Series([None] * len(rows), dtype="object"),
         "payload": [r[1] for r in rows],
     })
