@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,13 +31,34 @@ OUTPUT_SCHEMA = "msg_id long, key string, smoothed double"
 STATE_SCHEMA = "smoothed double"
 
 
-def fold(values, start: float = 0.0) -> list[float]:
-    """The smoothed value after each of ``values``, starting from ``start``."""
-    out = []
+# Messages folded at once by the closed form; 2**BLOCK stays far below the double range.
+BLOCK = 32
+# Above this magnitude a block is folded one message at a time, so nothing overflows.
+LARGE = 1e280
+
+
+def fold(values, start: float = 0.0) -> np.ndarray:
+    """The smoothed value after each of ``values``, starting from ``start``.
+
+    Within a block of ``m`` messages the value after the j-th is
+    ``2**-(j+1) * (start + sum_{i<=j} v_i * 2**i)``, a cumulative sum, so the fold runs in
+    vectorised blocks instead of a Python loop per message.
+    """
+    v = np.asarray(values, dtype="float64")
+    out = np.empty(len(v), dtype="float64")
     s = float(start)
-    for v in values:
-        s = (s + float(v)) / 2.0
-        out.append(s)
+    for b in range(0, len(v), BLOCK):
+        blk = v[b:b + BLOCK]
+        if np.all(np.abs(blk) < LARGE) and abs(s) < LARGE:
+            k = np.arange(len(blk))
+            res = (s + np.cumsum(np.ldexp(blk, k))) * np.ldexp(1.0, -(k + 1))
+        else:
+            res = np.empty(len(blk))
+            for i, x in enumerate(blk):
+                s = (s + x) / 2.0
+                res[i] = s
+        out[b:b + len(blk)] = res
+        s = float(res[-1])
     return out
 
 
@@ -62,13 +84,15 @@ def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         if pdf.empty:
             continue
-        local, pos = [], []
-        for key, value in zip(pdf["key"].to_numpy(), pdf["value"].to_numpy()):
-            s = (state.get(key, 0.0) + float(value)) / 2.0
-            n = count.get(key, 0) + 1
-            state[key], count[key] = s, n
-            local.append(s)
-            pos.append(n)
+        values = pdf["value"].to_numpy(dtype="float64")
+        local = np.empty(len(pdf), dtype="float64")
+        pos = np.empty(len(pdf), dtype="int64")
+        for key, idx in pdf.groupby("key", sort=False).indices.items():
+            n0 = count.get(key, 0)
+            res = fold(values[idx], state.get(key, 0.0))
+            local[idx] = res
+            pos[idx] = n0 + 1 + np.arange(len(idx))
+            state[key], count[key] = float(res[-1]), n0 + len(idx)
         yield pd.DataFrame({"msg_id": pdf["msg_id"].to_numpy(), "key": pdf["key"].to_numpy(),
                             "part": pdf["part"].to_numpy(), "pos": pos, "local": local})
 

@@ -66,7 +66,7 @@ ROWS += [(400, "a,10"), (401, "a,20"), (402, "a,4"), (403, "Q,2.5"), (404, "noco
 
 
 def test_fold_example():
-    assert fold([10, 20, 4]) == [5.0, 12.5, 8.25]
+    assert list(fold([10, 20, 4])) == [5.0, 12.5, 8.25]
 
 
 def test_pairs_match_sql(spark, data_dir):
