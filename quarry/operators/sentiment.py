@@ -17,10 +17,9 @@ LEXICON = {
     "good": 1, "fine": 1, "strong": 1, "great": 2, "amazing": 2,
 }
 
-# A sentence runs up to and including a run of terminal marks, or to the end of the text.
-SENTENCE = r"(?s)[^.!?]*[.!?]+|[^.!?]+\z"
-# Words are maximal runs of Unicode letters.
-WORD = r"\p{L}+"
+# A sentence runs up to and including a run of terminal marks, or to the end of the text;
+# a blank remainder after the last run is no sentence.
+SENTENCE = r"(?s)[^.!?]*[.!?]+|[^.!?]*[^.!?\s][^.!?]*\z"
 # ASCII whitespace at either end.
 OUTER_SPACE = r"^\s+|\s+\z"
 
@@ -28,25 +27,35 @@ def _as(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def sentences(text: Column | str) -> Column:
-    """The trimmed, non-empty sentences of ``text`` in order; empty for null text."""
-    pieces = F.regexp_extract_all(F.coalesce(_as(text), F.lit("")), F.lit(SENTENCE), 0)
-    trimmed = F.transform(pieces, lambda s: F.regexp_replace(s, OUTER_SPACE, ""))
-    return F.filter(trimmed, lambda s: s != "")
+def raw_sentences(text: Column | str) -> Column:
+    """The sentences of ``text`` in order, untrimmed; none is blank. Empty for null text."""
+    return F.regexp_extract_all(F.coalesce(_as(text), F.lit("")), F.lit(SENTENCE), 0)
 
 
-def lexicon_map(lexicon: dict[str, int] | None = None) -> Column:
-    entries = []
-    for word, weight in (lexicon or LEXICON).items():
-        entries += [F.lit(word), F.lit(weight)]
-    return F.create_map(*entries)
+def trim_sentence(sentence: Column) -> Column:
+    return F.regexp_replace(sentence, OUTER_SPACE, "")
+
+
+def sentences(text: Column | str) -> Column:
+    """The trimmed sentences of ``text`` in order; empty for null text."""
+    return F.transform(raw_sentences(text), trim_sentence)
 
 
 def sentence_score(sentence: Column, lexicon: dict[str, int] | None = None) -> Column:
-    """2 plus the weights of the sentence's lower-cased words, clamped to 0..4."""
-    weights = lexicon_map(lexicon)
-    words = F.transform(F.regexp_extract_all(sentence, F.lit(WORD), 0), lambda w: F.lower(w))
-    total = F.aggregate(words, F.lit(0), lambda acc, w: acc + F.coalesce(F.element_at(weights, w), F.lit(0)))
+    """2 plus the weights of the sentence's lower-cased words, clamped to 0..4.
+
+    Words of equal weight are counted together with one whole-word pattern on the
+    lower-cased sentence (a match may not touch another letter), so scoring is a few
+    regular-expression scans in generated code, with no per-word lambda.
+    """
+    by_weight: dict[int, list[str]] = {}
+    for word, weight in (lexicon or LEXICON).items():
+        by_weight.setdefault(weight, []).append(word)
+    lowered = F.lower(sentence)
+    total = F.lit(0)
+    for weight, words in sorted(by_weight.items()):
+        pattern = r"(?<!\p{L})(?:" + "|".join(words) + r")(?!\p{L})"
+        total = total + F.lit(weight) * F.size(F.regexp_extract_all(lowered, F.lit(pattern), 0))
     return F.least(F.greatest(total + 2, F.lit(0)), F.lit(4)).cast("int")
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.asof import asof_join
-from quarry.operators.sentiment import main_sentiment, mentions_any, sentence_score, sentences, sentiment_label
+from quarry.operators.sentiment import (main_sentiment, mentions_any, raw_sentences, sentence_score, sentiment_label,
+                                       trim_sentence)
 from quarry.sources.tables import read_table
 
 KEYWORDS = ["Bitcoin", "$BTC"]
@@ -110,7 +111,8 @@ def price_quote_usd(spark, root):
 
 def post_sentences(spark, root):
     unique = posts(spark, root).dropDuplicates(["post_id"])
-    return unique.select("post_id", F.posexplode(sentences("text")).alias("pos", "sentence"))
+    exploded = unique.select("post_id", F.posexplode(raw_sentences("text")).alias("pos", "sentence"))
+    return exploded.select("post_id", "pos", trim_sentence(F.col("sentence")).alias("sentence"))
 
 
 def sentence_scores(spark, root):
