@@ -55,7 +55,7 @@ def test_asof_matches_brute_force_across_buckets(spark):
     q = spark.createDataFrame(quotes, "quote_id long, quoted_at timestamp, usd double")
     e = spark.createDataFrame(events, "post_id long, created_at timestamp")
     got = {r.post_id: r.price for r in asof_join(e, "post_id", "created_at", q, "quote_id", "quoted_at", "usd",
-                                                 bucket_seconds=600, salts=3).collect()}
+                                                 bucket_seconds=600, rows_per_task=7).collect()}
     for pid, ts in events:
         cands = [(t, qid, v) for qid, t, v in quotes if t <= ts]
         assert got[pid] == (max(cands)[2] if cands else None)
