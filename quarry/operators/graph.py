@@ -42,8 +42,14 @@ def out_degrees(edges: DataFrame) -> DataFrame:
 
 
 def degree_profile(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Every vertex with both degrees, zero where it has no edges."""
-    return (vertices.join(in_degrees(edges), "id", "left").join(out_degrees(edges), "id", "left")
+    """Every vertex with both degrees, zero where it has no edges.
+
+    Both degrees come from one aggregation over the edge ends, then one join to the vertices.
+    """
+    ends = edges.select(F.col("dst").alias("id"), F.lit(1).alias("_in"), F.lit(0).alias("_out")).union(
+        edges.select(F.col("src").alias("id"), F.lit(0).alias("_in"), F.lit(1).alias("_out")))
+    degrees = ends.groupBy("id").agg(F.sum("_in").alias("in_degree"), F.sum("_out").alias("out_degree"))
+    return (vertices.join(degrees, "id", "left")
             .withColumn("in_degree", F.coalesce("in_degree", F.lit(0)).cast("bigint"))
             .withColumn("out_degree", F.coalesce("out_degree", F.lit(0)).cast("bigint")))
 
