@@ -93,3 +93,8 @@ TOP_TEN_USERS_WITH_TIES_SQL = _USERS + """
 SELECT (row_number() OVER (ORDER BY reputation DESC, id COLLATE "C"))::INTEGER AS rank, id, reputation FROM (
   SELECT DISTINCT id, reputation FROM users) ORDER BY reputation DESC, id COLLATE "C" LIMIT 10"""
 XML_USER_ATTRIBUTE_IDS_SQL = _USERS + "SELECT line_id, id, reputation FROM users"
+XML_USER_ATTRIBUTES_SQL = _USERS + """
+SELECT u.line_id, u.id, u.reputation,
+  map_from_entries(list_filter(list_zip(a.names, a.vals),
+    lambda x, i: NOT list_contains(a.names[i + 1:], x[1]))) AS attrs
+FROM users u JOIN a USING (line_id)"""

@@ -73,3 +73,10 @@ def test_xml_attribute_rules(spark):
         1: ("7", 9, {"Id": "7", "Reputation": "9", "AboutMe": "a &amp; b"}),
         6: ("9", -3, {"Id": "9", "Reputation": "-3", "DisplayName": "Zoë"}),
     }
+
+
+def test_xml_attribute_maps_match_sql(spark, data_dir):
+    for folder in ("sf0.01", "odd"):
+        root = os.path.join(data_dir, folder)
+        assert_same(users.xml_user_attributes(spark, root), root, users.XML_USER_ATTRIBUTES_SQL,
+                    ["line_id", "id", "reputation", "attrs"])
