@@ -4,7 +4,7 @@ Comparing every pair is quadratic. This join is exact but only compares pairs th
 pass, using prefix filtering (Bayardo, Ma and Srikant, WWW 2007; Vernica, Carey and Li,
 SIGMOD 2010):
 
-1. Tokens are ranked by rising frequency, so every set lists its rarest tokens first.
+1. Tokens are ordered by rising frequency, so every set lists its rarest tokens first.
 2. Two sets with Jaccard above ``t`` share more than ``t * n`` tokens of a set of size
    ``n``, so they share a token among the first ``n - floor(t * n) + 1`` of each set
    (one more than strictly needed, which absorbs rounding of ``t * n``).
@@ -43,13 +43,13 @@ def set_similarity_pairs(items: DataFrame, id_col: str, set_col: str, threshold:
         raise ValueError("threshold must lie strictly between 0 and 1")
     sets = items.select(F.col(id_col).alias("id"), F.col(set_col).alias("s")).where(F.size("s") > 0)
 
-    # Global token order: rarest first. One row per distinct token, ordered on one task.
+    # Global token order: rarest first, ties by token. Any total order shared by all sets
+    # works, so (frequency, token) is used as it is, without ranking the vocabulary.
     freq = sets.select(F.explode("s").alias("tok")).groupBy("tok").agg(F.count(F.lit(1)).alias("f"))
-    ranks = freq.select("tok", F.row_number().over(Window.orderBy("f", "tok")).alias("r"))
 
-    toks = sets.select("id", F.size("s").alias("n"), F.explode("s").alias("tok")).join(ranks, "tok")
+    toks = sets.select("id", F.size("s").alias("n"), F.explode("s").alias("tok")).join(freq, "tok")
     ordered = toks.withColumn(
-        "pos", F.row_number().over(Window.partitionBy("id").orderBy("r")) - 1)
+        "pos", F.row_number().over(Window.partitionBy("id").orderBy("f", "tok")) - 1)
     prefix = ordered.where(F.col("pos") < _prefix_length(F.col("n"), t)).select("id", "n", "tok", "pos")
 
     # Smaller side keyed by its own size band; larger side repeated for its band and two below.
