@@ -8,6 +8,7 @@ files landing in a folder are picked up by later micro-batches, oldest first.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TOPIC_SCHEMA = ("msg_id bigint, topic string, partition int, offset bigint, produced_at timestamp, "
                 "msg_key string, payload string")
@@ -27,3 +28,18 @@ def read_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigg
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(exact_glob(path))
+
+
+def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
+                     starting_offsets: str = "earliest") -> DataFrame:
+    """A Kafka topic as a stream with the columns of ``TOPIC_SCHEMA`` (needs the Kafka connector).
+
+    ``msg_id`` is the message offset, which orders messages within one topic partition; the
+    broker defines no order across partitions. This path is not exercised by the tests here,
+    which land messages as files.
+    """
+    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+    return raw.select(F.col("offset").alias("msg_id"), "topic", "partition", "offset",
+                      F.col("timestamp").alias("produced_at"), F.col("key").cast("string").alias("msg_key"),
+                      F.col("value").cast("string").alias("payload"))
