@@ -105,6 +105,11 @@ def avg_follower_age(spark, root):
     return average_follower_age(*graph(spark, root))
 
 
+def senior_members(spark, root, min_age: int = 30):
+    """Vertices of the social graph aged ``min_age`` or more (unknown ages excluded)."""
+    return graph(spark, root)[0].where(F.col("age") >= min_age)
+
+
 def member_mutual_follows(spark, root):
     return mutual_follow_counts(*graph(spark, root))
 
@@ -147,6 +152,7 @@ OLDEST_FOLLOWER_SQL = _V + """, c AS (
 SELECT v.id, v.name, c.src AS follower, c.age AS follower_age FROM v LEFT JOIN c ON c.dst = v.id AND c.rn = 1"""
 AVG_FOLLOWER_AGE_SQL = _V + """
 SELECT v.id, v.name, (SELECT avg(s.age) FROM follows f JOIN v s ON s.id = f.src WHERE f.dst = v.id) AS avg_age FROM v"""
+SENIOR_MEMBERS_SQL = _V + "SELECT id, name, age FROM v WHERE age >= 30"
 MEMBER_MUTUAL_FOLLOWS_SQL = _V + """, p AS (SELECT DISTINCT src, dst FROM follows WHERE src <> dst),
 m AS (SELECT p.src AS id, count(*) AS n FROM p JOIN p q ON q.src = p.dst AND q.dst = p.src GROUP BY p.src)
 SELECT v.id, coalesce(m.n, 0)::BIGINT AS n_mutual FROM v LEFT JOIN m USING (id)"""
