@@ -54,3 +54,16 @@ def run_smoothed_messages(spark: SparkSession, source: str, out: str,
     messages = read_stream(spark, source, TOPIC_SCHEMA, max_files_per_trigger)
     _run(smoothed_stream(messages, last_only=False), out, "smoothed")
     return spark.read.parquet(f"{out}/smoothed").select("msg_id", "key", "smoothed")
+
+
+def compact_keyed_table(spark: SparkSession, out: str, snapshot: str) -> DataFrame:
+    """Write the newest row per key of the upsert log below ``out`` as a snapshot table.
+
+    The log grows by one row per key and micro-batch; readers of a compacted table read one
+    row per key. The snapshot goes to a new folder; the log itself is left as it is.
+    """
+    upserts = spark.read.parquet(f"{out}/upserts").select("key", "smoothed", "msg_id")
+    latest = upserts.groupBy("key").agg(F.max_by(F.struct("smoothed", "msg_id"), "msg_id").alias("_r"))
+    latest.select(F.col("key").alias("word"), F.col("_r.smoothed").alias("count"),
+                  F.col("_r.msg_id").alias("msg_id")).write.mode("errorifexists").parquet(snapshot)
+    return spark.read.parquet(snapshot).select("word", "count")

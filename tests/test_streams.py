@@ -18,7 +18,7 @@ from quarry.plans import topics
 from quarry.sources.records import parse_pairs
 from quarry.sources.streams import TOPIC_SCHEMA
 from quarry.streaming import posts as stream_posts
-from quarry.streaming.topics import run_keyed_smoothing, run_smoothed_messages
+from quarry.streaming.topics import compact_keyed_table, run_keyed_smoothing, run_smoothed_messages
 from tests.helpers import assert_same
 
 
@@ -115,6 +115,8 @@ def test_keyed_stream_survives_restart(spark):
     _, want = _brute_force(ROWS)
     assert got.keys() == want.keys()
     assert all(got[k] == pytest.approx(v, rel=1e-12) for k, v in want.items())
+    compact = {r.word: r["count"] for r in compact_keyed_table(spark, out, os.path.join(work, "snapshot")).collect()}
+    assert compact == got
 
 
 def test_message_stream_equals_table_form(spark):
