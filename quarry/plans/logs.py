@@ -49,9 +49,13 @@ def parse_summary(flagged: DataFrame) -> DataFrame:
 
 
 def size_stats(log: DataFrame) -> DataFrame:
-    """Mean size rounded down (integer division), minimum and maximum; ``-`` counts as 0."""
+    """Mean size rounded down, minimum and maximum; ``-`` counts as 0.
+
+    The sum is exact (a 38-digit decimal cannot overflow on any log) and the mean is
+    floored from the exact quotient, so the result does not depend on double rounding.
+    """
     return log.agg(
-        F.sum("size").alias("_sum"), F.count(F.lit(1)).alias("_n"),
+        F.sum(F.col("size").cast("decimal(38,0)")).alias("_sum"), F.count(F.lit(1)).alias("_n"),
         F.min("size").alias("min_size"), F.max("size").alias("max_size"),
     ).select(
         F.when(F.col("_n") > 0, F.floor(F.col("_sum") / F.col("_n"))).cast("bigint").alias("avg_size"),
