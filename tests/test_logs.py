@@ -94,3 +94,18 @@ def test_sql_oracle_sees_rejects(small_root):
     rows = duck_rows(small_root, logs.LOG_PARSE_SUMMARY_SQL)
     n_read, n_parsed, n_failed = rows[0]
     assert n_read == n_parsed + n_failed and n_failed > 0
+
+
+def test_valid_and_rejects_partition_the_input(spark, data_dir):
+    import os
+
+    from quarry.sources.access_log import split_valid_rejects
+
+    root = os.path.join(data_dir, "odd")
+    lines = logs.raw_log(spark, root)
+    valid, rejects = split_valid_rejects(lines)
+    ids = sorted(r.line_id for r in lines.collect())
+    got = sorted([r.line_id for r in valid.select("line_id").collect()] + [r.line_id for r in rejects.collect()])
+    assert got == ids
+    raw = {r.line_id: r.line for r in lines.collect()}
+    assert all(raw[r.line_id] == r.line for r in rejects.collect())
