@@ -172,23 +172,30 @@ def reject_sample(lines: DataFrame, k: int = 20) -> DataFrame:
 # ---------------------------------------------------------------- jobs over a table folder
 
 
-def access_log_parse(spark: SparkSession, root: str) -> DataFrame:
-    """Parse the log once, write the parsed rows and the rejects, and report the counts.
+def parse_and_quarantine(lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Parse once and write three tables below ``out``: parsed rows, rejected raw lines, counts.
 
     The flagged rows are written once, partitioned by ``is_valid`` and keeping the raw text
     of rejected lines only; the rejects table is copied from the (small) ``is_valid=false``
-    partition and the summary counts come from the written table, so the raw log is read
-    and parsed a single time.
+    partition and the counts come from the written table, so the raw log is read and parsed
+    a single time. Returns the three tables as read back.
     """
-    out = new_output_path(spark, "access_log_parse")
-    flagged = parse_access_log(raw_log(spark, root), keep_line=True)
+    spark = lines.sparkSession
+    flagged = parse_access_log(lines, keep_line=True)
     (flagged.withColumn("line", F.when(~F.col("is_valid"), F.col("line")))
      .write.mode("errorifexists").partitionBy("is_valid").parquet(f"{out}/parsed"))
     parsed = spark.read.parquet(f"{out}/parsed").withColumn("is_valid", F.col("is_valid").cast("boolean"))
     (parsed.where(~F.col("is_valid")).select("line_id", "line")
      .write.mode("errorifexists").parquet(f"{out}/rejects"))
     parse_summary(parsed).write.mode("errorifexists").parquet(f"{out}/summary")
-    return parsed.select(*PARSED_COLUMNS)
+    return (parsed.select(*PARSED_COLUMNS), spark.read.parquet(f"{out}/rejects"),
+            spark.read.parquet(f"{out}/summary"))
+
+
+def access_log_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the log, quarantine the rejects and record the counts; returns the parsed rows."""
+    parsed, _, _ = parse_and_quarantine(raw_log(spark, root), new_output_path(spark, "access_log_parse"))
+    return parsed
 
 
 def log_parse_summary(spark, root):

@@ -109,3 +109,15 @@ def test_valid_and_rejects_partition_the_input(spark, data_dir):
     assert got == ids
     raw = {r.line_id: r.line for r in lines.collect()}
     assert all(raw[r.line_id] == r.line for r in rejects.collect())
+
+
+def test_parse_job_quarantines_rejects_and_counts(spark, data_dir):
+    import os
+    import tempfile
+
+    root = os.path.join(data_dir, "odd")
+    out = os.path.join(tempfile.mkdtemp(prefix="quarry-parse-"), "run")
+    parsed, rejects, summary = logs.parse_and_quarantine(logs.raw_log(spark, root), out)
+    assert_same(rejects, root, logs.LOG_REJECT_SAMPLE_SQL.replace("LIMIT 20", ""), ["line_id", "line"])
+    assert_same(summary, root, logs.LOG_PARSE_SUMMARY_SQL, ["n_read", "n_parsed", "n_failed"])
+    assert_same(parsed, root, logs.ACCESS_LOG_PARSE_SQL)
