@@ -76,7 +76,7 @@ def xml_row_attributes(line: Column | str) -> Column:
     so the map is built directly without per-element lambdas.
     """
     line = F.col(line) if isinstance(line, str) else line
-    trimmed = F.trim(line)
+    trimmed = F.regexp_replace(line, r"^\s+|\s+\z", "")
     is_row = trimmed.startswith("<row ") & trimmed.endswith("/>")
     names = F.regexp_extract_all(line, F.lit(XML_ATTRIBUTE), 1)
     values = F.regexp_extract_all(line, F.lit(XML_ATTRIBUTE), 2)

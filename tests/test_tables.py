@@ -66,12 +66,14 @@ def test_xml_attribute_rules(spark):
         (4, '<users>'),
         (5, '  <row Id="8" Reputation="x" />'),
         (6, '  <row Id="9" Reputation="-3" DisplayName="Zoë" />'),
+        (7, '\t<row Id="10" Reputation="4" />\r'),
     ]
     df = spark.createDataFrame(lines, "line_id long, line string")
     got = {r.line_id: (r.id, r.reputation, r.attrs) for r in users.user_attributes(df).collect()}
     assert got == {
         1: ("7", 9, {"Id": "7", "Reputation": "9", "AboutMe": "a &amp; b"}),
         6: ("9", -3, {"Id": "9", "Reputation": "-3", "DisplayName": "Zoë"}),
+        7: ("10", 4, {"Id": "10", "Reputation": "4"}),
     }
 
 
