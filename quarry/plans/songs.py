@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.numbers import strict_int
 from quarry.operators.similarity import set_similarity_pairs
 from quarry.session import checkpoint_dir
+from quarry.sources.files import number_file_lines, read_dictionary_lines, read_positional_sets
 from quarry.sources.tables import read_table
 
 THRESHOLD = 0.7
@@ -29,17 +30,44 @@ def tag_dictionary(lines: DataFrame) -> DataFrame:
             .groupBy("tag_id").agg(F.max_by("name", "line_no").alias("name")))
 
 
-def song_tag_sets(songs: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Every song with the sorted distinct names of its known tag ids (empty if none)."""
-    pieces = F.when(F.col("tags") == "#", F.array().cast("array<string>")).otherwise(F.split("tags", " ", -1))
-    ids = songs.select("song_id", F.explode(pieces).alias("piece")).select(
+def decode_tag_ids(items: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``(song_id, title, artist, tags)`` from items with an array ``ids`` of tag-id texts.
+
+    Pieces that are decimal digits are looked up in the dictionary; unknown ids and other
+    pieces vanish. Each song's names are collected (a group per song, a few rows each),
+    sorted, and attached back; songs with no known tag get an empty set.
+    """
+    ids = items.select("song_id", F.explode("ids").alias("piece")).select(
         "song_id", strict_int(F.col("piece"), signed=False).alias("tag_id")).where(F.col("tag_id").isNotNull())
     names = ids.join(dictionary, "tag_id").groupBy("song_id").agg(F.collect_set("name").alias("names"))
-    return (songs.join(names, "song_id", "left")
+    return (items.join(names, "song_id", "left")
             .select("song_id", "title", "artist",
                     F.coalesce(F.array_sort("names"), F.array().cast("array<string>")).alias("tags")))
 
 
+def song_tag_sets(songs: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Every song with the sorted distinct names of its known tag ids (empty if none)."""
+    pieces = F.when(F.col("tags") == "#", F.array().cast("array<string>")).otherwise(F.split("tags", " ", -1))
+    return decode_tag_ids(songs.select("song_id", "title", "artist", pieces.alias("ids")), dictionary)
+
+
+def song_tag_sets_from_files(spark: SparkSession, catalogue: str, tag_lines: str, dictionary_lines: str) -> DataFrame:
+    """Song tag sets from landed text files.
+
+    ``catalogue`` holds ``song_id<TAB>title<TAB>artist`` lines; line n of ``tag_lines`` holds
+    the space-separated tag ids of the song on line n of the catalogue (``#`` for none);
+    ``dictionary_lines`` holds ``id, name`` lines, the later line winning. Lines are
+    numbered in file order on both sides and matched by number.
+    """
+    numbered = number_file_lines(spark, catalogue, base=0, line_sep="\n")
+    fields = F.split("value", "\t", 3)
+    items = numbered.select(F.col("line_no").alias("pos"), F.get(fields, 0).try_cast("bigint").alias("song_id"),
+                            F.get(fields, 1).alias("title"), F.get(fields, 2).alias("artist"))
+    sets = read_positional_sets(spark, tag_lines).withColumnRenamed("id", "pos")
+    joined = items.join(sets, "pos").select("song_id", "title", "artist", F.col("tag_ids").alias("ids"))
+    return decode_tag_ids(joined, tag_dictionary(read_dictionary_lines(spark, dictionary_lines)))
+
+
 def similar_pairs(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Ordered pairs (both directions) of songs with Jaccard above ``threshold``.
 

@@ -83,15 +83,15 @@ def number_file_lines(spark: SparkSession, path: str | Sequence[str], base: int
             .select((F.col("_o") + F.col("_m") - F.col("_first") + base).cast("bigint").alias("line_no"), "value"))
 
 
-def read_positional_sets(spark: SparkSession, path: str) -> DataFrame:
+def read_positional_sets(spark: SparkSession, path: str, line_sep: str | None = "\n") -> DataFrame:
     """``(id, tag_ids)``: line n (from 0) holds the space-separated ids of item n, ``#`` for none."""
-    numbered = number_file_lines(spark, path, base=0)
+    numbered = number_file_lines(spark, path, base=0, line_sep=line_sep)
     ids = F.when(F.col("value") == "#", F.array().cast("array<string>")).otherwise(
         F.array_distinct(F.filter(F.split("value", " ", -1), lambda t: t != "")))
     return numbered.select(F.col("line_no").alias("id"), ids.alias("tag_ids"))
 
 
-def read_dictionary_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_dictionary_lines(spark: SparkSession, path: str, line_sep: str | None = "\n") -> DataFrame:
     """``(line_no, line)`` of an ``id, name`` dictionary file, numbered from 0 in file order."""
-    return number_file_lines(spark, path, base=0).select(F.col("line_no").cast("int").alias("line_no"),
+    return number_file_lines(spark, path, base=0, line_sep=line_sep).select(F.col("line_no").cast("int").alias("line_no"),
                                                         F.col("value").alias("line"))
