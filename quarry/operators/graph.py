@@ -11,6 +11,8 @@ Connected components use the alternating large-star / small-star rounds of Kiver
 minimums and two joins over the edge list, the number of rounds grows with the logarithm
 of the graph size rather than its diameter, and every round's edge list is checkpointed to
 the session's checkpoint folder so lineage stays short and a lost executor costs one round.
+The rounds stop as soon as the edge list is a forest of stars, checked with one
+aggregation, rather than one round later when an edge list repeats.
 """
 
 from __future__ import annotations
@@ -109,6 +111,19 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _canonical(linked.union(centre))
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every larger endpoint has one partner and no vertex is in both roles.
+
+    Then the edges form disjoint stars, each centred on its smaller endpoints' single id;
+    since the star operations keep the components of the graph, each star is a component
+    and its centre is the component's lowest id. One aggregation over the edge ends.
+    """
+    ends = e.select(F.col("hi").alias("x"), F.lit(1).alias("as_hi"), F.lit(0).alias("as_lo")).union(
+        e.select(F.col("lo").alias("x"), F.lit(0).alias("as_hi"), F.lit(1).alias("as_lo")))
+    roles = ends.groupBy("x").agg(F.sum("as_hi").alias("nh"), F.sum("as_lo").alias("nl"))
+    return roles.where((F.col("nh") > 1) | ((F.col("nh") > 0) & (F.col("nl") > 0))).limit(1).count() == 0
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(id, component)``: each vertex with the lowest id of its weakly connected component.
 
@@ -118,12 +133,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     checkpoint_dir(vertices.sparkSession)
     e = _canonical(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))).checkpoint()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        # Both edge lists are distinct, so they are equal when neither has a row the other lacks.
-        changed = nxt.exceptAll(e).union(e.exceptAll(nxt)).limit(1).count()
-        e = nxt
-        if changed == 0:
+        if _is_star_forest(e):
             break
+        e = _small_star(_large_star(e)).checkpoint()
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # Converged: every component is a star whose centre is its lowest id.

@@ -54,3 +54,17 @@ def test_components_equal_union_find_on_a_long_chain(spark):
     e = spark.createDataFrame(pairs + pairs[:5], "src long, dst long")
     got = {r.id: r.component for r in connected_components(v, e).collect()}
     assert got == _union_find(ids, pairs)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_components_equal_union_find_on_random_graphs(spark, seed):
+    import random
+
+    rnd = random.Random(seed)
+    ids = list(range(150))
+    pairs = [(rnd.randrange(150), rnd.randrange(150)) for _ in range(rnd.choice([20, 80, 160]))]
+    pairs += [(149 - i, 140) for i in range(3)]  # a ready-made star
+    v = spark.createDataFrame([(i,) for i in ids], "id long")
+    e = spark.createDataFrame(pairs, "src long, dst long")
+    got = {r.id: r.component for r in connected_components(v, e).collect()}
+    assert got == _union_find(ids, pairs)
