@@ -14,8 +14,10 @@ SIGMOD 2010):
    for its own band and the two below it (one extra absorbs rounding of the logarithm).
    This splits a frequent token across size bands while copying each row at most three
    times, whatever the set sizes.
-4. A positional bound drops candidates that cannot reach the needed overlap, then every
-   remaining pair is verified exactly on its sets: ``common > total * t`` in doubles.
+4. Positional bounds drop candidates that cannot reach the needed overlap: per shared
+   token, and then per pair at its first common token (in the global order no common
+   token precedes it). Every remaining pair is verified exactly on its sets:
+   ``common > total * t`` in doubles.
 
 Rare-first prefixes keep the candidate volume near the output size; popular tokens only
 reach the join through sets made mostly of popular tokens.
@@ -33,15 +35,19 @@ def _prefix_length(n, t: float):
     return n - F.floor(n * F.lit(t)) + 1
 
 
-def set_similarity_pairs(items: DataFrame, id_col: str, set_col: str, threshold: float) -> DataFrame:
-    """``(src, dst, common, total, jaccard)`` for every unordered pair with ``src < dst``.
+def _sets(items: DataFrame, id_col: str, set_col: str) -> DataFrame:
+    return items.select(F.col(id_col).alias("id"), F.col(set_col).alias("s")).where(F.size("s") > 0)
 
-    ``set_col`` holds arrays of distinct, non-null tokens. Pairs of two empty sets never pass.
+
+def candidate_pairs(items: DataFrame, id_col: str, set_col: str, threshold: float) -> DataFrame:
+    """``(a, b)``: the distinct pairs that share a prefix token and pass the size and position bounds.
+
+    Every pair whose Jaccard similarity exceeds ``threshold`` is among them.
     """
     t = float(threshold)
     if not 0.0 < t < 1.0:
         raise ValueError("threshold must lie strictly between 0 and 1")
-    sets = items.select(F.col(id_col).alias("id"), F.col(set_col).alias("s")).where(F.size("s") > 0)
+    sets = _sets(items, id_col, set_col)
 
     # Global token order: rarest first, ties by token. Any total order shared by all sets
     # works, so (frequency, token) is used as it is, without ranking the vocabulary.
@@ -63,10 +69,26 @@ def set_similarity_pairs(items: DataFrame, id_col: str, set_col: str, threshold:
     joined = small.join(large, ["tok", "band"]).where(ordered_pair & close_sizes)
 
     # Overlap needed: common > t * (na + nb - common), i.e. common > t * (na + nb) / (1 + t).
-    needed = F.col("na") + F.col("nb")
-    bound = F.least("pa", "pb") + 1 + F.least(F.col("na") - F.col("pa") - 1, F.col("nb") - F.col("pb") - 1)
-    candidates = joined.where(bound + 1e-9 >= needed * F.lit(t / (1.0 + t)) - 1e-9).select("a", "b").distinct()
+    needed = (F.col("na") + F.col("nb")) * F.lit(t / (1.0 + t)) - F.lit(1e-9)
+    # Per shared token: at most min(pa, pb) common tokens before it, one at it, and the
+    # shorter remainder after it.
+    loose = F.least("pa", "pb") + 1 + F.least(F.col("na") - F.col("pa") - 1, F.col("nb") - F.col("pb") - 1)
+    kept = joined.where(loose + 1e-9 >= needed)
+    # Per pair: positions follow the global token order, so the smallest pa belongs to the
+    # first common token; no common token precedes it, which tightens the bound.
+    first = kept.groupBy("a", "b", "na", "nb").agg(F.min(F.struct("pa", "pb")).alias("_first"))
+    tight = 1 + F.least(F.col("na") - F.col("_first.pa") - 1, F.col("nb") - F.col("_first.pb") - 1)
+    return first.where(tight + 1e-9 >= needed).select("a", "b")
+
 
+def set_similarity_pairs(items: DataFrame, id_col: str, set_col: str, threshold: float) -> DataFrame:
+    """``(src, dst, common, total, jaccard)`` for every unordered pair with ``src < dst``.
+
+    ``set_col`` holds arrays of distinct, non-null tokens. Pairs of two empty sets never pass.
+    """
+    t = float(threshold)
+    candidates = candidate_pairs(items, id_col, set_col, t)
+    sets = _sets(items, id_col, set_col)
     left = sets.select(F.col("id").alias("a"), F.col("s").alias("sa"))
     right = sets.select(F.col("id").alias("b"), F.col("s").alias("sb"))
     verified = (candidates.join(left, "a").join(right, "b")
