@@ -7,7 +7,9 @@ SIGMOD 2010):
 1. Tokens are ordered by rising frequency, so every set lists its rarest tokens first.
 2. Two sets with Jaccard above ``t`` share more than ``t * n`` tokens of a set of size
    ``n``, so they share a token among the first ``n - floor(t * n) + 1`` of each set
-   (one more than strictly needed, which absorbs rounding of ``t * n``).
+   (one more than strictly needed, which absorbs rounding of ``t * n``). The smaller set
+   of a pair must share more than ``2t / (1 + t)`` of its tokens, so it is probed with the
+   correspondingly shorter prefix.
 3. Their sizes are close: the smaller is more than ``t`` times the larger. Sizes fall into
    geometric bands of ratio ``1 / t``, so partners lie in the same or the next lower band.
    The join key is (token, band of the smaller set), the larger set's rows being repeated
@@ -60,8 +62,11 @@ def candidate_pairs(items: DataFrame, id_col: str, set_col: str, threshold: floa
 
     # Smaller side keyed by its own size band; larger side repeated for its band and two below.
     band = F.floor(F.log(F.col("n").cast("double")) / F.lit(math.log(1.0 / t))).cast("int")
-    small = prefix.select(F.col("id").alias("a"), F.col("n").alias("na"), "tok", F.col("pos").alias("pa"),
-                          band.alias("band"))
+    # The smaller set of a pair must share more than 2t/(1+t) of its own tokens, so its probe
+    # prefix is shorter (kept one longer than needed, as above).
+    probe_len = F.col("n") - F.floor(F.col("n") * F.lit(2.0 * t / (1.0 + t)) - F.lit(1e-9)) + 1
+    small = prefix.where(F.col("pos") < probe_len).select(
+        F.col("id").alias("a"), F.col("n").alias("na"), "tok", F.col("pos").alias("pa"), band.alias("band"))
     large = prefix.select(F.col("id").alias("b"), F.col("n").alias("nb"), "tok", F.col("pos").alias("pb"),
                           F.explode(F.sequence(band - 2, band)).alias("band"))
     ordered_pair = (F.col("na") < F.col("nb")) | ((F.col("na") == F.col("nb")) & (F.col("a") < F.col("b")))

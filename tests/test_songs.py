@@ -66,3 +66,29 @@ def test_join_plan_has_no_nested_loop(spark):
     df = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "b"])], "id long, s array<string>")
     plan = set_similarity_pairs(df, "id", "s", 0.7)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_join_equals_brute_force_on_large_near_copies(spark):
+    import random
+
+    rnd = random.Random(11)
+    vocab = [f"t{i}" for i in range(120)]
+    weights = [1.0 / (i + 1) ** 0.5 for i in range(120)]
+    rows = []
+    for i in range(160):
+        if i % 3 and rows:
+            base = set(rows[-1][1])
+            for _ in range(rnd.randrange(0, 6)):
+                base.discard(rnd.choice(sorted(base))) if base and rnd.random() < 0.5 else base.add(rnd.choice(vocab))
+            s = sorted(base)
+        else:
+            s = sorted(set(rnd.choices(vocab, weights, k=rnd.choice([5, 20, 40, 60]))))
+        rows.append((i, s))
+    want = set()
+    for (a, sa), (b, sb) in itertools.combinations(rows, 2):
+        common, total = len(set(sa) & set(sb)), len(set(sa) | set(sb))
+        if total and float(common) > float(total) * 0.7:
+            want.add((a, b))
+    df = spark.createDataFrame(rows, "id long, s array<string>")
+    got = {(r.src, r.dst) for r in set_similarity_pairs(df, "id", "s", 0.7).collect()}
+    assert got == want and len(want) > 20
