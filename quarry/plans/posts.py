@@ -9,10 +9,11 @@ the feed produced them. Sentiment is scored inside each row (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.asof import asof_join
+from quarry.operators.topk import top_k_per_group
 from quarry.operators.sentiment import (main_sentiment, mentions_any, raw_sentences, sentence_score, sentiment_label,
                                        trim_sentence)
 from quarry.sources.tables import read_table
@@ -89,8 +90,7 @@ def dash_sentiment_counts(docs: DataFrame, k: int = 5) -> DataFrame:
 def dash_sentiment_histogram(docs: DataFrame, k: int = 5, seconds: int = BUCKET_SECONDS) -> DataFrame:
     """The ``k`` most frequent labels of every time bucket (a per-bucket limit, not a global sort)."""
     counts = docs.groupBy(bucket(seconds=seconds).alias("bucket"), "sentiment").agg(F.count(F.lit(1)).alias("n"))
-    rn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("n"), F.asc("sentiment")))
-    return counts.withColumn("_rn", rn).where(F.col("_rn") <= k).select("bucket", "sentiment", "n")
+    return top_k_per_group(counts, ["bucket"], [F.desc("n"), F.asc("sentiment")], k).select("bucket", "sentiment", "n")
 
 
 def dash_avg_price(docs: DataFrame, seconds: int = BUCKET_SECONDS) -> DataFrame:
