@@ -19,22 +19,16 @@ from quarry.plans.posts import DOCUMENT_COLUMNS, keyword_posts, quotes, scored,
 from quarry.session import new_output_path
 from quarry.sources.streams import POSTS_SCHEMA, read_stream
 from quarry.sources.tables import table_path
+from quarry.streaming.runner import run_to_parquet
 
 INTERVAL_SECONDS = 3600
 PREVIEW_SQL = "SELECT * FROM sentiments LIMIT 15"
 
 
-def _run(stream: DataFrame, out: str, name: str) -> None:
-    query = (stream.writeStream.format("parquet").outputMode("append")
-             .option("path", f"{out}/{name}").option("checkpointLocation", f"{out}/_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
 def run_keyword_posts(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = 128) -> DataFrame:
     """English posts naming a keyword as a whole token, every delivered row kept."""
     posts = read_stream(spark, source, POSTS_SCHEMA, max_files_per_trigger)
-    _run(keyword_posts(posts).select("post_id", "created_at", "text"), out, "posts")
+    run_to_parquet(keyword_posts(posts).select("post_id", "created_at", "text"), out, "posts")
     return spark.read.parquet(f"{out}/posts").select("post_id", "created_at", "text")
 
 
@@ -51,7 +45,7 @@ def run_sentiment_documents(spark: SparkSession, source: str, prices: DataFrame,
     last_quote = (newest["quoted_at"], newest["usd"]) if newest else None
     posts = read_stream(spark, source, POSTS_SCHEMA, max_files_per_trigger)
     docs = attach_price(scored(keyword_posts(posts)), "created_at", intervals, last_quote, "price", INTERVAL_SECONDS)
-    _run(docs.select(*DOCUMENT_COLUMNS, F.unix_millis("created_at").cast("string").alias("created_at_ms")),
+    run_to_parquet(docs.select(*DOCUMENT_COLUMNS, F.unix_millis("created_at").cast("string").alias("created_at_ms")),
          out, "documents")
     return spark.read.parquet(f"{out}/documents")
 

@@ -17,6 +17,7 @@ from quarry.operators.smoothing import (OUTPUT_SCHEMA, STATE_SCHEMA, latest_per_
                                         smooth_group_last)
 from quarry.sources.records import parse_pairs
 from quarry.sources.streams import TOPIC_SCHEMA, read_stream
+from quarry.streaming.runner import run_to_parquet
 
 
 def smoothed_stream(messages: DataFrame, last_only: bool) -> DataFrame:
@@ -27,13 +28,6 @@ def smoothed_stream(messages: DataFrame, last_only: bool) -> DataFrame:
         fn, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-def _run(stream: DataFrame, out: str, name: str) -> None:
-    query = (stream.writeStream.format("parquet").outputMode("append")
-             .option("path", f"{out}/{name}").option("checkpointLocation", f"{out}/_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
 def run_keyed_smoothing(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = 128) -> DataFrame:
     """Process every message landed at ``source`` and return the keyed table ``(word, count)``.
 
@@ -42,7 +36,7 @@ def run_keyed_smoothing(spark: SparkSession, source: str, out: str, max_files_pe
     resumes from the checkpoint and processes only new files.
     """
     messages = read_stream(spark, source, TOPIC_SCHEMA, max_files_per_trigger)
-    _run(smoothed_stream(messages, last_only=True), out, "upserts")
+    run_to_parquet(smoothed_stream(messages, last_only=True), out, "upserts")
     upserts = spark.read.parquet(f"{out}/upserts")
     latest = latest_per_key(upserts.select("key", "smoothed", "msg_id"), "key", "smoothed", "msg_id")
     return latest.select(F.col("key").alias("word"), F.col("smoothed").alias("count"))
@@ -52,7 +46,7 @@ def run_smoothed_messages(spark: SparkSession, source: str, out: str,
                           max_files_per_trigger: int | None = 128) -> DataFrame:
     """Process every message landed at ``source``; one smoothed row per message."""
     messages = read_stream(spark, source, TOPIC_SCHEMA, max_files_per_trigger)
-    _run(smoothed_stream(messages, last_only=False), out, "smoothed")
+    run_to_parquet(smoothed_stream(messages, last_only=False), out, "smoothed")
     return spark.read.parquet(f"{out}/smoothed").select("msg_id", "key", "smoothed")
 
 
