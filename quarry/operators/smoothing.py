@@ -17,6 +17,7 @@ order. Two forms compute the same numbers:
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -62,11 +63,20 @@ def fold(values, start: float = 0.0) -> np.ndarray:
     return out
 
 
+def fold_sequential(values, start: float = 0.0) -> list[float]:
+    """The same fold one message at a time, bit for bit ``s = (s + v) / 2``."""
+    return list(itertools.accumulate((float(v) for v in values), lambda s, v: (s + v) / 2.0, initial=float(start)))[1:]
+
+
 def smooth_group(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State function: fold one key's messages of a micro-batch in msg_id order."""
+    """State function: fold one key's messages of a micro-batch in msg_id order.
+
+    A micro-batch is bounded, so the fold runs one message at a time and the stream's values
+    are exactly those of the sequential definition.
+    """
     batch = pd.concat(list(chunks), ignore_index=True).sort_values("msg_id", kind="stable")
     start = state.get[0] if state.exists else 0.0
-    values = fold(batch["value"].to_numpy(), start)
+    values = fold_sequential(batch["value"].to_numpy(), start)
     state.update((values[-1],))
     yield pd.DataFrame({"msg_id": batch["msg_id"].to_numpy(), "key": key[0], "smoothed": values})
 

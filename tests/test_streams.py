@@ -12,7 +12,7 @@ import tempfile
 import pandas as pd
 import pytest
 
-from quarry.operators.smoothing import fold, smoothed_values
+from quarry.operators.smoothing import fold, fold_sequential, smoothed_values
 from quarry.plans import posts as batch_posts
 from quarry.plans import topics
 from quarry.sources.records import parse_pairs
@@ -67,6 +67,7 @@ ROWS += [(400, "a,10"), (401, "a,20"), (402, "a,4"), (403, "Q,2.5"), (404, "noco
 
 def test_fold_example():
     assert list(fold([10, 20, 4])) == [5.0, 12.5, 8.25]
+    assert fold_sequential([10, 20, 4]) == [5.0, 12.5, 8.25]
 
 
 def test_pairs_match_sql(spark, data_dir):
