@@ -6,8 +6,9 @@ order. Two forms compute the same numbers:
 * for streams, :func:`smooth_group` is the state function of
   ``groupBy(key).applyInPandasWithState``: it sorts the key's messages of one micro-batch,
   folds them starting from the stored state and stores the result;
-* for tables, :func:`smoothed_values` splits the fold so that no task holds a whole key.
-  Messages are range-partitioned on their id and sorted inside each partition; every task
+* for tables, :func:`smoothed_values` folds each ordinary key in one group, one message at
+  a time, and splits the fold of a key too large for one task so that no task holds it.
+  Such messages are range-partitioned on their id and sorted inside each partition; every task
   folds each key's messages of its own partition from zero. Folding from a start ``c``
   instead adds ``c * 2**-p`` at the key's p-th message of the partition, so one row per
   (key, partition) - its length and last local value - is enough to compute each
@@ -117,16 +118,15 @@ def _carry_fold(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"key": pdf["key"].to_numpy(), "part": pdf["part"].to_numpy(), "carry": carries})
 
 
-def smoothed_values(messages: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``(msg_id, key, smoothed)`` for every message of ``(msg_id, key, value)``.
+def _sequential_key(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("msg_id", kind="stable")
+    return pd.DataFrame({"msg_id": pdf["msg_id"].to_numpy(), "key": pdf["key"].to_numpy(),
+                         "smoothed": fold_sequential(pdf["value"].to_numpy())})
 
-    The local folds are saved once (``checkpoint``), so the partition boundaries chosen by
-    range sampling are the same for the summaries and for the final values.
-    """
-    spark = messages.sparkSession
-    checkpoint_dir(spark)
-    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = (messages.select("msg_id", "key", "value").repartitionByRange(n, "msg_id")
+
+def _split_fold(messages: DataFrame, partitions: int) -> DataFrame:
+    """Fold keys too large for one task: per range partition, then a carry per key."""
+    ranged = (messages.select("msg_id", "key", "value").repartitionByRange(partitions, "msg_id")
               .sortWithinPartitions("msg_id").withColumn("part", F.spark_partition_id()))
     local = ranged.mapInPandas(_fold_partition, "msg_id long, key string, part int, pos long, local double") \
         .checkpoint()
@@ -137,6 +137,28 @@ def smoothed_values(messages: DataFrame, partitions: int | None = None) -> DataF
                     (F.col("carry") * F.pow(F.lit(2.0), -F.col("pos")) + F.col("local")).alias("smoothed")))
 
 
+def smoothed_values(messages: DataFrame, partitions: int | None = None, rows_per_task: int = 2_000_000) -> DataFrame:
+    """``(msg_id, key, smoothed)`` for every message of ``(msg_id, key, value)``.
+
+    Messages are counted per key (one row per key). A key with at most ``rows_per_task``
+    messages is folded in one group, one message at a time, exactly as defined. Larger keys
+    are split over range partitions of their ids; their local folds are saved once
+    (``checkpoint``) so that the partition boundaries chosen by range sampling are the same
+    for the summaries and for the final values, which then agree with the sequential
+    definition up to double rounding.
+    """
+    spark = messages.sparkSession
+    checkpoint_dir(spark)
+    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = messages.select("msg_id", "key", "value")
+    sizes = rows.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
+    sized = rows.join(sizes, "key")
+    ordinary = sized.where(F.col("_n") <= rows_per_task).drop("_n")
+    hot = sized.where(F.col("_n") > rows_per_task).drop("_n")
+    exact = ordinary.groupBy("key").applyInPandas(_sequential_key, OUTPUT_SCHEMA)
+    return exact.unionByName(_split_fold(hot, n))
+
+
 def latest_per_key(upserts: DataFrame, key: str, value: str, order: str) -> DataFrame:
     """Read a keyed table kept as an append-only log: the newest value per key wins."""
     return upserts.groupBy(key).agg(F.max_by(value, order).alias(value))

@@ -81,7 +81,7 @@ def test_sparse_ids_fold_equals_sequential_fold(spark):
     sparse = [(i * 1_000_003_019 + (i % 7), payload) for i, payload in ROWS]
     df = spark.createDataFrame(_topic_frame(sparse), TOPIC_SCHEMA)
     want, _ = _brute_force(sparse)
-    got = {r.msg_id: r.smoothed for r in smoothed_values(parse_pairs(df), partitions=5).collect()}
+    got = {r.msg_id: r.smoothed for r in smoothed_values(parse_pairs(df), partitions=5, rows_per_task=10).collect()}
     assert got.keys() == want.keys()
     assert all(got[k] == pytest.approx(v[1], rel=1e-12, abs=1e-12) for k, v in want.items())
 
@@ -90,12 +90,31 @@ def test_partitioned_fold_equals_sequential_fold(spark):
     df = spark.createDataFrame(_topic_frame(ROWS), TOPIC_SCHEMA)
     want, _ = _brute_force(ROWS)
     for parts in (1, 3, 16):
-        got = {r.msg_id: (r.key, r.smoothed) for r in smoothed_values(parse_pairs(df), partitions=parts).collect()}
+        got = {r.msg_id: (r.key, r.smoothed)
+               for r in smoothed_values(parse_pairs(df), partitions=parts, rows_per_task=10).collect()}
         assert got.keys() == want.keys()
         for k, (key, value) in want.items():
             assert got[k][0] == key and got[k][1] == pytest.approx(value, rel=1e-12, abs=1e-12)
 
 
+def test_ordinary_keys_are_folded_exactly(spark):
+    df = spark.createDataFrame(_topic_frame(ROWS), TOPIC_SCHEMA)
+    want, _ = _brute_force(ROWS)
+    mixed = ROWS + [(1000 + i, f"hot,{i % 26}") for i in range(300)]
+    got = {r.msg_id: r.smoothed for r in smoothed_values(parse_pairs(df)).collect()}
+    assert got == {k: v[1] for k, v in want.items()}
+    # One key above the bound takes the split path; the others stay exact.
+    df2 = spark.createDataFrame(_topic_frame(mixed), TOPIC_SCHEMA)
+    want2, _ = _brute_force(mixed)
+    got2 = {r.msg_id: (r.key, r.smoothed) for r in smoothed_values(parse_pairs(df2), rows_per_task=200).collect()}
+    assert got2.keys() == want2.keys()
+    for k, (key, value) in want2.items():
+        if key == "hot":
+            assert got2[k][1] == pytest.approx(value, rel=1e-12, abs=1e-12)
+        else:
+            assert got2[k][1] == value
+
+
 def test_table_smoothing_on_odd_rows(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     rows = [(r.msg_id, r.payload) for r in spark.read.parquet(f"{root}/topic_messages.parquet").collect()]
