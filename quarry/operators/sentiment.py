@@ -61,8 +61,11 @@ def sentence_score(sentence: Column, lexicon: dict[str, int] | None = None) -> C
 
 def main_sentiment(text: Column | str, lexicon: dict[str, int] | None = None) -> Column:
     """Score of the longest sentence (in code points), the first one winning a tie; null if none."""
-    ranked = F.transform(sentences(text), lambda s, i: F.struct(
-        (-F.length(s)).alias("neg_len"), i.alias("pos"), s.alias("s")))
+    def rank(raw: Column, i: Column) -> Column:
+        s = trim_sentence(raw)
+        return F.struct((-F.length(s)).alias("neg_len"), i.alias("pos"), s.alias("s"))
+
+    ranked = F.transform(raw_sentences(text), rank)
     best = F.get(F.array_sort(ranked), 0)
     return F.when(best.isNotNull(), sentence_score(best["s"], lexicon))
 
