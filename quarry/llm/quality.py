@@ -37,7 +37,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 class Fertility:
     """Token measures of texts, each distinct word encoded once by a worker."""
 
-    def __init__(self, model_file: str, cached_words: int = 1_000_000):
+    def __init__(self, model_file: str, cached_words: int = 400_000):
         self._model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         self._is_byte = np.array([self._model.is_byte(i) for i in range(self._model.vocab_size())])
         self._limit = cached_words
