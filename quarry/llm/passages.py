@@ -16,7 +16,6 @@ elsewhere, in the same document or another; the first occurrence goes like the o
 from __future__ import annotations
 
 import functools
-from collections import Counter
 
 import ahocorasick
 import numpy as np
@@ -99,30 +98,38 @@ def locate(shard: pd.DataFrame, window: int) -> pd.DataFrame:
     ``row_key, first, last`` name runs of words. For phrases dealt to several shards, rows with a ``hash`` stand for
     windows to be counted across shards: unique ones with their place, recurring ones once and without.
     """
+    # Copies have equal stretches: each distinct one is searched once.
+    codes, distinct = pd.factorize(shard["words"])
+    times = np.bincount(codes).tolist()
     letters: dict[bytes, str] = {}
     # Code points from 0x10000 on are free of surrogates.
-    coded = ["".join([letters.setdefault(w, chr(0x10000 + len(letters))) for w in words.split()]) for words in shard["words"]]
-    counts = Counter(text[i:i + window] for text in coded for i in range(len(text) - window + 1))
+    coded = ["".join([letters.setdefault(w, chr(0x10000 + len(letters))) for w in words.split()]) for words in distinct]
+    counts: dict[str, int] = {}
+    for text, n in zip(coded, times):
+        for i in range(len(text) - window + 1):
+            counts[text[i:i + window]] = counts.get(text[i:i + window], 0) + n
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
     for text, n in counts.items():
         if n > 1:
             automaton.add_word(text, 0)
     automaton.make_automaton()
-    rows: list[tuple] = []
-    for text, words, key, first, parts in zip(coded, shard["words"], shard["row_key"], shard["first"], shard["parts"]):
-        ends = [end for end, _ in automaton.iter(text)] if len(automaton) else []
-        for end in ends:
-            low, high = first + end - window + 1, first + end
-            if rows and rows[-1][0] == key and rows[-1][3] is None and rows[-1][1] <= low <= rows[-1][2] + 1:
-                rows[-1] = (key, rows[-1][1], max(high, rows[-1][2]), None)
+    runs = []
+    for text in coded:
+        found: list[list[int]] = []
+        for end, _ in automaton.iter(text) if len(automaton) else ():
+            if found and end - window < found[-1][1] + 1:
+                found[-1][1] = end
             else:
-                rows.append((key, low, high, None))
+                found.append([end - window + 1, end])
+        runs.append(found)
+    rows: list[tuple] = []
+    for code, key, first, parts in zip(codes.tolist(), shard["row_key"], shard["first"], shard["parts"]):
+        rows += [(key, first + low, first + high, None) for low, high in runs[code]]
         if parts > 1:
-            split = words.split()
+            text, words = coded[code], distinct[code].split()
             for i in range(len(text) - window + 1):
-                n = counts[text[i:i + window]]
-                if n:
-                    value = xxhash.xxh3_128_hexdigest(b" ".join(split[i:i + window]))
+                if n := counts[text[i:i + window]]:
+                    value = xxhash.xxh3_128_hexdigest(b" ".join(words[i:i + window]))
                     rows.append((key, first + i, first + i + window - 1, value) if n == 1 else (None, None, None, value))
                     counts[text[i:i + window]] = 0
     # Typed one by one: a column of numbers and nulls would turn into floats and lose digits.
@@ -134,8 +141,9 @@ def locate(shard: pd.DataFrame, window: int) -> pd.DataFrame:
 def recurring_words(docs: DataFrame, window: int, shard_rows: int = 10_000) -> DataFrame:
     """``row_key, runs``: for each text with recurring windows the runs of words (first and last) that they cover."""
     phrases = saved(phrase_table(docs, window), "key-phrases")
-    recurring = (phrases.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-                 .select("phrase", F.ceil(F.col("n") / shard_rows).cast("int").alias("parts")))
+    # Saved, so that the join below can split the rows of a very common phrase over tasks.
+    recurring = saved(phrases.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+                      .select("phrase", F.ceil(F.col("n") / shard_rows).cast("int").alias("parts")), "recurring-phrases")
     part = F.pmod(F.xxhash64("row_key", "first"), F.col("parts")).cast("int")
     wanted = phrases.join(recurring, "phrase").withColumn("part", part)
 
