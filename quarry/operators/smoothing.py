@@ -1,36 +1,24 @@
 """Per-key exponential smoothing with weight one half: ``s = (s + value) / 2``, from 0.
 
-The value depends on the order of a key's messages, so each key is folded in message-id
-order. Two forms compute the same numbers:
-
-* for streams, :func:`smooth_group` is the state function of
-  ``groupBy(key).applyInPandasWithState``: it sorts the key's messages of one micro-batch,
-  folds them starting from the stored state and stores the result;
-* for tables, :func:`smoothed_values` folds each ordinary key in one group, one message at
-  a time, and splits the fold of a key too large for one task so that no task holds it.
-  Such messages are range-partitioned on their id and sorted inside each partition; every task
-  folds each key's messages of its own partition from zero. Folding from a start ``c``
-  instead adds ``c * 2**-p`` at the key's p-th message of the partition, so one row per
-  (key, partition) - its length and last local value - is enough to compute each
-  partition's starting state, in a second fold per key over at most as many rows as there
-  are partitions. A hot key is thus spread over all tasks, however its ids are spaced.
+The value depends on the order of a key's messages, so each key is folded in message-id order,
+whatever order they arrive in. :func:`smoothed_values` gives the value after every message,
+:func:`newest_values` the one after the newest.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from quarry.session import checkpoint_dir
 
 OUTPUT_SCHEMA = "msg_id long, key string, smoothed double"
-STATE_SCHEMA = "smoothed double"
 
 
 # Messages folded at once by the closed form; 2**BLOCK stays far below the double range.
@@ -69,96 +57,84 @@ def fold_sequential(values, start: float = 0.0) -> list[float]:
     return list(itertools.accumulate((float(v) for v in values), lambda s, v: (s + v) / 2.0, initial=float(start)))[1:]
 
 
-def smooth_group(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State function: fold one key's messages of a micro-batch in msg_id order.
+def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, str, pd.DataFrame]]:
+    """The stretches of equal keys in each batch of a partition sorted by key."""
+    for pdf in batches:
+        keys = pdf["key"].to_numpy()
+        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1 if len(keys) else []
+        for low, high in itertools.pairwise([0, *cuts, len(keys)]):
+            if high > low:
+                yield int(pdf["part"].iloc[low]), keys[low], pdf.iloc[low:high]
 
-    A micro-batch is bounded, so the fold runs one message at a time and the stream's values
-    are exactly those of the sequential definition.
-    """
-    batch = pd.concat(list(chunks), ignore_index=True).sort_values("msg_id", kind="stable")
-    start = state.get[0] if state.exists else 0.0
-    values = fold_sequential(batch["value"].to_numpy(), start)
-    state.update((values[-1],))
-    yield pd.DataFrame({"msg_id": batch["msg_id"].to_numpy(), "key": key[0], "smoothed": values})
 
+def _partition_ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """First and last key of a partition, each with its number of messages and their fold from zero."""
+    ends: list[list] = []
+    for part, key, run in _runs(batches):
+        if not ends or ends[-1][1] != key:
+            ends = [*ends[:1], [part, key, 0, 0.0]]
+        ends[-1][2] += len(run)
+        ends[-1][3] = fold_sequential(run["value"].to_numpy(), ends[-1][3])[-1]
+    yield pd.DataFrame(ends, columns=["part", "key", "n", "last"])
 
-def smooth_group_last(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State function emitting only the key's value after its last message of the batch."""
-    for out in smooth_group(key, chunks, state):
-        yield out.tail(1)
 
+def starting_values(ends: list[tuple[int, str, int, float]]) -> dict[int, float]:
+    """The state with which each partition's first key comes in, from the partitions' ends in order.
 
-def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold every key's messages of one sorted partition from zero."""
-    state: dict[str, float] = {}
-    count: dict[str, int] = {}
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        values = pdf["value"].to_numpy(dtype="float64")
-        local = np.empty(len(pdf), dtype="float64")
-        pos = np.empty(len(pdf), dtype="int64")
-        for key, idx in pdf.groupby("key", sort=False).indices.items():
-            n0 = count.get(key, 0)
-            res = fold(values[idx], state.get(key, 0.0))
-            local[idx] = res
-            pos[idx] = n0 + 1 + np.arange(len(idx))
-            state[key], count[key] = float(res[-1]), n0 + len(idx)
-        yield pd.DataFrame({"msg_id": pdf["msg_id"].to_numpy(), "key": pdf["key"].to_numpy(),
-                            "part": pdf["part"].to_numpy(), "pos": pos, "local": local})
-
-
-def _carry_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("part", kind="stable")
-    carries = []
-    s = 0.0
-    for n, last in zip(pdf["n"].to_numpy(), pdf["last"].to_numpy()):
-        carries.append(s)
-        s = s * 2.0 ** (-int(n)) + float(last)
-    return pd.DataFrame({"key": pdf["key"].to_numpy(), "part": pdf["part"].to_numpy(), "carry": carries})
-
-
-def _sequential_key(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("msg_id", kind="stable")
-    return pd.DataFrame({"msg_id": pdf["msg_id"].to_numpy(), "key": pdf["key"].to_numpy(),
-                         "smoothed": fold_sequential(pdf["value"].to_numpy())})
-
-
-def _split_fold(messages: DataFrame, partitions: int) -> DataFrame:
-    """Fold keys too large for one task: per range partition, then a carry per key."""
-    ranged = (messages.select("msg_id", "key", "value").repartitionByRange(partitions, "msg_id")
-              .sortWithinPartitions("msg_id").withColumn("part", F.spark_partition_id()))
-    local = ranged.mapInPandas(_fold_partition, "msg_id long, key string, part int, pos long, local double") \
-        .checkpoint()
-    summary = local.groupBy("key", "part").agg(F.count(F.lit(1)).alias("n"), F.max_by("local", "pos").alias("last"))
-    carry = summary.groupBy("key").applyInPandas(_carry_fold, "key string, part int, carry double")
-    return (local.join(carry, ["key", "part"])
-            .select("msg_id", "key",
-                    (F.col("carry") * F.pow(F.lit(2.0), -F.col("pos")) + F.col("local")).alias("smoothed")))
-
-
-def smoothed_values(messages: DataFrame, partitions: int | None = None, rows_per_task: int = 2_000_000) -> DataFrame:
+    A start counts half as much after each message, so a fold from ``s`` is the fold from zero
+    plus ``s`` over a power of two; after some 1,100 messages nothing of it is left in a double.
+    """
+    starts, open_key, state = {}, None, 0.0
+    for part, group in itertools.groupby(sorted(ends, key=lambda e: e[0]), key=lambda e: e[0]):
+        for i, (_, key, n, last) in enumerate(group):
+            if i == 0 and key == open_key:
+                starts[part] = state
+                state = math.ldexp(state, -n) + last
+            else:
+                open_key, state = key, last
+    return starts
+
+
+def smoothed_values(messages: DataFrame, partitions: int | None = None, rows_per_task: int = 1_000_000) -> DataFrame:
     """``(msg_id, key, smoothed)`` for every message of ``(msg_id, key, value)``.
 
-    Messages are counted per key (one row per key). A key with at most ``rows_per_task``
-    messages is folded in one group, one message at a time, exactly as defined. Larger keys
-    are split over range partitions of their ids; their local folds are saved once
-    (``checkpoint``) so that the partition boundaries chosen by range sampling are the same
-    for the summaries and for the final values, which then agree with the sequential
-    definition up to double rounding.
+    All keys take the same path. Messages are range-partitioned by key and id, about
+    ``rows_per_task`` to a partition, and saved once; a key with more messages runs over several
+    partitions. A first pass returns two rows per partition, from which the driver works out the
+    state that each partition starts with; the second folds one message at a time from there.
     """
-    spark = messages.sparkSession
-    checkpoint_dir(spark)
-    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    checkpoint_dir(messages.sparkSession)
     rows = messages.select("msg_id", "key", "value")
-    sizes = rows.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
-    sized = rows.join(sizes, "key")
-    ordinary = sized.where(F.col("_n") <= rows_per_task).drop("_n")
-    hot = sized.where(F.col("_n") > rows_per_task).drop("_n")
-    exact = ordinary.groupBy("key").applyInPandas(_sequential_key, OUTPUT_SCHEMA)
-    return exact.unionByName(_split_fold(hot, n))
+    count = partitions or max(1, -(-rows.count() // rows_per_task))
+    ranged = (rows.repartitionByRange(count, "key", "msg_id").sortWithinPartitions("key", "msg_id")
+              .withColumn("part", F.spark_partition_id()).checkpoint())
+    ends = ranged.mapInPandas(_partition_ends, "part int, key string, n long, last double").collect()
+    starts = starting_values([tuple(e) for e in ends])
+
+    def fold_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        open_key, state = None, 0.0
+        for part, key, run in _runs(batches):
+            if key != open_key:
+                state = starts.get(part, 0.0) if open_key is None else 0.0
+            values = fold_sequential(run["value"].to_numpy(), state)
+            open_key, state = key, values[-1]
+            yield pd.DataFrame({"msg_id": run["msg_id"].to_numpy(), "key": key, "smoothed": values})
+
+    return ranged.mapInPandas(fold_runs, OUTPUT_SCHEMA)
+
+
+def newest_values(messages: DataFrame, key_messages: int = 1200) -> DataFrame:
+    """``(key, smoothed, msg_id)``: each key's value after its newest message.
+
+    The newest ``key_messages`` messages decide it, for what came before is halved away below
+    the smallest double. Every task keeps that many per key, so no task holds a busy key.
+    """
+    newest = Window.partitionBy("key").orderBy(F.desc("msg_id"))
+    recent = messages.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= key_messages).drop("_n")
 
+    def last(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("msg_id", kind="stable")
+        return pd.DataFrame({"key": pdf["key"].iloc[-1:], "smoothed": fold_sequential(pdf["value"].to_numpy())[-1:],
+                             "msg_id": pdf["msg_id"].iloc[-1:]})
 
-def latest_per_key(upserts: DataFrame, key: str, value: str, order: str) -> DataFrame:
-    """Read a keyed table kept as an append-only log: the newest value per key wins."""
-    return upserts.groupBy(key).agg(F.max_by(value, order).alias(value))
+    return recent.groupBy("key").applyInPandas(last, "key string, smoothed double, msg_id long")

@@ -52,13 +52,13 @@ def size_stats(log: DataFrame) -> DataFrame:
     """Mean size rounded down, minimum and maximum; ``-`` counts as 0.
 
     The sum is exact (a 38-digit decimal cannot overflow on any log) and the mean is
-    floored from the exact quotient, so the result does not depend on double rounding.
+    their integer quotient, so the result does not depend on double rounding.
     """
     return log.agg(
         F.sum(F.col("size").cast("decimal(38,0)")).alias("_sum"), F.count(F.lit(1)).alias("_n"),
         F.min("size").alias("min_size"), F.max("size").alias("max_size"),
     ).select(
-        F.when(F.col("_n") > 0, F.floor(F.col("_sum") / F.col("_n"))).cast("bigint").alias("avg_size"),
+        F.when(F.col("_n") > 0, F.expr("_sum div _n")).cast("bigint").alias("avg_size"),
         "min_size", "max_size",
     )
 
@@ -184,11 +184,11 @@ def parse_and_quarantine(lines: DataFrame, out: str) -> tuple[DataFrame, DataFra
     flagged = parse_access_log(lines, keep_line=True)
     (flagged.withColumn("line", F.when(~F.col("is_valid"), F.col("line")))
      .write.mode("errorifexists").partitionBy("is_valid").parquet(f"{out}/parsed"))
-    parsed = spark.read.parquet(f"{out}/parsed").withColumn("is_valid", F.col("is_valid").cast("boolean"))
+    parsed = spark.read.schema(flagged.schema).parquet(f"{out}/parsed")  # an empty log leaves no file to infer from
     (parsed.where(~F.col("is_valid")).select("line_id", "line")
      .write.mode("errorifexists").parquet(f"{out}/rejects"))
     parse_summary(parsed).write.mode("errorifexists").parquet(f"{out}/summary")
-    return (parsed.select(*PARSED_COLUMNS), spark.read.parquet(f"{out}/rejects"),
+    return (parsed.select(*PARSED_COLUMNS), spark.read.schema("line_id bigint, line string").parquet(f"{out}/rejects"),
             spark.read.parquet(f"{out}/summary"))
 
 

@@ -133,16 +133,21 @@ def stored_documents(spark, root):
     return documents(posts(spark, root), usd_prices(quotes(spark, root)))
 
 
+def scored_documents(spark, root):
+    """The stored documents less their price, for panels that do not show it."""
+    return scored(keyword_posts(posts(spark, root)))
+
+
 def dash_total_job(spark, root):
-    return dash_total(stored_documents(spark, root))
+    return dash_total(keyword_posts(posts(spark, root)))
 
 
 def dash_sentiment_counts_job(spark, root):
-    return dash_sentiment_counts(stored_documents(spark, root))
+    return dash_sentiment_counts(scored_documents(spark, root))
 
 
 def dash_sentiment_histogram_job(spark, root):
-    return dash_sentiment_histogram(stored_documents(spark, root))
+    return dash_sentiment_histogram(scored_documents(spark, root))
 
 
 def dash_avg_price_job(spark, root):
@@ -150,7 +155,7 @@ def dash_avg_price_job(spark, root):
 
 
 def dash_avg_sentiment_job(spark, root):
-    return dash_avg_sentiment(stored_documents(spark, root))
+    return dash_avg_sentiment(scored_documents(spark, root))
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results

@@ -10,19 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import (aggregate_messages, build_vertices, connected_components, degree_profile,
-                                    in_degrees, out_degrees, subgraph, triplets)
+                                    in_degrees, out_degrees, subgraph)
 from quarry.sources.tables import read_table
 
 
-def graph(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     members = read_table(spark, root, "members").select(F.col("member_id").alias("id"), "name", "age")
-    edges = read_table(spark, root, "follows").select("src", "dst", "likes")
+    return members, read_table(spark, root, "follows").select("src", "dst", "likes")
+
+
+def graph(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    members, edges = tables(spark, root)
     return build_vertices(members, edges), edges
 
 
-def lines(vertices: DataFrame, edges: DataFrame, verb: str) -> DataFrame:
-    """Each edge as ``<src name> <verb> <dst name>``; a null name prints as ``null``."""
-    t = triplets(vertices, edges, ["name"])
+def lines(members: DataFrame, edges: DataFrame, verb: str) -> DataFrame:
+    """Each edge as ``<src name> <verb> <dst name>``; a null name or an end without a member row prints as ``null``."""
+    t = (edges.join(members.select(F.col("id").alias("src"), F.col("name").alias("src_name")), "src", "left")
+         .join(members.select(F.col("id").alias("dst"), F.col("name").alias("dst_name")), "dst", "left"))
     return t.select("src", "dst", "likes", "src_name", "dst_name",
                     F.format_string(f"%s {verb} %s", "src_name", "dst_name").alias("line"))
 
@@ -89,12 +94,12 @@ def balanced_members(spark, root):
 
 
 def follow_lines(spark, root):
-    return lines(*graph(spark, root), "likes")
+    return lines(*tables(spark, root), "likes")
 
 
 def strong_follow_lines(spark, root, min_likes: int = 5):
-    v, e = graph(spark, root)
-    return lines(v, e.where(F.col("likes") >= min_likes), "loves")
+    members, edges = tables(spark, root)
+    return lines(members, edges.where(F.col("likes") >= min_likes), "loves")
 
 
 def oldest_follower(spark, root):

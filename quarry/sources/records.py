@@ -31,9 +31,10 @@ def infer_json_schema(records: DataFrame, column: str) -> T.StructType:
     nested ones (arrays, objects) after them; within each group fields keep the order in
     which they appear in the records, ties going by name.
     """
-    parsed = records.select(F.try_parse_json(F.col(column)).alias("v"), F.col(column).alias("j"))
+    parsed = (records.select(F.try_parse_json(F.col(column)).alias("v"), F.col(column).alias("j"))
+              .where(F.schema_of_variant("v").startswith("OBJECT<")))  # other records have no fields
     ddl = parsed.agg(F.schema_of_variant_agg("v")).first()[0]
-    if not ddl.startswith("OBJECT<"):
+    if not (ddl or "").startswith("OBJECT<"):
         return T.StructType([])
     merged = T.DataType.fromDDL(ddl.replace("OBJECT<", "STRUCT<"))
     positions = (parsed.where(F.col("v").isNotNull())
@@ -63,24 +64,25 @@ def parse_json_records(records: DataFrame, id_col: str, column: str, schema: T.S
 
 # ------------------------------------------------------------------------------ XML elements
 
-# A name="value" attribute whose name does not occur again later in the line, so that the
-# last of a repeated attribute wins; values keep their entity encoding (no raw quotes).
-XML_ATTRIBUTE = r'(?s)(?<=\s)([^\s="/<>]+)="([^"]*)"(?!.*\s\1=")'
+# A name="value" attribute. Values hold no raw quotes and are consumed with their name, so text
+# inside a value is never taken for an attribute.
+XML_ATTRIBUTE = r'\s([^\s="/<>]+)="([^"]*)"'
 
 
 def xml_row_attributes(line: Column | str) -> Column:
     """Attribute map of a one-line ``<row .../>`` element, the last of a repeated name winning.
 
-    Lines that are not such an element give null. Both the names and the values are cut
-    out by one regular expression, which already skips earlier copies of a repeated name,
-    so the map is built directly without per-element lambdas.
+    Lines that are not such an element give null.
     """
     line = F.col(line) if isinstance(line, str) else line
     trimmed = F.regexp_replace(line, r"^\s+|\s+\z", "")
     is_row = trimmed.startswith("<row ") & trimmed.endswith("/>")
     names = F.regexp_extract_all(line, F.lit(XML_ATTRIBUTE), 1)
     values = F.regexp_extract_all(line, F.lit(XML_ATTRIBUTE), 2)
-    return F.when(is_row, F.map_from_arrays(names, values))
+    pairs = F.arrays_zip(names.alias("name"), values.alias("value"))
+    last = F.filter(pairs, lambda p, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), p["name"]))
+    plain = F.size(F.array_distinct(names)) == F.size(names)
+    return F.when(is_row & plain, F.map_from_arrays(names, values)).when(is_row, F.map_from_entries(last))
 
 
 # ------------------------------------------------------------------------------ delimited fields

@@ -23,8 +23,12 @@ def exact_glob(path: str) -> str:
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The Parquet files at ``path`` as a stream, oldest file first."""
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    """The Parquet files at ``path`` as a stream, oldest file first.
+
+    A file counts however old its time stamp is: by default Spark skips, without a word, files
+    dated over a week before the newest one it has seen.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(exact_glob(path))

@@ -83,7 +83,7 @@ def run_price_stamp(spark: SparkSession, source: str, prices: DataFrame, out: st
     query = (keyword_posts(posts).writeStream.foreachBatch(stamp)
              .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(path)
+    return spark.read.schema("post_id bigint, created_at timestamp, text string, price double, batch_id int").parquet(path)
 
 
 def run_batch_preview(spark: SparkSession, source: str, out: str, sql: str = PREVIEW_SQL,

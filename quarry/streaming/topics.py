@@ -1,63 +1,53 @@
-"""Streaming jobs over the ``key,value`` topic: per-key smoothed values kept in state.
+"""Streaming jobs over the ``key,value`` topic: per-key smoothed values.
 
 Messages land as Parquet files (one per fetch from the broker) and are read with the file
 stream source; on a cluster with the Kafka connector the same plan runs on
-``readStream.format("kafka")``. The smoothing state lives in Spark's state store, keyed by
-message key, and is checkpointed with the query. Outputs go to file sinks, which commit
-each micro-batch exactly once, so a stop and restart neither loses nor repeats messages.
+``readStream.format("kafka")``. Files come in any order, but smoothing follows the message ids.
+So the stream appends the well-formed messages to a log, which its sink does exactly once, and
+values are folded from the log: they are the same for any order of files, any size of batches
+and any number of restarts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from quarry.operators.smoothing import (OUTPUT_SCHEMA, STATE_SCHEMA, latest_per_key, smooth_group,
-                                        smooth_group_last)
+from quarry.operators.smoothing import newest_values, smoothed_values
 from quarry.sources.records import parse_pairs
 from quarry.sources.streams import TOPIC_SCHEMA, read_stream
 from quarry.streaming.runner import run_to_parquet
 
 
-def smoothed_stream(messages: DataFrame, last_only: bool) -> DataFrame:
-    """Well-formed ``key,value`` messages smoothed per key; malformed payloads are dropped."""
-    pairs = parse_pairs(messages)
-    fn = smooth_group_last if last_only else smooth_group
-    return pairs.groupBy("key").applyInPandasWithState(
-        fn, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def message_log(spark: SparkSession, out: str) -> DataFrame:
+    """The well-formed messages logged below ``out``."""
+    return spark.read.schema("msg_id bigint, key string, value double").parquet(f"{out}/messages")
+
+
+def log_messages(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = 128) -> DataFrame:
+    """Append every new message landed at ``source`` to the log below ``out``; malformed payloads are dropped."""
+    messages = read_stream(spark, source, TOPIC_SCHEMA, max_files_per_trigger)
+    run_to_parquet(parse_pairs(messages), out, "messages")
+    return message_log(spark, out)
 
 
 def run_keyed_smoothing(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = 128) -> DataFrame:
     """Process every message landed at ``source`` and return the keyed table ``(word, count)``.
 
-    Each micro-batch appends one row per key it touched (the key's state after its last
-    message); the keyed table is the newest row per key. Calling again with the same ``out``
-    resumes from the checkpoint and processes only new files.
+    Calling again with the same ``out`` resumes from the checkpoint and reads only new files.
     """
-    messages = read_stream(spark, source, TOPIC_SCHEMA, max_files_per_trigger)
-    run_to_parquet(smoothed_stream(messages, last_only=True), out, "upserts")
-    upserts = spark.read.parquet(f"{out}/upserts")
-    latest = latest_per_key(upserts.select("key", "smoothed", "msg_id"), "key", "smoothed", "msg_id")
-    return latest.select(F.col("key").alias("word"), F.col("smoothed").alias("count"))
+    log = log_messages(spark, source, out, max_files_per_trigger)
+    return newest_values(log).select(F.col("key").alias("word"), F.col("smoothed").alias("count"))
 
 
 def run_smoothed_messages(spark: SparkSession, source: str, out: str,
                           max_files_per_trigger: int | None = 128) -> DataFrame:
     """Process every message landed at ``source``; one smoothed row per message."""
-    messages = read_stream(spark, source, TOPIC_SCHEMA, max_files_per_trigger)
-    run_to_parquet(smoothed_stream(messages, last_only=False), out, "smoothed")
-    return spark.read.parquet(f"{out}/smoothed").select("msg_id", "key", "smoothed")
+    return smoothed_values(log_messages(spark, source, out, max_files_per_trigger))
 
 
 def compact_keyed_table(spark: SparkSession, out: str, snapshot: str) -> DataFrame:
-    """Write the newest row per key of the upsert log below ``out`` as a snapshot table.
-
-    The log grows by one row per key and micro-batch; readers of a compacted table read one
-    row per key. The snapshot goes to a new folder; the log itself is left as it is.
-    """
-    upserts = spark.read.parquet(f"{out}/upserts").select("key", "smoothed", "msg_id")
-    latest = upserts.groupBy("key").agg(F.max_by(F.struct("smoothed", "msg_id"), "msg_id").alias("_r"))
-    latest.select(F.col("key").alias("word"), F.col("_r.smoothed").alias("count"),
-                  F.col("_r.msg_id").alias("msg_id")).write.mode("errorifexists").parquet(snapshot)
+    """Write the keyed table of the log below ``out`` as a snapshot with one row per key, in a new folder."""
+    newest_values(message_log(spark, out)).select(
+        F.col("key").alias("word"), F.col("smoothed").alias("count"), "msg_id").write.mode("errorifexists").parquet(snapshot)
     return spark.read.parquet(snapshot).select("word", "count")

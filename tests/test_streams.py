@@ -226,3 +226,17 @@ def test_keyword_stream_job_matches_sql(spark, data_dir):
                     ["post_id", "created_at", "text"])
         assert_same(stream_posts.sentiment_stream_documents(spark, root), root, batch_posts.STORED_DOCUMENTS_SQL,
                     batch_posts.DOCUMENT_COLUMNS)
+
+
+def test_keyed_table_does_not_depend_on_file_order_batches_or_restarts(spark):
+    rows = [(i, f"a,{i % 26}") for i in range(1, 131)]
+    _, want = _brute_force(rows)
+    late = [r for r in rows if r[0] not in (127, 128)] + rows[126:128]  # two ids land last
+    for size, per_batch in ((13, 1), (13, 128), (65, 1)):
+        work = tempfile.mkdtemp(prefix="quarry-order-")
+        source, out = os.path.join(work, "landing"), os.path.join(work, "out")
+        frames = [_topic_frame(late[i:i + size]) for i in range(0, len(late), size)]
+        _land(source, frames[1:], start=1)
+        run_keyed_smoothing(spark, source, out, max_files_per_trigger=per_batch)
+        _land(source, frames[:1], start=-259_200)  # dated thirty days earlier, landed before a resume
+        assert {r.word: r["count"] for r in run_keyed_smoothing(spark, source, out).collect()} == want
