@@ -25,7 +25,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each class of near duplicates."""
+    """The document with the smallest id of each class of near duplicates; rows without an id go."""
     first = simhash.near_duplicate_classes(docs, shingle=4, max_bits=4).where("doc_id = component_id").select("doc_id")
     return docs.join(first.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 

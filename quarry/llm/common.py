@@ -49,6 +49,13 @@ def raw_texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [t or b"" for t in batch.column(column).cast(pa.large_string()).cast(pa.large_binary()).to_pylist()]
 
 
+def sliced(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, which bounds what a worker holds beside its input."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def with_columns(batch: pa.RecordBatch, added: dict[str, pa.Array], keep: list[str]) -> pa.RecordBatch:
     """The named columns of a batch followed by new ones."""
     return pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + list(added.values()), [*keep, *added])

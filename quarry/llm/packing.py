@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import Batches, saved, texts, tokenizer_file
+from quarry.llm.common import Batches, saved, sliced, texts, tokenizer_file
 from quarry.llm.tokens import encoder
 from quarry.sources.tables import read_table
 
@@ -36,7 +36,7 @@ def token_pieces(docs: DataFrame, rank_file: str, capacity: int = 1024, end_id:
 
     def cut(batches: Batches) -> Batches:
         codec = encoder(rank_file)
-        for batch in batches:
+        for batch in sliced(batches):
             doc, piece, start, length, crc, ids = [], [], [], [], [], []
             for doc_id, data in zip(batch.column("doc_id").to_pylist(), codec.encode(texts(batch))):
                 data += end
@@ -59,6 +59,7 @@ def token_pieces(docs: DataFrame, rank_file: str, capacity: int = 1024, end_id:
                 columns.append(pa.array(ids, pa.list_(pa.int32())))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names)
+        codec.forget()
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)

@@ -33,7 +33,7 @@ PHRASE = 8
 ORDER = np.random.default_rng(11).integers(0, 2**63, PHRASE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-@functools.lru_cache(500_000)
+@functools.lru_cache(200_000)
 def word_hash(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word)
 

@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import Batches, raw_texts, saved, tokenizer_file, with_columns
+from quarry.llm.common import Batches, raw_texts, saved, sliced, tokenizer_file, with_columns
 from quarry.sources.tables import read_table
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -37,7 +37,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 class Fertility:
     """Token measures of texts, each distinct word encoded once by a worker."""
 
-    def __init__(self, model_file: str, cached_words: int = 400_000):
+    def __init__(self, model_file: str, cached_words: int = 200_000):
         self._model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         self._is_byte = np.array([self._model.is_byte(i) for i in range(self._model.vocab_size())])
         self._limit = cached_words
@@ -50,6 +50,10 @@ class Fertility:
         for word, ids in zip(new, self._model.encode([w.decode(errors="replace") for w in new], num_threads=1)):
             self._ids[word] = np.array(ids, dtype="<u4").tobytes()
 
+    def forget(self) -> None:
+        """Free the stored ids; workers live on after a task."""
+        self._ids.clear()
+
     def measure(self, words: list[bytes], word_chars: int) -> tuple[float | None, float | None, float | None]:
         """Characters per token, share of bytes without a piece, and entropy of the tokens in bits."""
         ids = np.frombuffer(b"".join(map(self._ids.__getitem__, words)), dtype="<u4")
@@ -96,11 +100,11 @@ def measured(docs: DataFrame, model_file: str) -> DataFrame:
 
     A null text has no words. Columns of ``docs`` that bear the name of a measure are replaced.
     """
-    keep = [c for c in docs.columns if c not in {*COUNTS, *BANDS}]
+    keep = [c for c in docs.columns if c not in {*COUNTS, *BANDS, "base_failed", "kept"}]
 
     def measure(batches: Batches) -> Batches:
         tokens = fertility(model_file)
-        for batch in batches:
+        for batch in sliced(batches):
             rows = []
             split = [(t, t.split()) for t in raw_texts(batch)]
             tokens.learn(set().union(*(w for _, w in split)))
@@ -113,6 +117,7 @@ def measured(docs: DataFrame, model_file: str) -> DataFrame:
             columns = list(zip(*rows)) or [()] * (len(COUNTS) + len(BANDS))
             kinds = [pa.int64()] * len(COUNTS) + [pa.float64()] * len(BANDS)
             yield with_columns(batch, {n: pa.array(c, k) for n, c, k in zip((*COUNTS, *BANDS), columns, kinds)}, keep)
+        tokens.forget()
 
     fields = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep]
     fields += [f"{c} long" for c in COUNTS] + [f"{c} double" for c in BANDS]

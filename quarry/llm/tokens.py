@@ -20,7 +20,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 class TokenEncoder:
     """Encodes texts to little-endian unsigned 32-bit token ids."""
 
-    def __init__(self, rank_file: str, cached_chunks: int = 400_000):
+    def __init__(self, rank_file: str, cached_chunks: int = 200_000):
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -47,6 +47,10 @@ class TokenEncoder:
             self._ids[chunk] = data[at:cut]
             at = cut
 
+    def forget(self) -> None:
+        """Free the stored ids; workers live on after a task."""
+        self._ids.clear()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         parts = [text.split(" ") for text in texts]
