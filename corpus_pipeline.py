@@ -36,9 +36,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token sequences of at most 1024 ids, with the documents that each holds."""
+    """Pieces of documents as token ids, each with its place in a sequence of at most 1024 ids."""
     pieces = packing.token_pieces(docs, tokenizer_file(packing.VOCABULARY), with_ids=True)
-    return packing.sequences(packing.pack(saved(pieces, "pieces")))
+    return packing.pack(pieces, expected=docs.count())
 
 
 STAGES = [

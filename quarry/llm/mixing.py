@@ -175,11 +175,12 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     A document that a turn draws in part keeps only the drawn stretches of words, in reading order and a line break
     apart. ``n_chars``, if there is such a column, follows the text. A row keeps its ``doc_id`` each time it comes up.
+    Rows equal in id, source and text each get what any of them draws.
     """
-    keyed = saved(docs.withColumn("_row_no", F.monotonically_increasing_id()), "to-mix")
+    keyed = docs.withColumn("_row_no", F.xxhash64("doc_id", "source", "text"))
     _, mix = mixed(keyed, row_no="_row_no", **options)
     turns = (mix.groupBy(F.col("row_no").alias("_row_no"), "epoch")
-             .agg(F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("_parts")).drop("epoch"))
+             .agg(F.sort_array(F.collect_set(F.struct("first_word", "n_words"))).alias("_parts")).drop("epoch"))
 
     names = docs.columns
     kinds = {**{f.name: f.dataType.simpleString() for f in docs.schema.fields}, "n_chars": "bigint"}

@@ -105,11 +105,12 @@ def bin_lower_bound(lengths: np.ndarray, capacity: int) -> int:
     return best
 
 
-def pack(pieces: DataFrame, capacity: int = 1024, group_size: int = 4096, rounds: int = 4) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 1024, group_size: int = 4096, rounds: int = 4,
+         expected: int | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with ``length`` from 1 to ``capacity``.
 
     ``group_size`` is the number of pieces that one task packs at a time; ``rounds`` bounds how often pieces are
-    exchanged. Every row is packed once, repeated rows included; an empty table gives an empty result.
+    exchanged. ``expected`` says roughly how many rows there are, if counting them would compute them twice. Every row is packed once, repeated rows included; an empty table gives an empty result.
     """
     keys = [c for c in pieces.columns if c != "ids"]
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
@@ -130,7 +131,7 @@ def pack(pieces: DataFrame, capacity: int = 1024, group_size: int = 4096, rounds
         return rows.where("offset = 0").count()
 
     left, done, turn = pieces, [], 0
-    count = pieces.count()
+    count = pieces.count() if expected is None else expected
     packed = saved(deal(left, count, turn), "packed").withColumn("turn", F.lit(turn))
     while turn < rounds:
         turn += 1

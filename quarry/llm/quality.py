@@ -31,6 +31,7 @@ BANDS: Mapping[str, tuple[float, float]] = {
 }
 #: Measures of short texts scatter more: bands widen by the square root of 1 + SCATTER_WORDS / words.
 SCATTER_WORDS = 400
+MOST_BROADCAST = 100_000
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -135,8 +136,11 @@ def judged(docs: DataFrame, model_file: str, bands: Mapping[str, tuple[float, fl
     rows = saved(measured(docs, model_file), "quality-measures").withColumn(
         "base_failed", F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words"))
     language = F.coalesce(F.col("lang"), F.lit("")).alias("band_lang")
-    quartiles = [F.percentile_approx(m, [0.25, 0.75], 10_000).alias(m) for m in bands]
-    limits = rows.where("NOT base_failed").groupBy(language).agg(*quartiles)
+    # Exact over values of three decimals: few enough to count, and the same on every run.
+    quartiles = [F.percentile(F.round(m, 3), F.array(F.lit(0.25), F.lit(0.75))).alias(m) for m in bands]
+    limits = saved(rows.where("NOT base_failed").groupBy(language).agg(*quartiles), "quality-bands")
+    if limits.count() <= MOST_BROADCAST:  # one row per language
+        limits = F.broadcast(limits)
     inside, scatter = F.lit(True), F.sqrt(1 + SCATTER_WORDS / F.col("n_words"))
     for name, (width, least) in bands.items():
         low, high = F.col(f"limits.{name}")[0], F.col(f"limits.{name}")[1]

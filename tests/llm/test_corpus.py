@@ -80,7 +80,8 @@ def test_odd_rows(odd, nothing):
 
 def test_pipeline(spark, small_root, nothing):
     packed = corpus_pipeline.run(spark, small_root)
-    assert packed.agg(F.max(F.size("tokens"))).first()[0] <= 1024
+    filled = packed.groupBy("sequence_id").agg(F.sum(F.size("ids")).alias("n"), F.max(F.expr("offset + length")).alias("end"))
+    assert filled.where("n > 1024 OR n <> end").count() == 0 and filled.count() > 0
     docs = nothing
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, small_root)
