@@ -149,7 +149,8 @@ def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, block: int = 64,
 
     slots = spark.range(0, shards, 1, max(1, shards)).mapInPandas(
         fill, "shard long, slot long, source_no int, block long, epoch long")
-    mix = slots.join(stretches, ["source_no", "block"]).select(
+    # Slots grow with the corpus, but Spark takes them for as few as the shards they are made from and would broadcast them.
+    mix = slots.hint("merge").join(stretches, ["source_no", "block"]).select(
         "shard", "slot", "epoch", "row_no", "first_word", "n_words")
     return laid.select("doc_id", "row_no", "source", "size", "source_size", "target"), mix
 
