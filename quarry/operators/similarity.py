@@ -34,6 +34,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_dir
+
 
 def _prefix_length(n, t: float):
     return n - F.floor(n * F.lit(t)) + 1
@@ -91,17 +93,27 @@ def candidate_pairs(items: DataFrame, id_col: str, set_col: str, threshold: floa
 def set_similarity_pairs(items: DataFrame, id_col: str, set_col: str, threshold: float) -> DataFrame:
     """``(src, dst, common, total, jaccard)`` for every unordered pair with ``src < dst``.
 
-    ``set_col`` holds arrays of distinct, non-null tokens. Pairs of two empty sets never pass.
+    ``set_col`` holds arrays of distinct, non-null tokens. Pairs of two empty sets never pass. Items with equal sets are
+    compared as one, under their lowest id, and their pairs are filled in at the end.
     """
     t = float(threshold)
-    candidates = candidate_pairs(items, id_col, set_col, t)
-    sets = _sets(items, id_col, set_col)
+    checkpoint_dir(items.sparkSession)
+    sorted_sets = _sets(items, id_col, set_col).withColumn("s", F.array_sort("s"))
+    distinct = sorted_sets.groupBy("s").agg(F.min("id").alias("id"), F.collect_list("id").alias("ids")).checkpoint()
+    sets = distinct.select("id", "s")
     left = sets.select(F.col("id").alias("a"), F.col("s").alias("sa"))
     right = sets.select(F.col("id").alias("b"), F.col("s").alias("sb"))
-    verified = (candidates.join(left, "a").join(right, "b")
-                .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"),
-                        F.size(F.array_intersect("sa", "sb")).alias("common"),
-                        F.size(F.array_union("sa", "sb")).alias("total")))
-    return (verified.where(F.col("common").cast("double") > F.col("total").cast("double") * F.lit(t))
-            .withColumn("jaccard", F.col("common").cast("double") / F.col("total").cast("double")))
-
+    verified = (candidate_pairs(sets, "id", "s", t).join(left, "a").join(right, "b")
+                .select("a", "b", F.size(F.array_intersect("sa", "sb")).alias("common"),
+                        F.size(F.array_union("sa", "sb")).alias("total"))
+                .where(F.col("common").cast("double") > F.col("total").cast("double") * F.lit(t)))
+    # A set also passes with itself, which pairs its own items.
+    itself = distinct.where(F.size("ids") > 1).select(F.col("id").alias("a"), F.col("id").alias("b"),
+                                                      F.size("s").alias("common"), F.size("s").alias("total"))
+    members = distinct.select("id", F.explode("ids").alias("item"))
+    pairs = (verified.union(itself)
+             .join(members.select(F.col("id").alias("a"), F.col("item").alias("x")), "a")
+             .join(members.select(F.col("id").alias("b"), F.col("item").alias("y")), "b")
+             .where((F.col("a") != F.col("b")) | (F.col("x") < F.col("y"))))
+    return pairs.select(F.least("x", "y").alias("src"), F.greatest("x", "y").alias("dst"), "common", "total",
+                        (F.col("common").cast("double") / F.col("total").cast("double")).alias("jaccard"))
