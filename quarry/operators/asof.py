@@ -55,40 +55,3 @@ def asof_join(events: DataFrame, event_id: str, event_ts: str, quotes: DataFrame
     return (filled.join(carry, "_b", "left")
             .withColumn(out, F.coalesce("_in", "_carry"))
             .drop("_b", "_s", "_t", "_kind", "_v", "_in", "_carry"))
-
-
-def price_intervals(quotes: DataFrame, quote_id: str, quote_ts: str, value: str,
-                    bucket_seconds: int = 3600) -> DataFrame:
-    """Validity intervals of quotes, ``[_t, _next)``, one row per time bucket they cover.
-
-    This static table lets a stream attach prices with a stream-static equi-join on the
-    bucket. The last quote's interval is open (``_next`` null) and covers its own bucket
-    only; :func:`attach_price` handles later events.
-    """
-    one = quotes.where(F.col(value).isNotNull()).groupBy(F.col(quote_ts).alias("_t")).agg(
-        F.max_by(F.col(value), F.col(quote_id)).alias("_v")).withColumn("_qb", _bucket("_t", bucket_seconds))
-    nxt_in = F.lead("_t").over(Window.partitionBy("_qb").orderBy("_t"))
-    firsts = one.groupBy("_qb").agg(F.min("_t").alias("_first"))
-    # One row per bucket with quotes: bounded by the time span.
-    following = firsts.select("_qb", F.lead("_first").over(Window.orderBy("_qb")).alias("_next_first"))
-    spans = (one.withColumn("_in", nxt_in).join(following, "_qb")
-             .withColumn("_next", F.coalesce("_in", "_next_first")))
-    end_bucket = F.coalesce(_bucket("_next", bucket_seconds), F.col("_qb"))
-    return spans.select(F.explode(F.sequence(F.col("_qb"), end_bucket)).alias("_b"), "_t", "_next", "_v")
-
-
-def attach_price(events: DataFrame, event_ts: str, intervals: DataFrame, last_quote: tuple | None,
-                 out: str = "price", bucket_seconds: int = 3600) -> DataFrame:
-    """``events`` (a table or a stream) plus the value of the interval holding each event.
-
-    ``last_quote`` is ``(time, value)`` of the newest quote, for events after it; None when
-    there are no quotes. Each event falls in at most one interval, so the join keeps rows.
-    """
-    ev = events.withColumn("_b", _bucket(event_ts, bucket_seconds))
-    cond = ((ev["_b"] == intervals["_b"]) & (ev[event_ts] >= intervals["_t"])
-            & (intervals["_next"].isNull() | (ev[event_ts] < intervals["_next"])))
-    joined = ev.join(intervals, cond, "left")
-    price = F.col("_v")
-    if last_quote is not None:
-        price = F.coalesce(price, F.when(F.col(event_ts) >= F.lit(last_quote[0]), F.lit(last_quote[1])))
-    return joined.withColumn(out, price.cast("double")).drop("_b", "_t", "_next", "_v")

@@ -1,27 +1,24 @@
 """Streaming jobs over the post feed: keyword filter, scoring, pricing and per-batch previews.
 
-Posts land as Parquet files and are read with the file stream source. Filtering and
-scoring are per-row expressions; prices are attached with a stream-static join to the
-validity intervals of the quotes (:func:`quarry.operators.asof.price_intervals`), so a post
-gets the price in force at its own creation time whatever batch it arrives in. Documents
-go to a file sink, which commits each micro-batch exactly once; a restart with the same
-output folder resumes from the checkpoint.
+Posts land as Parquet files and are read with the file stream source. Filtering and scoring are per-row expressions. In
+every micro-batch the posts get the price in force at their own creation time, by the same as-of join as in a table, so the
+result does not depend on the batch a post arrives in. A restart with the same output folder resumes from the checkpoint.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.asof import attach_price, price_intervals
-from quarry.plans.posts import DOCUMENT_COLUMNS, keyword_posts, quotes, scored, usd_prices
+from quarry.operators.relational import query_view
+from quarry.plans.posts import DOCUMENT_COLUMNS, keyword_posts, quotes, scored, usd_prices, with_price
 from quarry.session import new_output_path
 from quarry.sources.streams import POSTS_SCHEMA, read_stream
 from quarry.sources.tables import table_path
-from quarry.streaming.runner import run_to_parquet
+from quarry.streaming.runner import run_batches, run_to_parquet
 
-INTERVAL_SECONDS = 3600
+DOCUMENT_SCHEMA = ("created_at timestamp, text string, sentiment string, sentiment_int int, price double, "
+                   "created_at_ms string")
 PREVIEW_SQL = "SELECT * FROM sentiments LIMIT 15"
 
 
@@ -34,34 +31,18 @@ def run_keyword_posts(spark: SparkSession, source: str, out: str, max_files_per_
 
 def run_sentiment_documents(spark: SparkSession, source: str, prices: DataFrame, out: str,
                             max_files_per_trigger: int | None = 128) -> DataFrame:
-    """Score and price every English keyword post and append it as a typed document.
+    """Score and price every English keyword post and store it as a typed document.
 
     ``prices`` holds ``(quote_id, quoted_at, usd)``. Documents also carry ``created_at_ms``,
     the creation time as epoch-millisecond text, as the search index stores it.
     """
-    intervals = price_intervals(prices, "quote_id", "quoted_at", "usd", INTERVAL_SECONDS)
-    newest = (prices.where(F.col("usd").isNotNull())
-              .orderBy(F.desc("quoted_at"), F.desc("quote_id")).select("quoted_at", "usd").first())
-    last_quote = (newest["quoted_at"], newest["usd"]) if newest else None
-    posts = read_stream(spark, source, POSTS_SCHEMA, max_files_per_trigger)
-    docs = attach_price(scored(keyword_posts(posts)), "created_at", intervals, last_quote, "price", INTERVAL_SECONDS)
-    run_to_parquet(docs.select(*DOCUMENT_COLUMNS, F.unix_millis("created_at").cast("string").alias("created_at_ms")),
-         out, "documents")
-    return spark.read.parquet(f"{out}/documents")
-
-
-def _batch_written(spark: SparkSession, path: str, batch_id: int) -> bool:
-    try:
-        return spark.read.parquet(path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
-    except AnalysisException:
-        return False
-
+    def priced(batch: DataFrame) -> DataFrame:
+        rows = scored(batch).withColumn("_row", F.monotonically_increasing_id())
+        return with_price(rows, prices, "_row").select(
+            *DOCUMENT_COLUMNS, F.unix_millis("created_at").cast("string").alias("created_at_ms"))
 
-def _append_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    """Append one micro-batch under its batch id; a batch replayed after a restart is not written twice."""
-    if _batch_written(df.sparkSession, path, batch_id):
-        return
-    df.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(path)
+    posts = read_stream(spark, source, POSTS_SCHEMA, max_files_per_trigger)
+    return run_batches(keyword_posts(posts), out, "documents", priced, DOCUMENT_SCHEMA).drop("batch_id")
 
 
 def run_price_stamp(spark: SparkSession, source: str, prices: DataFrame, out: str,
@@ -71,19 +52,15 @@ def run_price_stamp(spark: SparkSession, source: str, prices: DataFrame, out: st
     The newest valid quote is looked up once per batch (a single row), as a live feed
     would sample the market once per batch; rows of a batch all share it.
     """
-    path = f"{out}/stamped"
-
-    def stamp(batch: DataFrame, batch_id: int) -> None:
+    def stamp(batch: DataFrame) -> DataFrame:
         newest = (prices.where(F.col("usd").isNotNull())
                   .orderBy(F.desc("quoted_at"), F.desc("quote_id")).select("usd").first())
         price = F.lit(newest["usd"] if newest else None).cast("double")
-        _append_batch(batch.select("post_id", "created_at", "text", price.alias("price")), batch_id, path)
+        return batch.select("post_id", "created_at", "text", price.alias("price"))
 
     posts = read_stream(spark, source, POSTS_SCHEMA, max_files_per_trigger)
-    query = (keyword_posts(posts).writeStream.foreachBatch(stamp)
-             .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.schema("post_id bigint, created_at timestamp, text string, price double, batch_id int").parquet(path)
+    return run_batches(keyword_posts(posts), out, "stamped", stamp,
+                       "post_id bigint, created_at timestamp, text string, price double")
 
 
 def run_batch_preview(spark: SparkSession, source: str, out: str, sql: str = PREVIEW_SQL,
@@ -91,19 +68,14 @@ def run_batch_preview(spark: SparkSession, source: str, out: str, sql: str = PRE
     """Run ``sql`` over each scored micro-batch, exposed as the view ``sentiments``.
 
     The default previews fifteen rows of (text, sentiment, sentiment_int) per batch; the
-    preview rows are kept with their batch id.
+    preview rows are kept with their batch id. ``sql`` returns these three columns.
     """
-    path = f"{out}/preview"
-
-    def preview(batch: DataFrame, batch_id: int) -> None:
-        batch.select("text", "sentiment", "sentiment_int").createOrReplaceTempView("sentiments")
-        _append_batch(batch.sparkSession.sql(sql), batch_id, path)
+    def preview(batch: DataFrame) -> DataFrame:
+        return query_view(batch.select("text", "sentiment", "sentiment_int"), "sentiments", sql)
 
     posts = read_stream(spark, source, POSTS_SCHEMA, max_files_per_trigger)
-    query = (scored(keyword_posts(posts)).writeStream.foreachBatch(preview)
-             .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(path)
+    return run_batches(scored(keyword_posts(posts)), out, "preview", preview,
+                       "text string, sentiment string, sentiment_int int")
 
 
 # ---------------------------------------------------------------- jobs over a table folder
