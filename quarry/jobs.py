@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import election, logs, members, pageviews, posts, sales, social, songs, text, topics, users
+from quarry.streaming import logs as log_streams
 from quarry.streaming import posts as post_streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -94,4 +95,14 @@ JOBS: dict[str, Job] = {
     "sentiment_stream_documents": post_streams.sentiment_stream_documents,
     "batch_price_stamp": post_streams.batch_price_stamp,
     "batch_preview_sql": post_streams.batch_preview_sql,
+    "log_sessions": logs.log_sessions,
+    "log_error_rate_stream": log_streams.log_error_rate_stream,
+    "follow_pagerank": social.follow_pagerank,
+    "follow_suggestions": social.follow_suggestions,
+    "song_clusters": songs.song_clusters,
+    "document_top_terms": text.document_top_terms,
+    "trending_pages": pageviews.trending_pages,
+    "pageview_messages": pageviews.pageview_messages,
+    "sentiment_price_lead": posts.sentiment_price_lead_job,
+    "sentiment_model_scores": posts.sentiment_model_scores,
 }

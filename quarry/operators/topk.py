@@ -34,7 +34,12 @@ def ranked(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "ran
     return top.withColumn(rank_name, position.cast("int"))
 
 
-def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
-    """The first ``k`` rows of every group; Spark plans a per-group limit before the window."""
+def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
+                    position: str | None = None) -> DataFrame:
+    """The first ``k`` rows of every group; Spark plans a per-group limit before the window.
+
+    ``position`` names a column for the row's place in its group, from 1.
+    """
     rn = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return df.withColumn("_rn", rn).where(F.col("_rn") <= k).drop("_rn")
+    kept = df.withColumn(position or "_rn", rn).where(F.col(position or "_rn") <= k)
+    return kept if position else kept.drop("_rn")

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import trimmed_int32
-from quarry.operators.topk import top_k
+from quarry.operators.topk import top_k, top_k_per_group
+from quarry.operators.relational import conform
 from quarry.session import new_output_path
+from quarry.sources.files import read_json_inferred
 from quarry.sources.records import infer_json_schema, json_field, parse_json_records
 from quarry.sources.sinks import write_json, write_parquet
 from quarry.sources.tables import read_table
@@ -80,9 +82,33 @@ def top_precinct(df: DataFrame) -> DataFrame:
     return top_k(totals, [F.desc_nulls_last("total"), F.asc_nulls_first("precinct_name")], 1)
 
 
-def votes_by_candidate(df: DataFrame) -> DataFrame:
-    rows = with_votes(with_fields(df, "candidate_name", "total_votes"))
-    totals = rows.groupBy("candidate_name").agg(F.sum("votes").cast("bigint").alias("total"))
+WINNER_FIELDS = "locality_name string, precinct_name string, precinct_code string, candidate_name string, total_votes string"
+
+
+def precinct_winners(spark: SparkSession, path: str) -> DataFrame:
+    """The winner of every physical precinct, from JSON-lines files whose schema is inferred.
+
+    ``share`` is the winner's part of all votes of the precinct and ``margin`` the lead over the second; equal totals go to
+    the first name. Candidates without a readable count are left out.
+    """
+    found = conform(read_json_inferred(spark, path), WINNER_FIELDS)
+    physical = with_votes(found.where(trimmed_int32(F.col("precinct_code")).isNotNull()))
+    place = ["locality_name", "precinct_name"]
+    totals = (physical.groupBy(*place, "candidate_name").agg(F.sum("votes").cast("bigint").alias("total"))
+              .where("total IS NOT NULL"))
+    sums = totals.groupBy(*place).agg(F.sum("total").alias("all"))
+    first = F.max(F.when(F.col("position") == 1, F.col("total")))
+    best = (top_k_per_group(totals, place, [F.desc("total"), F.asc("candidate_name")], 2, "position").groupBy(*place)
+            .agg(F.max(F.when(F.col("position") == 1, F.col("candidate_name"))).alias("winner"), first.alias("winner_votes"),
+                 (first - F.coalesce(F.max(F.when(F.col("position") == 2, F.col("total"))), F.lit(0))).alias("margin")))
+    same = [F.col(f"best.{c}").eqNullSafe(F.col(f"sums.{c}")) for c in place]
+    return best.alias("best").join(sums.alias("sums"), same).select(
+        "best.*", F.try_divide(F.col("winner_votes").cast("double"), F.col("all").cast("double")).alias("share"))
+
+
+def votes_by_candidate(fields: DataFrame) -> DataFrame:
+    """Votes per candidate, largest first, from rows with ``candidate_name`` and ``total_votes``."""
+    totals = with_votes(fields.select("candidate_name", "total_votes")).groupBy("candidate_name").agg(F.sum("votes").cast("bigint").alias("total"))
     return totals.orderBy(F.desc_nulls_last("total"), F.asc_nulls_first("candidate_name"))
 
 
@@ -121,9 +147,7 @@ def election_summary_json(spark, root):
     raw = records(spark, root)
     schema = infer_json_schema(raw, "record")
     typed = parse_json_records(raw, "record_id", "record", schema)
-    totals = (typed.select("candidate_name", trimmed_int32(F.col("total_votes")).alias("votes"))
-              .groupBy("candidate_name").agg(F.sum("votes").cast("bigint").alias("total"))
-              .orderBy(F.desc_nulls_last("total"), F.asc_nulls_first("candidate_name")))
+    totals = votes_by_candidate(typed)
     out = new_output_path(spark, "election_summary")
     write_json(totals, out, mode="overwrite")
     return (spark.read.schema("candidate_name string, total bigint").json(out)
@@ -164,6 +188,18 @@ BALLOT_VOTES_CAST_SQL = _FIELDS + "SELECT record_id, total_votes, votes AS total
 BALLOT_TOP_PRECINCT_SQL = _FIELDS + """
 SELECT precinct_name, sum(votes)::BIGINT AS total FROM r WHERE numeric_code GROUP BY precinct_name
 ORDER BY total DESC NULLS LAST, precinct_name COLLATE "C" NULLS FIRST LIMIT 1"""
+PRECINCT_WINNERS_SQL = """
+WITH f AS (SELECT record->>'$.locality_name' AS locality_name, record->>'$.precinct_name' AS precinct_name,
+    record->>'$.candidate_name' AS candidate_name,
+    trim(record->>'$.precinct_code', E' \\t\\n\\r\\x0B\\f') AS code, trim(record->>'$.total_votes', E' \\t\\n\\r\\x0B\\f') AS votes
+  FROM ballot_records),
+t AS (SELECT locality_name, precinct_name, candidate_name,
+    sum(CASE WHEN regexp_matches(votes, '^[+-]?[0-9]+$') THEN try_cast(votes AS INTEGER) END)::BIGINT AS total
+  FROM f WHERE regexp_matches(code, '^[+-]?[0-9]+$') AND try_cast(code AS INTEGER) IS NOT NULL GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER w AS n, lead(total) OVER w AS second, sum(total) OVER (PARTITION BY locality_name, precinct_name) AS s
+  FROM t WHERE total IS NOT NULL WINDOW w AS (PARTITION BY locality_name, precinct_name ORDER BY total DESC, candidate_name COLLATE "C"))
+SELECT locality_name, precinct_name, candidate_name AS winner, total AS winner_votes, total - coalesce(second, 0) AS margin,
+  CASE WHEN s <> 0 THEN total::DOUBLE / s::DOUBLE END AS share FROM r WHERE n = 1"""
 ELECTION_SUMMARY_JSON_SQL = _FIELDS + """
 SELECT candidate_name, sum(votes)::BIGINT AS total FROM r GROUP BY candidate_name"""
 

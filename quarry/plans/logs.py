@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.sessions import sessions
 from quarry.operators.topk import count_top_k, top_k
 from quarry.session import new_output_path
 from quarry.sources.access_log import PARSED_COLUMNS, parse_access_log
@@ -230,6 +231,12 @@ def log_hourly_requests(spark, root):
     return hourly_requests(valid_log(spark, root))
 
 
+def log_sessions(spark, root):
+    """Requests of each host, grouped into sessions that end after 30 minutes without one."""
+    found = sessions(valid_log(spark, root).select("host", "ts"), "host", "ts", "30 MINUTES")
+    return found.withColumnRenamed("n", "n_requests")
+
+
 def log_unique_hosts(spark, root):
     return unique_hosts(valid_log(spark, root))
 
@@ -334,6 +341,13 @@ ORDER BY n DESC, endpoint COLLATE "C" LIMIT 10"""
 LOG_TOP_HOSTS_SQL = _LOG + """
 SELECT host, count(*) AS n FROM log GROUP BY host ORDER BY n DESC, host COLLATE "C" LIMIT 10"""
 LOG_HOURLY_REQUESTS_SQL = _LOG + "SELECT hour(ts)::INT AS hour, count(*) AS n FROM log GROUP BY 1"
+LOG_SESSIONS_SQL = _LOG + """, g AS (
+  SELECT host, ts, coalesce(ts >= lag(ts) OVER (PARTITION BY host ORDER BY ts) + INTERVAL 30 MINUTE, true)::INT AS opens FROM log),
+s AS (SELECT host, ts, sum(opens) OVER (PARTITION BY host ORDER BY ts) AS no FROM g)
+SELECT host, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_requests FROM s GROUP BY host, no"""
+LOG_ERROR_RATE_SQL = _LOG + """
+SELECT w - INTERVAL 5 MINUTE * b AS window_start, count(*) AS n_requests, count(*) FILTER (WHERE status >= 400) AS n_errors
+FROM (SELECT time_bucket(INTERVAL 5 MINUTE, ts) AS w, status FROM log) CROSS JOIN (VALUES (0), (1)) v(b) GROUP BY 1"""
 LOG_UNIQUE_HOSTS_SQL = _LOG + "SELECT count(DISTINCT host) AS n_hosts FROM log"
 LOG_DAILY_UNIQUE_HOSTS_SQL = _LOG + """
 SELECT day(ts)::INT AS day, count(DISTINCT host) AS n_hosts FROM log GROUP BY 1 ORDER BY 1 LIMIT 30"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.numbers import strict_int, strict_long
+from quarry.sources.files import read_runtime_schema
 from quarry.sources.tables import read_table
 
 
@@ -26,6 +28,12 @@ def count_by_age(df: DataFrame) -> DataFrame:
     return df.groupBy("age").agg(F.count(F.lit(1)).alias("n"))
 
 
+def import_people(spark: SparkSession, path: str, names: str) -> DataFrame:
+    """People from comma-separated files with the columns ``names``, of which ``member_id`` and ``age`` become numbers."""
+    people = read_runtime_schema(spark, path, names, quoted=True)
+    return people.withColumns({"member_id": strict_long("member_id", trim=True), "age": strict_int("age", trim=True)})
+
+
 def members_teenagers(spark, root):
     return teenagers(members(spark, root))
 

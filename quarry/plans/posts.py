@@ -9,13 +9,14 @@ the feed produced them. Sentiment is scored inside each row (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.asof import asof_join
+from quarry.operators.recurrent import RecurrentModel, model_scores
 from quarry.operators.topk import top_k_per_group
-from quarry.operators.sentiment import (main_sentiment, mentions_any, raw_sentences, sentence_score, sentiment_label,
-                                       trim_sentence)
+from quarry.operators.sentiment import (main_sentiment, mentions_any, raw_sentences, sentence_score, sentences,
+                                       sentiment_label, trim_sentence)
 from quarry.sources.tables import read_table
 
 KEYWORDS = ["Bitcoin", "$BTC"]
@@ -102,6 +103,33 @@ def dash_avg_sentiment(docs: DataFrame, seconds: int = BUCKET_SECONDS) -> DataFr
         F.avg("sentiment_int").alias("avg_sentiment"))
 
 
+def sentiment_price_lead(docs: DataFrame, prices: DataFrame, max_lag: int = 24) -> DataFrame:
+    """How the hourly mood of the posts goes with price changes ``lag_hours`` later.
+
+    Posts and quotes are first reduced to one row per hour, so all that follows is bounded by the time span. An hour
+    without a quote closes at the last price before it.
+    """
+    hour = lambda ts: F.floor(F.unix_seconds(ts) / 3600)
+    mood = (docs.where("sentiment_int IS NOT NULL").groupBy(hour("created_at").alias("hour"))
+            .agg(F.avg("sentiment_int").alias("mood")))
+    last = (prices.where("usd IS NOT NULL").groupBy(hour("quoted_at").alias("hour"))
+            .agg(F.max_by("usd", F.struct("quoted_at", "quote_id")).alias("usd")))
+    hours = last.agg(F.min("hour").alias("a"), F.max("hour").alias("b")).where("a IS NOT NULL").select(
+        F.explode(F.sequence("a", "b")).alias("hour"))
+    order = Window.orderBy("hour")  # one row per hour
+    close = hours.join(last, "hour", "left").withColumn("close", F.last("usd", ignorenulls=True).over(order))
+    change = (close.select("hour", (F.try_divide("close", F.lag("close").over(order)) - 1).alias("change"))
+              .where("change IS NOT NULL"))
+    lags = F.explode(F.sequence(F.lit(0), F.lit(max_lag)))
+    pairs = mood.withColumn("lag_hours", lags).withColumn("hour", F.col("hour") + F.col("lag_hours")).join(change, "hour")
+    varies = (F.min("mood") < F.max("mood")) & (F.min("change") < F.max("change"))
+    found = pairs.groupBy("lag_hours").agg(F.count(F.lit(1)).alias("n_hours"),
+                                           F.when(varies, F.corr("mood", "change")).alias("correlation"))
+    every = docs.sparkSession.range(max_lag + 1).select(F.col("id").cast("int").alias("lag_hours"))
+    return every.join(found, "lag_hours", "left").select(
+        "lag_hours", F.coalesce("n_hours", F.lit(0)).alias("n_hours"), "correlation")
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 
@@ -129,6 +157,17 @@ def post_price_asof(spark, root):
     return with_price(unique, usd_prices(quotes(spark, root))).select("post_id", "created_at", "price")
 
 
+def sentiment_price_lead_job(spark, root):
+    return sentiment_price_lead(scored_documents(spark, root), usd_prices(quotes(spark, root)))
+
+
+def sentiment_model_scores(spark, root):
+    """The class (0 very negative to 4 very positive) that a recurrent model gives every sentence of every post."""
+    unique = posts(spark, root).dropDuplicates(["post_id"])
+    pieces = unique.select("post_id", F.posexplode(sentences("text")).alias("position", "sentence"))
+    return model_scores(pieces, RecurrentModel.load(read_table(spark, root, "sentiment_model")))
+
+
 def stored_documents(spark, root):
     return documents(posts(spark, root), usd_prices(quotes(spark, root)))
 
@@ -216,3 +255,17 @@ SELECT bucket, sentiment, n FROM (
   FROM docs GROUP BY bucket, sentiment) WHERE rn <= 5"""
 DASH_AVG_PRICE_SQL = _DOCS + "SELECT bucket, avg(price) AS avg_price FROM docs GROUP BY bucket"
 DASH_AVG_SENTIMENT_SQL = _DOCS + "SELECT bucket, avg(sentiment_int) AS avg_sentiment FROM docs GROUP BY bucket"
+
+SENTIMENT_PRICE_LEAD_SQL = f"""
+WITH d AS (SELECT * FROM ({STORED_DOCUMENTS_SQL}) WHERE sentiment_int IS NOT NULL),
+mood AS (SELECT date_trunc('hour', created_at) AS h, avg(sentiment_int) AS mood FROM d GROUP BY 1),
+q AS (SELECT * FROM ({PRICE_QUOTE_USD_SQL}) WHERE usd IS NOT NULL),
+l AS (SELECT date_trunc('hour', quoted_at) AS h, arg_max(usd, (quoted_at, quote_id)) AS usd FROM q GROUP BY 1),
+hours AS (SELECT unnest(generate_series((SELECT min(h) FROM l), (SELECT max(h) FROM l), INTERVAL 1 HOUR)) AS h),
+c AS (SELECT h, last_value(usd IGNORE NULLS) OVER (ORDER BY h) AS usd FROM hours LEFT JOIN l USING (h)),
+g AS (SELECT h, usd / nullif(lag(usd) OVER (ORDER BY h), 0) - 1 AS change FROM c),
+p AS (SELECT lag, mood, change FROM mood CROSS JOIN range(25) r(lag) JOIN g ON g.h = mood.h + lag * INTERVAL 1 HOUR
+      WHERE change IS NOT NULL)
+SELECT r.lag::INT AS lag_hours, count(p.lag) AS n_hours,
+  CASE WHEN min(mood) < max(mood) AND min(change) < max(change) THEN corr(mood, change) END AS correlation
+FROM range(25) r(lag) LEFT JOIN p ON p.lag = r.lag GROUP BY 1"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.graph import (aggregate_messages, build_vertices, connected_components, degree_profile,
                                     in_degrees, out_degrees, subgraph)
+from quarry.operators.ranking import follow_suggestions as suggest, pagerank
 from quarry.sources.tables import read_table
 
 
@@ -119,6 +120,18 @@ def member_mutual_follows(spark, root):
     return mutual_follow_counts(*graph(spark, root))
 
 
+def follow_pagerank(spark, root):
+    """How much attention flows to every person of the graph."""
+    vertices, edges = graph(spark, root)
+    return vertices.select("id", "name").join(pagerank(vertices, edges), "id")
+
+
+def follow_suggestions(spark, root):
+    """Up to five people each member may want to follow."""
+    return suggest(read_table(spark, root, "follows").select("src", "dst")).select(
+        "member_id", "suggested_id", "n_common", "position")
+
+
 def senior_components(spark, root):
     return senior_component_labels(*graph(spark, root))
 
@@ -161,6 +174,13 @@ SENIOR_MEMBERS_SQL = _V + "SELECT id, name, age FROM v WHERE age >= 30"
 MEMBER_MUTUAL_FOLLOWS_SQL = _V + """, p AS (SELECT DISTINCT src, dst FROM follows WHERE src <> dst),
 m AS (SELECT p.src AS id, count(*) AS n FROM p JOIN p q ON q.src = p.dst AND q.dst = p.src GROUP BY p.src)
 SELECT v.id, coalesce(m.n, 0)::BIGINT AS n_mutual FROM v LEFT JOIN m USING (id)"""
+FOLLOW_SUGGESTIONS_SQL = """
+WITH p AS (SELECT DISTINCT src, dst FROM follows WHERE src <> dst),
+c AS (SELECT a.src AS member_id, b.dst AS suggested_id, count(*) AS n_common FROM p a JOIN p b ON b.src = a.dst
+      WHERE a.src <> b.dst AND NOT EXISTS (SELECT 1 FROM p k WHERE k.src = a.src AND k.dst = b.dst) GROUP BY ALL)
+SELECT member_id, suggested_id, n_common,
+  row_number() OVER (PARTITION BY member_id ORDER BY n_common DESC, suggested_id)::INT AS position
+FROM c QUALIFY position <= 5"""
 SENIOR_COMPONENTS_SQL = _V + """, k AS (SELECT id, name FROM v WHERE age >= 30),
 e AS (SELECT src AS a, dst AS b FROM follows WHERE src IN (SELECT id FROM k) AND dst IN (SELECT id FROM k)
       UNION SELECT dst, src FROM follows WHERE src IN (SELECT id FROM k) AND dst IN (SELECT id FROM k)),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import strict_int
+from quarry.operators.clusters import clusters
 from quarry.operators.similarity import set_similarity_pairs
 from quarry.session import checkpoint_dir
 from quarry.sources.files import number_file_lines, read_dictionary_lines, read_positional_sets
@@ -127,6 +128,13 @@ def similar_songs_graph(spark, root):
     return similar_pairs(sets)
 
 
+def song_clusters(spark, root):
+    """Songs that share many tags, as clusters of the similar-song graph."""
+    pairs = similar_songs_graph(spark, root).where("src < dst")
+    found = clusters(pairs.select("src", "dst", F.col("jaccard").alias("weight")).checkpoint())
+    return found.select(F.col("id").alias("song_id"), "cluster")
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
 _DICT = """

@@ -36,13 +36,20 @@ def parse_json_strings(df: DataFrame, id_col: str, column: str, schema: T.Struct
     return parse_json_records(df, id_col, column, schema)
 
 
-def read_runtime_schema(spark: SparkSession, path: str, names: str, sep: str = ",") -> DataFrame:
-    """Delimited lines whose columns are named at run time by a space-separated list.
+def read_runtime_schema(spark: SparkSession, path: str, names: str, sep: str = ",", quoted: bool = False) -> DataFrame:
+    """Delimited records whose columns are named at run time by a space-separated list.
 
-    Every column is a nullable string; no quoting is applied.
+    Every column is a nullable string. By default a record is a line and quotes are ordinary characters. With ``quoted``
+    a field in double quotes may hold separators, line breaks and doubled quotes; an empty field is then null and a pair
+    of quotes the empty text. Such files cannot be split, so large inputs should come in many of them.
     """
     schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names.split(" ") if n])
-    return spark.read.schema(schema).option("sep", sep).option("quote", "").csv(path)
+    reader = spark.read.schema(schema).option("sep", sep)
+    if not quoted:
+        return reader.option("quote", "").csv(path)
+    # Fields without any character read as the null value, which no written field may equal.
+    return reader.options(quote='"', escape='"', multiLine=True, lineSep="\n", emptyValue="", nullValue="\x00",
+                          maxCharsPerColumn=-1).csv(path)
 
 
 def read_delimited_typed(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:

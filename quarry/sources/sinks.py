@@ -48,18 +48,21 @@ def write_cells(df: DataFrame, key: str, family: str, columns: dict[str, str], p
     to_cells(df, key, family, columns).write.mode(mode).parquet(path)
 
 
-def to_topic_messages(df: DataFrame, key: str, value: str) -> DataFrame:
-    """Rows as broker messages: no message key and a ``key,value`` text payload."""
-    return df.select(F.lit(None).cast("string").alias("key"),
+def to_topic_messages(df: DataFrame, key: str, value: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows as broker messages: no message key and a ``key,value`` text payload, after the columns to ``keep``."""
+    return df.select(*keep, F.lit(None).cast("string").alias("key"),
                      F.concat_ws(",", F.col(key).cast("string"), F.col(value).cast("string")).alias("value"))
 
 
 def publish_messages(df: DataFrame, key: str, value: str, path: str | None = None,
-                     kafka_options: dict[str, str] | None = None) -> None:
-    """Publish rows as ``key,value`` messages: to Kafka when options are given, else to files."""
-    messages = to_topic_messages(df, key, value)
+                     kafka_options: dict[str, str] | None = None, keep: Sequence[str] = ()) -> None:
+    """Publish rows as ``key,value`` messages: to Kafka when options are given, else to files.
+
+    Files also hold the columns to ``keep``, for which a broker's messages have no place.
+    """
+    messages = to_topic_messages(df, key, value, keep)
     if kafka_options:
-        messages.write.format("kafka").options(**kafka_options).save()
+        messages.drop(*keep).write.format("kafka").options(**kafka_options).save()
     elif path:
         messages.write.mode("errorifexists").parquet(path)
     else:
