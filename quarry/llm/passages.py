@@ -7,16 +7,14 @@ elsewhere, in the same document or another; the first occurrence goes like the o
    phrases, and neighbouring windows mostly share theirs, so a document needs few of them. Only windows around key
    phrases that recur can recur themselves.
 2. The stretches of text around recurring key phrases meet, dealt by phrase. There recurring windows are confirmed by
-   their words, compiled into Aho-Corasick automata, one for each shard of phrases, and all stretches stream through to
-   locate every occurrence. Words become single characters first, which keeps the automata small.
+   their words, joined to passages and compiled into Aho-Corasick automata, one for each shard of phrases, and all
+   stretches stream through to locate every occurrence. Words become single characters first, which keeps the automata small.
 3. Phrases with very many stretches are dealt to several shards. What is unique within a shard is then counted across
    shards, by hash, so that nothing is missed.
 """
 
 from __future__ import annotations
 
-import functools
-
 import ahocorasick
 import numpy as np
 import pandas as pd
@@ -29,29 +27,54 @@ from quarry.llm.common import Batches, raw_texts, saved, with_columns
 from quarry.sources.tables import read_table
 
 PHRASE = 8
+IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+#: An odd base and its inverse, modulo 2**64, and a number for each byte.
+BASE = np.uint64(0x9E3779B97F4A7C15)
+UNBASE = np.uint64(pow(int(BASE), -1, 2**64))
+BYTES = np.random.default_rng(5).integers(0, 2**63, 256, dtype=np.uint64)
 #: Odd multipliers that make the hash of a phrase depend on the order of its words.
 ORDER = np.random.default_rng(11).integers(0, 2**63, PHRASE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-@functools.lru_cache(200_000)
-def word_hash(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word)
-
+def word_hashes(text: bytes, piece: int = 1 << 20) -> np.ndarray:
+    """A number for each word, equal for equal words.
 
-def key_phrases(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    Words are polynomials in their bytes, read off running sums over a piece of text at a time. Different words may share
+    a number, which costs a needless comparison later but no result.
+    """
+    found, at = [np.empty(0, np.uint64)], 0
+    while at < len(text):
+        stop = text.find(b" ", at + piece)
+        stop = len(text) if stop < 0 else stop
+        data = np.frombuffer(text, np.uint8, stop - at, at)
+        edges = np.flatnonzero(np.diff(IS_SPACE[data], prepend=True, append=True))
+        starts, ends = edges[::2], edges[1::2]
+        powers = np.full(len(data), BASE)
+        sums = np.r_[np.uint64(0), np.cumsum(np.multiply.accumulate(powers) * BYTES[data])]
+        powers[:] = UNBASE
+        found.append((sums[ends] - sums[starts]) * np.multiply.accumulate(powers)[starts])
+        at = stop
+    return np.concatenate(found)
+
+
+def key_phrases(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash of each key phrase, and the first and last window start that it stands for."""
-    starts = len(words) - window + 1
+    hashes = word_hashes(text)
+    starts = len(hashes) - window + 1
     if starts < 1:
         return np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int32)
-    hashes = np.fromiter(map(word_hash, words), np.uint64, len(words))
-    phrases = np.zeros(len(words) - PHRASE + 1, np.uint64)
+    phrases = np.zeros(len(hashes) - PHRASE + 1, np.uint64)
     for k in range(PHRASE):
         phrases += ORDER[k] * hashes[k:k + len(phrases)]
     phrases ^= phrases >> np.uint64(31)
     phrases *= np.uint64(0x9E3779B97F4A7C15)
-    reach = window - PHRASE + 1
-    at = np.concatenate([np.lib.stride_tricks.sliding_window_view(phrases[a:a + 50_000 + reach - 1], reach).argmin(axis=1)
-                         + np.arange(a, min(a + 50_000, starts)) for a in range(0, starts, 50_000)])
+    # Place of the least hash under every window, from those of spans that double in length; the first of equal ones.
+    least, at, reach, span = phrases, np.arange(len(phrases)), window - PHRASE + 1, 1
+    while span < reach:
+        step = min(span, reach - span)
+        at = np.where(least[step:] < least[:-step], at[step:], at[:-step])
+        least = phrases[at]
+        span += step
     first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
     last = np.r_[first[1:], starts] - 1
     return phrases[at[first]].view(np.int64), first.astype(np.int32), last.astype(np.int32)
@@ -62,7 +85,7 @@ def phrase_table(docs: DataFrame, window: int) -> DataFrame:
 
     def find(batches: Batches) -> Batches:
         for batch in batches:
-            found = [key_phrases(t.split(), window) for t in raw_texts(batch)]
+            found = [key_phrases(t, window) for t in raw_texts(batch)]
             keys = np.repeat(batch.column("row_key").to_numpy(), [len(f[0]) for f in found])
             columns = [np.concatenate([f[k] for f in found]) for k in range(3)] if found else [np.empty(0)] * 3
             yield pa.RecordBatch.from_arrays(
@@ -108,19 +131,31 @@ def locate(shard: pd.DataFrame, window: int) -> pd.DataFrame:
     for text, n in zip(coded, times):
         for i in range(len(text) - window + 1):
             counts[text[i:i + window]] = counts.get(text[i:i + window], 0) + n
+    # Windows that recur side by side are one passage. Every occurrence of a recurring window lies in a passage of its
+    # own stretch, so the passages find them all, in far smaller automata than the windows would need.
+    passages = set()
+    for text in coded:
+        low = high = 0
+        for i in range(len(text) - window + 1):
+            if counts[text[i:i + window]] > 1:
+                if i > high or high == 0:
+                    passages.add(text[low:high])
+                    low = i
+                high = i + window
+        passages.add(text[low:high])
+    passages.discard("")
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for text, n in counts.items():
-        if n > 1:
-            automaton.add_word(text, 0)
+    for passage in passages:
+        automaton.add_word(passage, len(passage))
     automaton.make_automaton()
     runs = []
     for text in coded:
         found: list[list[int]] = []
-        for end, _ in automaton.iter(text) if len(automaton) else ():
-            if found and end - window < found[-1][1] + 1:
-                found[-1][1] = end
-            else:
-                found.append([end - window + 1, end])
+        for end, length in automaton.iter(text) if passages else ():
+            low = end - length + 1
+            while found and low <= found[-1][1] + 1:
+                low = min(low, found.pop()[0])
+            found.append([low, end])
         runs.append(found)
     rows: list[tuple] = []
     for code, key, first, parts in zip(codes.tolist(), shard["row_key"], shard["first"], shard["parts"]):
