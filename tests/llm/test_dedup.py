@@ -78,6 +78,15 @@ def test_recurring_windows_equal_brute_force(docs, shard_rows):
     assert got == want and want
 
 
+@pytest.mark.parametrize("piece", [1, 7, 1 << 20])
+def test_word_hashes_tell_words_apart(piece):
+    text = " one two\ttwo\n\x0bone  on e \u00a0one \u00fcber ".encode()
+    words, hashes = text.split(), passages.word_hashes(text, piece).tolist()
+    assert len(words) == len(hashes)
+    assert all((a == b) == (x == y) for a, x in zip(words, hashes) for b, y in zip(words, hashes))
+    assert not len(passages.word_hashes(b"", piece)) and not len(passages.word_hashes(b" \n ", piece))
+
+
 def test_odd_rows(odd, nothing):
     for table in (odd, nothing):
         n = table.count()
