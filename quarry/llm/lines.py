@@ -1,8 +1,8 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or up to one edited word.
 
-Lines are compared as sequences of words. A line goes when an earlier line (by document id, then line number) differs
-from it by at most one inserted, deleted or replaced word; the earliest stays. Lines that are equal are found first, by
-hash, and count once from then on.
+Lines are compared as sequences of words. A line goes when an earlier line (by document id, then line number) has the
+same words, however few, or, among longer lines, differs from it by one inserted, deleted or replaced word; the earliest
+stays. Lines that are equal are found first, by hash, and count once from then on.
 
 Near repeats come from a deletion-neighbourhood join. Two lines one edit apart become equal when the edited word is
 deleted from one of them or from both, so every line emits each of its variants with one word deleted, and itself, as
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from quarry.llm.common import WORD_PATTERN, Batches, raw_texts, saved
 from quarry.sources.tables import read_table
 
-#: Shorter lines (headings, greetings, braces) repeat without being copies of each other and always stay.
+#: Both lines of a near repeat have as many words. In shorter ones a single word makes another statement: any two lines of
+#: one word are one edit apart. Exact repeats go at every length.
 MIN_WORDS = 8
 
 
@@ -63,7 +64,7 @@ def line_rows(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def line_keys(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id, line, h, halves``: hash and half keys of every line with at least ``min_words`` words."""
+    """``doc_id, line, h, halves``: the hash of every line with a word, and half keys from ``min_words`` words on."""
     schema = pa.schema({"doc_id": pa.int64(), "line": pa.int32(), "h": pa.int64(), "halves": pa.list_(pa.int64())})
 
     def find(batches: Batches) -> Batches:
@@ -72,8 +73,9 @@ def line_keys(docs: DataFrame, min_words: int) -> DataFrame:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), raw_texts(batch)):
                 for number, line in enumerate(text.split(b"\n")):
                     words = line.split()
-                    if len(words) >= min_words:
-                        rows.append((doc_id, number, digest(words, 0), half_keys(words)))
+                    if words:
+                        halves = half_keys(words) if len(words) >= min_words else []
+                        rows.append((doc_id, number, digest(words, 0), halves))
             yield line_rows(rows, schema)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -143,9 +145,9 @@ def near_repeats(lines: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id, line``: the lines to remove, numbered from 0 as ``\\n`` splits the text.
 
-    Lines of fewer than ``min_words`` words are never listed. Rows with the same ``doc_id`` and text are taken for one
-    document: only lines that also stand elsewhere are listed for them. A null id comes first in order. Null and empty
-    texts have no lines.
+    Lines of fewer than ``min_words`` words are listed for exact repeats only, lines without words never. Rows with the
+    same ``doc_id`` and text are taken for one document: only lines that also stand elsewhere are listed for them. A null
+    id comes first in order. Null and empty texts have no lines.
     """
     lines = saved(line_keys(docs, min_words), "lines")
     distinct = saved(lines.groupBy("h").agg(F.min(F.struct("doc_id", "line", "halves")).alias("first"),

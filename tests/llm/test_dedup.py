@@ -22,14 +22,17 @@ def test_repeated_lines_equal_brute_force(spark, docs):
     # Made-up neighbours: a replaced, an inserted and a deleted word, and two edits.
     base = "one two three four five six seven eight nine ten".split()
     edits = [base, base[:3] + ["x"] + base[4:], base[:5] + ["y"] + base[5:], base[1:], ["p", *base[1:-1], "q"]]
+    # Made-up short lines: exact repeats go, lines one word apart stay.
+    edits += [["Fine", "print."], ["Fine", "print."], ["Fine", "prints."], base[:7], base[:8]]
     made = spark.createDataFrame([(10_000 + i, " ".join(w)) for i, w in enumerate(edits)], "doc_id long, text string")
     all_docs = docs.select("doc_id", "text").union(made)
     placed = [((r.doc_id, n), line.split()) for r in sorted(all_docs.collect()) for n, line in
-              enumerate((r.text or "").encode().split(b"\n")) if len(line.split()) >= lines.MIN_WORDS]
+              enumerate((r.text or "").encode().split(b"\n")) if line.split()]
     want = {place for i, (place, words) in enumerate(placed)
-            if any(lines.within_one_edit(words, other) for _, other in placed[:i])}
+            if any(words == other or min(len(words), len(other)) >= lines.MIN_WORDS and lines.within_one_edit(words, other)
+                   for _, other in placed[:i])}
     assert {tuple(r) for r in lines.repeated_lines(all_docs).collect()} == want
-    assert (10_004, 0) not in want and {(10_001, 0), (10_002, 0), (10_003, 0)} <= want
+    assert {i for i, _ in want if i >= 10_000} == {10_001, 10_002, 10_003, 10_006}
 
 
 def test_classes_equal_brute_force(docs):
