@@ -1,7 +1,8 @@
 """Mixing document sources to target weights.
 
-The words of each source, one document after the other, are cut into blocks of fixed length. The mix is a row of equal
-output shards of block-sized slots. For each shard a multinomial draw says how many of its slots each source gets, and
+The words of each source, one document after the other, are cut into blocks of even length. A source's target is counted
+in whole turns through its blocks and single blocks for the rest, so small sources meet theirs too. The mix is a row of
+equal output shards of block-sized slots. For each shard a multinomial draw says how many of its slots each source gets, and
 the slots that all draws together give a source beyond its target go to the sources left below theirs. The n-th slot of
 a source takes the n-th block of a pseudorandom order of the source's blocks, and starts a new order when all are used:
 no block comes up twice more often than another. The order is a permutation computed for each index by itself, so
@@ -64,6 +65,13 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     return value.astype(np.int64)
 
 
+def even_blocks(sizes: Sequence[int], block: int) -> tuple[np.ndarray, np.ndarray]:
+    """Number and length of each source's blocks: the fewest of at most ``block`` words, as even as whole words allow."""
+    words = np.array(sizes, np.int64)
+    blocks = -(-words // block)
+    return blocks, np.maximum(1, -(-words // np.maximum(1, blocks)))
+
+
 @dataclass(frozen=True)
 class Plan:
     """One entry per source (all arrays) and, in ``drawn``, one row per output shard."""
@@ -74,8 +82,10 @@ class Plan:
 
     @classmethod
     def draw(cls, sizes: Sequence[int], targets: Sequence[float], block: int, shard_slots: int, seed: int) -> Plan:
-        blocks = -(-np.array(sizes, np.int64) // block)
-        quota = np.minimum(np.rint(np.array(targets) / block).astype(np.int64), MAX_REPEATS * blocks)
+        blocks, _ = even_blocks(sizes, block)
+        turns = np.array(targets) / np.maximum(1, np.array(sizes, np.int64))
+        quota = np.rint(turns * blocks).astype(np.int64)
+        quota = np.clip(quota, np.minimum(1, blocks), MAX_REPEATS * blocks)
         total = int(quota.sum())
         rng, share = np.random.default_rng(seed), quota / max(1, total)
         full, rest = divmod(total, shard_slots)
@@ -122,19 +132,21 @@ def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, block: int = 64,
     sizes = [n for _, n in totals]
     targets = target_sizes(sizes, [weights[i % len(weights)] for i in range(len(sizes))])
     starts = [sum(sizes[:i]) for i in range(len(sizes))]
+    lengths = even_blocks(sizes, block)[1].tolist()
     sources = spark.createDataFrame(
-        [(i, s, n, t, a) for i, ((s, n), t, a) in enumerate(zip(totals, targets, starts))],
-        "source_no int, source string, source_size long, target double, source_start long")
+        [(i, s, n, t, a, b) for i, ((s, n), t, a, b) in enumerate(zip(totals, targets, starts, lengths))],
+        "source_no int, source string, source_size long, target double, source_start long, length long")
     known = sized.join(F.broadcast(sources), sized["source"].eqNullSafe(sources["source"])).drop(sources["source"])
     numbered = running_offsets(known, ["source_no", "doc_id", "size", "row_no"], "size")
     laid = saved(numbered.withColumn("start", F.col("start") - F.col("source_start")).drop("source_start"), "laid-out")
 
-    last = F.floor((F.col("start") + F.col("size") - 1) / block)
+    length = F.col("length")
+    last = F.floor((F.col("start") + F.col("size") - 1) / length)
     cut = (laid.where("size > 0")
-           .select("source_no", "row_no", "start", "size",
-                   F.explode(F.sequence(F.floor(F.col("start") / block), last)).alias("block")))
-    low = F.greatest(F.col("block") * block, F.col("start"))
-    high = F.least((F.col("block") + 1) * block, F.col("start") + F.col("size"))
+           .select("source_no", "row_no", "start", "size", "length",
+                   F.explode(F.sequence(F.floor(F.col("start") / length), last)).alias("block")))
+    low = F.greatest(F.col("block") * length, F.col("start"))
+    high = F.least((F.col("block") + 1) * length, F.col("start") + F.col("size"))
     stretches = cut.select("source_no", "block", "row_no", (low - F.col("start")).alias("first_word"),
                            (high - low).alias("n_words"))
 

@@ -51,6 +51,17 @@ def test_mix_meets_targets_and_repeats(spark, mid_root):
     assert sorted(rows) == sorted(mixing.document_mix(spark, mid_root).collect())
 
 
+def test_small_sources_meet_their_targets(spark):
+    # Made-up sources; all but the first are so small that they come up three times.
+    sizes = {"a": 20_000, "b": 5, "c": 85, "d": 200}
+    rows = [(i, "w " * n, s) for i, (s, n) in enumerate(sizes.items())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = collections.Counter()
+    for r in corpus_pipeline.mix_sources(spark, docs, "").collect():
+        taken[r.source] += len(r.text.split())
+    assert abs(taken.pop("a") - 19_420) <= 64 and taken == {"b": 15, "c": 255, "d": 600}
+
+
 def test_search_equals_brute_force(spark, small_root):
     texts = {r.doc_id: collections.Counter((r.text or "").encode().lower().split())
              for r in spark.read.parquet(os.path.join(small_root, "documents.parquet")).collect()}
