@@ -3,7 +3,8 @@
 Assignments to credential names, cloud access keys and long hexadecimal strings are taken by their form. Other values
 that follow a credential cue are judged by what guessing them would cost. The value is cut into dictionary words, dates,
 repeats, keyboard walks and single characters so that the guesses multiply to the least possible number; an example
-password such as "yourpassword" is cheap, a generated one is not.
+password such as "yourpassword" is cheap, a generated one is not. Where only a space stands between cue and value, as in
+running text ("token distribution"), the value also needs a digit.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CONTEXT = re.compile(r"(?<![a-z])(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_ -]?key|private[_ -]?key|credentials?|bearer)"
-                     r"[\"']?(?:\x20{0,8}[:=]\x20{0,8}|\x20is\x20|\x20)[\"']?([^\s\"'<>,;]{8,})", re.ASCII | re.IGNORECASE)
+                     r"[\"']?(?:(\x20{0,8}[:=]\x20{0,8}|\x20is\x20)|\x20)[\"']?([^\s\"'<>,;]{8,})", re.ASCII | re.IGNORECASE)
 DATE = re.compile(r"(?:19|20)[0-9]{2}(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12][0-9]|3[01]))?)?"
                   r"|(?:0[1-9]|[12][0-9]|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)[0-9]{2}")
 KEY_ROWS = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./")
@@ -103,10 +104,10 @@ def find_secrets(text: str, ranks: dict[str, int]) -> list[Span]:
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     known = list(spans)
     for found in CONTEXT.finditer(text):
-        start, end = found.span(1)
-        value = found[1].rstrip(".:!?)")
-        mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-        if mixed and not any(a < end and start < b for _, a, b in known) and guess_cost(value, ranks) >= HARD_TO_GUESS:
+        start, end = found.span(2)
+        value = found[2].rstrip(".:!?)")
+        named = found[1] or any(c.isdigit() for c in value)
+        if named and not any(a < end and start < b for _, a, b in known) and guess_cost(value, ranks) >= HARD_TO_GUESS:
             spans.append(("value", start, start + len(value)))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
