@@ -34,6 +34,12 @@ AUTHORITY = re.compile(r"[^\s/?#<>\"'`|\\]+")
 USER = re.compile(r"[^@:]+(?::[^@]*)?@(.+)")
 NUMERIC_HOST = re.compile(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?::[0-9]+)?")
 IDENTIFIER = re.compile(r"(?:[ \t]*(?:number|no\.?|id|#|is|:|=))*[ \t]*([A-Za-z0-9](?:[ -]?[A-Za-z0-9]){5,33})(?![A-Za-z0-9])")
+#: Characters of an IBAN by country code.
+IBAN_SIZES = {country: size for size, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 
 Span = tuple[str, int, int]
 
@@ -74,15 +80,24 @@ def address_at(text: str, at: int) -> tuple[int, int] | None:
     return (start, authority.end()) if named else None
 
 
+def iban_end(text: str) -> int | None:
+    """Where the IBAN at the start of ``text`` ends: behind a word, at its country's size if known, with right check digits."""
+    value = ""
+    for word in re.finditer("[A-Za-z0-9]+", text):
+        value += word[0].upper()
+        if len(value) == IBAN_SIZES.get(value[:2], len(value)) and re.fullmatch(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}", value):
+            if int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1:
+                return word.end()
+    return None
+
+
 def account_after(text: str, at: int) -> tuple[int, int] | None:
     """Bounds of the account number that follows a cue: an IBAN with right check digits, or six digits and more."""
     found = IDENTIFIER.match(text, at)
     if not found:
         return None
-    value = re.sub("[ -]", "", found[1]).upper()
-    if re.fullmatch(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}", value):
-        if int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1:
-            return found.span(1)
+    if end := iban_end(found[1]):
+        return found.start(1), found.start(1) + end
     number = re.match(r"[A-Za-z]{0,3}[0-9](?:[ -]?[0-9]){5,19}(?![A-Za-z0-9])", found[1])
     return (found.start(1), found.start(1) + number.end()) if number else None
 
