@@ -25,9 +25,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each class of near duplicates; rows without an id go."""
-    first = simhash.near_duplicate_classes(docs, shingle=4, max_bits=4).where("doc_id = component_id").select("doc_id")
-    return docs.join(first.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each class of near duplicates: the one with the smallest id, or one without an id if none has any.
+
+    Rows are told apart by all their columns, so ids may be missing or repeated.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    classes = simhash.near_duplicate_classes(keyed.select(F.col("_row").alias("doc_id"), "text"), shingle=4, max_bits=4)
+    members = keyed.select("doc_id", "_row").join(classes.withColumnRenamed("doc_id", "_row").distinct(), "_row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return keyed.join(first.select("first._row"), "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

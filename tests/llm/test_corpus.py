@@ -62,6 +62,15 @@ def test_small_sources_meet_their_targets(spark):
     assert abs(taken.pop("a") - 19_420) <= 64 and taken == {"b": 15, "c": 255, "d": 600}
 
 
+def test_one_document_of_each_class_stays(spark):
+    # Made-up texts: missing and repeated ids, and a copy under another id.
+    a, b, c, d, e = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcde")
+    rows = [(None, a), (None, b), (7, c), (7, d), (2, e), (1, e), (None, e), (1, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert len(kept) == 5 and set(kept) == {(None, a), (None, b), (7, c), (7, d), (1, e)}
+
+
 def test_search_equals_brute_force(spark, small_root):
     texts = {r.doc_id: collections.Counter((r.text or "").encode().lower().split())
              for r in spark.read.parquet(os.path.join(small_root, "documents.parquet")).collect()}
