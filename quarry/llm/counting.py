@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.common import Batches, texts, tokenizer_file, with_columns
 from quarry.llm.packing import VOCABULARY
-from quarry.llm.pii import with_spans
+from quarry.llm.pii import Span, find_spans
 from quarry.llm.tokens import TokenEncoder, encoder
 from quarry.sources.tables import read_table
 
@@ -143,17 +143,33 @@ def edited(trees: DataFrame, rank_file: str) -> DataFrame:
     return trees.select(*keep, "edits").mapInArrow(apply, ", ".join([*fields, "encoded_chars long"]))
 
 
+def redactions(spans: list[Span]) -> list[Edit]:
+    """One edit for each stretch of overlapping spans, which puts the kind of the longest in place of all."""
+    merged: list[tuple[int, int, int, str]] = []  # start, end, size of the longest span and its kind
+    for kind, start, end in sorted(spans, key=lambda s: s[1:]):
+        low, high, size, name = merged.pop() if merged and start < merged[-1][1] else (start, end, 0, kind)
+        merged.append((low, max(high, end), *max((size, name), (end - start, kind), key=lambda s: s[0])))
+    return [(low, high, f"[{name}]") for low, high, _, name in merged]
+
+
+def with_redactions(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, edits``: the edits that take all personal data out of each text."""
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("replacement", pa.string())]))
+
+    def find(batches: Batches) -> Batches:
+        for batch in batches:
+            found = [[dict(zip(("start", "end", "replacement"), e)) for e in redactions(find_spans(t))] for t in texts(batch)]
+            yield with_columns(batch, {"edits": pa.array(found, kind)}, ["doc_id", "text"])
+
+    fields = [f"{c} {docs.schema[c].dataType.simpleString()}" for c in ("doc_id", "text")]
+    return docs.select("doc_id", "text").mapInArrow(
+        find, ", ".join([*fields, "edits array<struct<start:int,end:int,replacement:string>>"]))
+
+
 def redaction_token_counts(spark, root: str) -> DataFrame:
     """Tokens of every document before and after its personal data are replaced by the name of their kind."""
     rank_file = tokenizer_file(VOCABULARY)
-    found = with_spans(read_table(spark, root, "documents").select("doc_id", "text"))
-    # Where kinds overlap, the span that starts first goes and the others with it.
-    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    clear = F.filter(ordered, lambda s, i: (i == 0) | (s["start"] >= F.array_max(
-        F.transform(F.slice(ordered, 1, F.greatest(i, F.lit(1))), lambda t: t["end"]))))
-    edits = F.transform(clear, lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), F.concat(F.lit("["), s["kind"], F.lit("]")).alias("replacement")))
-    trees = with_token_trees(found.withColumn("edits", edits).drop("spans"), rank_file)
+    trees = with_token_trees(with_redactions(read_table(spark, root, "documents")), rank_file)
     before = trees.withColumn("n_tokens", F.element_at("tree_tokens", 2).cast("long"))
     after = edited(before.withColumn("n_edits", F.size("edits").cast("long")), rank_file)
     return after.select("doc_id", "n_tokens", "n_edits", F.element_at("tree_tokens", 2).cast("long").alias("n_tokens_redacted"),
