@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.common import WORD_PATTERN, Batches, raw_texts, saved
@@ -63,59 +63,64 @@ def line_rows(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
+def row_key() -> Column:
+    """Tells rows apart that share a ``doc_id``, or have none."""
+    return F.xxhash64("doc_id", "text")
+
+
 def line_keys(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id, line, h, halves``: the hash of every line with a word, and half keys from ``min_words`` words on."""
-    schema = pa.schema({"doc_id": pa.int64(), "line": pa.int32(), "h": pa.int64(), "halves": pa.list_(pa.int64())})
+    """``doc_id, row, line, h, halves``: the hash of every line with a word, and half keys from ``min_words`` words on."""
+    schema = pa.schema({"doc_id": pa.int64(), "row": pa.int64(), "line": pa.int32(), "h": pa.int64(), "halves": pa.list_(pa.int64())})
 
     def find(batches: Batches) -> Batches:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), raw_texts(batch)):
+            for doc_id, row, text in zip(batch.column("doc_id").to_pylist(), batch.column("row").to_pylist(), raw_texts(batch)):
                 for number, line in enumerate(text.split(b"\n")):
                     words = line.split()
                     if words:
                         halves = half_keys(words) if len(words) >= min_words else []
-                        rows.append((doc_id, number, digest(words, 0), halves))
+                        rows.append((doc_id, row, number, digest(words, 0), halves))
             yield line_rows(rows, schema)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        find, "doc_id long, line int, h long, halves array<long>")
+    return docs.select(F.col("doc_id").cast("long"), row_key().alias("row"), "text").mapInArrow(
+        find, "doc_id long, row long, line int, h long, halves array<long>")
 
 
 def line_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``h, doc_id, line, words``: the words, one space apart, of the lines that ``wanted`` names by the first three."""
-    schema = pa.schema({"h": pa.int64(), "doc_id": pa.int64(), "line": pa.int32(), "words": pa.binary()})
+    """``wanted`` (``h, doc_id, row, line``, each ``h`` once) with the ``words`` of these lines, one space apart."""
+    schema = pa.schema({"h": pa.int64(), "doc_id": pa.int64(), "row": pa.int64(), "line": pa.int32(), "words": pa.binary()})
 
     def pick(batches: Batches) -> Batches:
         for batch in batches:
             rows = []
-            for doc_id, text, found in zip(batch.column("doc_id").to_pylist(), raw_texts(batch),
-                                           batch.column("found").to_pylist()):
+            for doc_id, row, text, found in zip(batch.column("doc_id").to_pylist(), batch.column("row").to_pylist(),
+                                                raw_texts(batch), batch.column("found").to_pylist()):
                 split = text.split(b"\n")
-                for f in found:
-                    words = split[f["line"]].split() if f["line"] < len(split) else []
-                    if digest(words, 0) == f["h"]:  # not so in another row of the same id
-                        rows.append((f["h"], doc_id, f["line"], b" ".join(words)))
+                rows += [(f["h"], doc_id, row, f["line"], b" ".join(split[f["line"]].split())) for f in found]
             yield line_rows(rows, schema)
 
-    by_doc = wanted.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("line", "h")).alias("found"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(by_doc, F.col("doc_id").eqNullSafe(F.col("id")))
-    return texts.select("doc_id", "text", "found").mapInArrow(pick, "h long, doc_id long, line int, words binary")
+    by_row = wanted.groupBy("row").agg(F.collect_list(F.struct("line", "h")).alias("found"))
+    texts = docs.select(F.col("doc_id").cast("long"), row_key().alias("row"), "text").join(by_row, "row")
+    return texts.select("doc_id", "row", "text", "found").mapInArrow(
+        pick, "h long, doc_id long, row long, line int, words binary")
 
 
 def deletion_variants(lines: DataFrame) -> DataFrame:
     """``key, deleted, place, h``: each line without one of its words, and whole (``deleted`` is -1)."""
-    schema = pa.schema({"key": pa.int64(), "deleted": pa.int32(), "h": pa.int64(), "doc_id": pa.int64(), "line": pa.int32()})
+    places = ("h", "doc_id", "row", "line")
+    schema = pa.schema({"key": pa.int64(), "deleted": pa.int32(), "h": pa.int64(), "doc_id": pa.int64(), "row": pa.int64(),
+                        "line": pa.int32()})
 
     def emit(batches: Batches) -> Batches:
         for batch in batches:
-            for h, doc_id, line, text in zip(*(batch.column(c).to_pylist() for c in ("h", "doc_id", "line", "words"))):
+            for *place, text in zip(*(batch.column(c).to_pylist() for c in (*places, "words"))):
                 words = text.split()
-                rows = [(digest(words[:i] + words[i + 1:], 1), i, h, doc_id, line) for i in range(len(words))]
-                yield line_rows([(digest(words, 1), -1, h, doc_id, line), *rows], schema)
+                rows = [(digest(words[:i] + words[i + 1:], 1), i, *place) for i in range(len(words))]
+                yield line_rows([(digest(words, 1), -1, *place), *rows], schema)
 
-    found = lines.mapInArrow(emit, "key long, deleted int, h long, doc_id long, line int")
-    return found.select("key", "deleted", F.struct("doc_id", "line", "h").alias("place"))
+    found = lines.mapInArrow(emit, "key long, deleted int, h long, doc_id long, row long, line int")
+    return found.select("key", "deleted", F.struct("doc_id", "row", "line", "h").alias("place"))
 
 
 def near_repeats(lines: DataFrame) -> DataFrame:
@@ -143,41 +148,40 @@ def near_repeats(lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id, line``: the lines to remove, numbered from 0 as ``\\n`` splits the text.
+    """``doc_id, row, line``: the lines to remove, numbered from 0 as ``\\n`` splits the text; ``row`` is the ``row_key``.
 
     Lines of fewer than ``min_words`` words are listed for exact repeats only, lines without words never. Rows with the
     same ``doc_id`` and text are taken for one document: only lines that also stand elsewhere are listed for them. A null
     id comes first in order. Null and empty texts have no lines.
     """
     lines = saved(line_keys(docs, min_words), "lines")
-    distinct = saved(lines.groupBy("h").agg(F.min(F.struct("doc_id", "line", "halves")).alias("first"),
+    distinct = saved(lines.groupBy("h").agg(F.min(F.struct("doc_id", "row", "line", "halves")).alias("first"),
                                             F.count(F.lit(1)).alias("n")), "distinct-lines")
 
     # Screen: lines that share a half with another line.
     halves = distinct.select("h", F.explode(F.array_distinct("first.halves")).alias("half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
     screened = halves.join(shared, "half", "left_semi").select("h").distinct()
-    places = distinct.join(screened, "h").select("h", "first.doc_id", "first.line")
+    places = distinct.join(screened, "h").select("h", "first.doc_id", "first.row", "first.line")
     near = near_repeats(saved(line_words(docs, places), "screened-lines").dropDuplicates(["h"]))
 
     repeated = (distinct.join(near.withColumn("near", F.lit(True)), "h", "left").where("n > 1 OR near")
-                .select("h", "near", F.struct("first.doc_id", "first.line").alias("first")))
+                .select("h", "near", F.struct("first.row", "first.line").alias("first")))
     return (lines.join(repeated, "h")
-            .where(F.col("near").isNotNull() | (F.struct("doc_id", "line") != F.col("first")))
-            .select("doc_id", "line").distinct())
+            .where(F.col("near").isNotNull() | (F.struct("row", "line") != F.col("first")))
+            .select("doc_id", "row", "line").distinct())
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` less its repeated lines; documents that lose all their words go as a whole.
 
-    Documents that lose nothing stay as they are, empty ones included. ``n_chars``, if there is such a column, follows
-    the text.
+    Documents that lose nothing stay as they are, null and empty ones included. ``n_chars``, if there is such a column,
+    follows the text. Documents that share an id, or have none, each keep the lines that stand nowhere else.
     """
-    removed = repeated_lines(docs, min_words).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_list("line").alias("_removed"))
+    removed = repeated_lines(docs, min_words).groupBy(F.col("row").alias("_row")).agg(F.collect_list("line").alias("_removed"))
     lines = F.split("text", "\n", -1)
     rest = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_removed", i)), "\n")
-    joined = docs.join(removed, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")), "left")
+    joined = docs.join(removed, row_key() == F.col("_row"), "left")
     text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(rest)
     kept = joined.withColumn("text", text).where(F.col("_removed").isNull() | F.col("text").rlike(WORD_PATTERN))
     if "n_chars" in docs.columns:
@@ -189,9 +193,9 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
 def document_lines(spark, root: str) -> DataFrame:
     """For every document its number of lines and which of them repeat an earlier line of the corpus."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    removed = repeated_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed_lines"))
-    counts = docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n", -1)), F.lit(0)).cast("long").alias("n_lines"))
+    removed = repeated_lines(docs).groupBy("row").agg(F.sort_array(F.collect_list("line")).alias("removed_lines"))
+    counts = docs.select("doc_id", row_key().alias("row"), F.coalesce(F.size(F.split("text", "\n", -1)), F.lit(0)).cast("long").alias("n_lines"))
     none = F.array().cast("array<int>")
-    return (counts.join(removed, "doc_id", "left")
+    return (counts.join(removed, "row", "left")
             .select("doc_id", "n_lines", F.coalesce("removed_lines", none).alias("removed_lines"))
             .withColumn("n_removed", F.size("removed_lines").cast("long")))

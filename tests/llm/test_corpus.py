@@ -62,6 +62,20 @@ def test_small_sources_meet_their_targets(spark):
     assert abs(taken.pop("a") - 19_420) <= 64 and taken == {"b": 15, "c": 255, "d": 600}
 
 
+def test_mixed_texts_have_no_holes(spark, mid_root):
+    docs = spark.read.parquet(os.path.join(mid_root, "documents.parquet"))
+    whole = {r.doc_id: (r.source, r.text) for r in docs.collect()}
+    cut, taken = collections.Counter(), collections.Counter()
+    for r in mixing.mixed_documents(docs, shard_slots=500).collect():
+        assert r.text in whole[r.doc_id][1] and r.n_chars == len(r.text)
+        cut[r.source] += r.text != whole[r.doc_id][1]
+        taken[r.source] += len(r.text.encode().split())
+    assert max(cut.values()) <= 1
+    targets = {r.source: r.target for r in mixing.mixed(docs)[0].select("source", "target").distinct().collect()}
+    # A target is met up to half a block, and each of the three turns at most may end in a shorter one.
+    assert all(abs(taken[s] - t) <= 3.5 * 64 for s, t in targets.items())
+
+
 def test_one_document_of_each_class_stays(spark):
     # Made-up texts: missing and repeated ids, and a copy under another id.
     a, b, c, d, e = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcde")

@@ -31,10 +31,19 @@ def test_repeated_lines_equal_brute_force(spark, docs):
     want = {place for i, (place, words) in enumerate(placed)
             if any(words == other or min(len(words), len(other)) >= lines.MIN_WORDS and lines.within_one_edit(words, other)
                    for _, other in placed[:i])}
-    assert {tuple(r) for r in lines.repeated_lines(all_docs).collect()} == want
+    assert {(r.doc_id, r.line) for r in lines.repeated_lines(all_docs).collect()} == want
     assert {i for i, _ in want if i >= 10_000} == {10_001, 10_002, 10_003, 10_006}
 
 
+def test_documents_that_share_an_id_keep_their_own_lines(spark):
+    # Made-up texts: two under id 7, two without an id, and a copy.
+    rows = [(1, "seen before"), (7, "first of two\nseen before"), (7, "other text\nr s"), (None, "no id\nat all"),
+            (None, "none here\nseen before\nat all"), (7, "other text\nr s")]
+    left = lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = [line for text in {r.text for r in left} for line in text.split("\n")]
+    assert sorted(kept) == sorted({line for _, text in rows for line in text.split("\n")})  # each line once
+
+
 def test_classes_equal_brute_force(docs):
     got = {r.doc_id: (r.fp, r.component_id) for r in simhash.near_duplicate_classes(docs).collect()}
     ids, prints = sorted(got), {i: np.uint64(got[i][0] % 2**64) for i in got}
