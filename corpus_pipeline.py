@@ -10,18 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import lines, mixing, packing, quality, simhash
-from quarry.llm.common import saved, tokenizer_file
+from quarry.llm.common import saved, tokenizer_file, word_count
 from quarry.sources.tables import read_table
 
 
+#: The quality rules' least number of words.
+MIN_WORDS = 20
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules. Null and empty texts do not; repeated rows are judged alike."""
     return quality.judged(docs, tokenizer_file(quality.VOCABULARY)).where("kept").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the lines that an earlier document or line has already."""
-    return lines.without_repeated_lines(docs)
+    """Documents without the lines that an earlier document or line has already.
+
+    What is left of a copy may be a few words; below the quality rules' least number of words it goes too. Documents that lose
+    no line stay as they are, whatever their length; rows that share an id are told apart.
+    """
+    left = lines.without_repeated_lines(docs.withColumn("_whole", F.col("text")))
+    return left.where(F.col("text").eqNullSafe(F.col("_whole")) | (word_count(F.col("text")) >= MIN_WORDS)).drop("_whole")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -37,12 +46,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in the proportions that the sources' weights ask for; some come up more than once, some in part."""
+    """Documents in the proportions that the sources' weights ask for; some come up more than once.
+
+    At most one document of each source is cut, where its target ends. Null and empty texts are left out.
+    """
     return mixing.mixed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pieces of documents as token ids, each with its place in a sequence of at most 1024 ids."""
+    """Pieces of documents as token ids, each with its place in a sequence of at most 1024 ids.
+
+    A null or empty text is packed as an end mark; repeated rows are packed as often as they come up.
+    """
     pieces = packing.token_pieces(docs, tokenizer_file(packing.VOCABULARY), with_ids=True)
     return packing.pack(pieces, expected=docs.count())
 
