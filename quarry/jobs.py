@@ -91,6 +91,8 @@ JOBS: dict[str, Job] = {
     "topic_message_pairs": topics.topic_message_pairs,
     "smoothed_value_per_message": topics.smoothed_value_per_message,
     "keyed_smoothing_stream": topics.keyed_smoothing_stream,
+    "smoothed_message_stream": topics.smoothed_message_stream,
+    "message_jump_alerts": topics.message_jump_alerts,
     "keyword_posts_stream": post_streams.keyword_posts_stream,
     "sentiment_stream_documents": post_streams.sentiment_stream_documents,
     "batch_price_stamp": post_streams.batch_price_stamp,

@@ -16,26 +16,35 @@ SIGMOD 2010):
    for its own band and the two below it (one extra absorbs rounding of the logarithm).
    This splits a frequent token across size bands while copying each row at most three
    times, whatever the set sizes.
-4. Positional bounds drop candidates that cannot reach the needed overlap: per shared
+4. Each set has a bitmap signature, one bit per token (several may share one). A bit set in one signature only is a token
+   that the other set lacks, so the number of differing bits bounds the overlap from above, before any tokens are compared.
+5. Positional bounds drop candidates that cannot reach the needed overlap: per shared
    token, and then per pair at its first common token (in the global order no common
    token precedes it). Every remaining pair is verified exactly on its sets:
    ``common > total * t`` in doubles.
 
-Rare-first prefixes keep the candidates far below all pairs (6,000 sets over 250 tokens:
-about 94,000 candidates among 15 million pairs, for 1,429 results). With a small
-vocabulary, popular tokens still fill the prefixes of short sets, so candidates grow faster
-than the output; a larger vocabulary makes the prefixes more selective.
+With a small vocabulary, popular tokens fill the prefixes of short sets, and many sets meet that share little else. The
+signatures turn these away within the join: of 15 million pairs of 6,000 sets over 250 tokens, fewer than 700 pairs of
+different sets are left to compare; the other bounds alone leave 94,000.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_dir
 
+SIGNATURE_WORDS = 4
+
+
+def signature_word(word: int, words: int = SIGNATURE_WORDS) -> Column:
+    """One of the 64-bit words of a set's signature; each token belongs to one of them and sets a bit there."""
+    bit = "shiftleft(1L, cast(pmod(shiftrightunsigned(xxhash64(x), 8), 64) AS int))"
+    return F.expr(f"aggregate(s, 0L, (bits, x) -> IF(pmod(xxhash64(x), {words}) = {word}, bits | {bit}, bits))")
+
 
 def _prefix_length(n, t: float):
     return n - F.floor(n * F.lit(t)) + 1
@@ -59,10 +68,11 @@ def candidate_pairs(items: DataFrame, id_col: str, set_col: str, threshold: floa
     # works, so (frequency, token) is used as it is, without ranking the vocabulary.
     freq = sets.select(F.explode("s").alias("tok")).groupBy("tok").agg(F.count(F.lit(1)).alias("f"))
 
-    toks = sets.select("id", F.size("s").alias("n"), F.explode("s").alias("tok")).join(freq, "tok")
+    signature = F.array(*[signature_word(k) for k in range(SIGNATURE_WORDS)])
+    toks = sets.select("id", F.size("s").alias("n"), signature.alias("bits"), F.explode("s").alias("tok")).join(freq, "tok")
     ordered = toks.withColumn(
         "pos", F.row_number().over(Window.partitionBy("id").orderBy("f", "tok")) - 1)
-    prefix = ordered.where(F.col("pos") < _prefix_length(F.col("n"), t)).select("id", "n", "tok", "pos")
+    prefix = ordered.where(F.col("pos") < _prefix_length(F.col("n"), t)).select("id", "n", "bits", "tok", "pos")
 
     # Smaller side keyed by its own size band; larger side repeated for its band and two below.
     band = F.floor(F.log(F.col("n").cast("double")) / F.lit(math.log(1.0 / t))).cast("int")
@@ -70,8 +80,9 @@ def candidate_pairs(items: DataFrame, id_col: str, set_col: str, threshold: floa
     # prefix is shorter (kept one longer than needed, as above).
     probe_len = F.col("n") - F.floor(F.col("n") * F.lit(2.0 * t / (1.0 + t)) - F.lit(1e-9)) + 1
     small = prefix.where(F.col("pos") < probe_len).select(
-        F.col("id").alias("a"), F.col("n").alias("na"), "tok", F.col("pos").alias("pa"), band.alias("band"))
-    large = prefix.select(F.col("id").alias("b"), F.col("n").alias("nb"), "tok", F.col("pos").alias("pb"),
+        F.col("id").alias("a"), F.col("n").alias("na"), F.col("bits").alias("bits_a"), "tok", F.col("pos").alias("pa"),
+        band.alias("band"))
+    large = prefix.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("bits").alias("bits_b"), "tok", F.col("pos").alias("pb"),
                           F.explode(F.sequence(band - 2, band)).alias("band"))
     ordered_pair = (F.col("na") < F.col("nb")) | ((F.col("na") == F.col("nb")) & (F.col("a") < F.col("b")))
     close_sizes = F.col("na").cast("double") >= F.col("nb").cast("double") * F.lit(t) - F.lit(1e-9)
@@ -82,7 +93,8 @@ def candidate_pairs(items: DataFrame, id_col: str, set_col: str, threshold: floa
     # Per shared token: at most min(pa, pb) common tokens before it, one at it, and the
     # shorter remainder after it.
     loose = F.least("pa", "pb") + 1 + F.least(F.col("na") - F.col("pa") - 1, F.col("nb") - F.col("pb") - 1)
-    kept = joined.where(loose + 1e-9 >= needed)
+    differing = sum(F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(SIGNATURE_WORDS))
+    kept = joined.where((loose + 1e-9 >= needed) & ((F.col("na") + F.col("nb") - differing) / 2 + 1e-9 >= needed))
     # Per pair: positions follow the global token order, so the smallest pa belongs to the
     # first common token; no common token precedes it, which tightens the bound.
     first = kept.groupBy("a", "b", "na", "nb").agg(F.min(F.struct("pa", "pb")).alias("_first"))
@@ -98,22 +110,21 @@ def set_similarity_pairs(items: DataFrame, id_col: str, set_col: str, threshold:
     """
     t = float(threshold)
     checkpoint_dir(items.sparkSession)
-    sorted_sets = _sets(items, id_col, set_col).withColumn("s", F.array_sort("s"))
-    distinct = sorted_sets.groupBy("s").agg(F.min("id").alias("id"), F.collect_list("id").alias("ids")).checkpoint()
-    sets = distinct.select("id", "s")
+    # Rows with equal sets stay rows of their own: a popular set may belong to very many items.
+    every = _sets(items, id_col, set_col).withColumn("s", F.array_sort("s")).checkpoint()
+    sets = every.groupBy("s").agg(F.min("id").alias("id")).select("id", "s").checkpoint()
+    members = every.withColumnRenamed("id", "item").join(sets, "s").select("id", "item", F.size("s").alias("n")).checkpoint()
     left = sets.select(F.col("id").alias("a"), F.col("s").alias("sa"))
     right = sets.select(F.col("id").alias("b"), F.col("s").alias("sb"))
     verified = (candidate_pairs(sets, "id", "s", t).join(left, "a").join(right, "b")
                 .select("a", "b", F.size(F.array_intersect("sa", "sb")).alias("common"),
                         F.size(F.array_union("sa", "sb")).alias("total"))
                 .where(F.col("common").cast("double") > F.col("total").cast("double") * F.lit(t)))
+    x = members.select(F.col("id").alias("a"), F.col("item").alias("x"), "n")
+    y = members.select(F.col("id").alias("b"), F.col("item").alias("y"))
+    between = verified.join(x.drop("n"), "a").join(y, "b").select("x", "y", "common", "total")
     # A set also passes with itself, which pairs its own items.
-    itself = distinct.where(F.size("ids") > 1).select(F.col("id").alias("a"), F.col("id").alias("b"),
-                                                      F.size("s").alias("common"), F.size("s").alias("total"))
-    members = distinct.select("id", F.explode("ids").alias("item"))
-    pairs = (verified.union(itself)
-             .join(members.select(F.col("id").alias("a"), F.col("item").alias("x")), "a")
-             .join(members.select(F.col("id").alias("b"), F.col("item").alias("y")), "b")
-             .where((F.col("a") != F.col("b")) | (F.col("x") < F.col("y"))))
-    return pairs.select(F.least("x", "y").alias("src"), F.greatest("x", "y").alias("dst"), "common", "total",
-                        (F.col("common").cast("double") / F.col("total").cast("double")).alias("jaccard"))
+    within = x.join(y, F.col("a") == F.col("b")).where("x < y").select("x", "y", F.col("n").alias("common"), F.col("n").alias("total"))
+    return between.union(within).select(
+        F.least("x", "y").alias("src"), F.greatest("x", "y").alias("dst"), "common", "total",
+        (F.col("common").cast("double") / F.col("total").cast("double")).alias("jaccard"))

@@ -1,8 +1,7 @@
 """Per-key exponential smoothing with weight one half: ``s = (s + value) / 2``, from 0.
 
 The value depends on the order of a key's messages, so each key is folded in message-id order,
-whatever order they arrive in. :func:`smoothed_values` gives the value after every message,
-:func:`newest_values` the one after the newest.
+whatever order they arrive in. :func:`smoothed_values` gives the value after every message.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_dir
@@ -121,20 +120,3 @@ def smoothed_values(messages: DataFrame, partitions: int | None = None, rows_per
             yield pd.DataFrame({"msg_id": run["msg_id"].to_numpy(), "key": key, "smoothed": values})
 
     return ranged.mapInPandas(fold_runs, OUTPUT_SCHEMA)
-
-
-def newest_values(messages: DataFrame, key_messages: int = 1200) -> DataFrame:
-    """``(key, smoothed, msg_id)``: each key's value after its newest message.
-
-    The newest ``key_messages`` messages decide it, for what came before is halved away below
-    the smallest double. Every task keeps that many per key, so no task holds a busy key.
-    """
-    newest = Window.partitionBy("key").orderBy(F.desc("msg_id"))
-    recent = messages.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= key_messages).drop("_n")
-
-    def last(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("msg_id", kind="stable")
-        return pd.DataFrame({"key": pdf["key"].iloc[-1:], "smoothed": fold_sequential(pdf["value"].to_numpy())[-1:],
-                             "msg_id": pdf["msg_id"].iloc[-1:]})
-
-    return recent.groupBy("key").applyInPandas(last, "key string, smoothed double, msg_id long")

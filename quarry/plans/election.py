@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from quarry.functions.numbers import trimmed_int32
 from quarry.operators.topk import top_k, top_k_per_group
 from quarry.operators.relational import conform
-from quarry.session import new_output_path
+from quarry.session import checkpoint_dir, new_output_path
 from quarry.sources.files import read_json_inferred
 from quarry.sources.records import infer_json_schema, json_field, parse_json_records
-from quarry.sources.sinks import write_json, write_parquet
+from quarry.sources.sinks import write_parquet
 from quarry.sources.tables import read_table
+from quarry.sources.versions import replace_output
 
 # Ballot-order codes and their descriptive labels.
 BALLOT_ORDER_LABELS = [
@@ -106,6 +107,14 @@ def precinct_winners(spark: SparkSession, path: str) -> DataFrame:
         "best.*", F.try_divide(F.col("winner_votes").cast("double"), F.col("all").cast("double")).alias("share"))
 
 
+SUMMARY = "candidate_name string, total bigint"
+
+
+def summary_path(spark: SparkSession) -> str:
+    """Where the newest election summary is found (``quarry.sources.versions.read_output``)."""
+    return f"{checkpoint_dir(spark)}/quarry/election_summary"
+
+
 def votes_by_candidate(fields: DataFrame) -> DataFrame:
     """Votes per candidate, largest first, from rows with ``candidate_name`` and ``total_votes``."""
     totals = with_votes(fields.select("candidate_name", "total_votes")).groupBy("candidate_name").agg(F.sum("votes").cast("bigint").alias("total"))
@@ -140,17 +149,14 @@ def ballot_top_precinct(spark, root):
 
 
 def election_summary_json(spark, root):
-    """Votes per candidate, largest first, saved as JSON lines and read back.
+    """Votes per candidate, largest first, saved as JSON lines in place of an earlier summary, and read back.
 
-    The record schema is inferred from the JSON text before the sum is taken.
+    The types of the two fields that count are inferred from the JSON text before the sum is taken.
     """
     raw = records(spark, root)
-    schema = infer_json_schema(raw, "record")
-    typed = parse_json_records(raw, "record_id", "record", schema)
-    totals = votes_by_candidate(typed)
-    out = new_output_path(spark, "election_summary")
-    write_json(totals, out, mode="overwrite")
-    return (spark.read.schema("candidate_name string, total bigint").json(out)
+    typed = parse_json_records(raw, "record_id", "record", infer_json_schema(raw, "record", ["candidate_name", "total_votes"]))
+    written = replace_output(votes_by_candidate(typed), summary_path(spark), "json")
+    return (spark.read.schema(SUMMARY).json(written)
             .orderBy(F.desc_nulls_last("total"), F.asc_nulls_first("candidate_name")))
 
 

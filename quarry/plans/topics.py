@@ -14,7 +14,7 @@ from quarry.operators.smoothing import smoothed_values
 from quarry.session import new_output_path
 from quarry.sources.records import parse_pairs
 from quarry.sources.tables import read_table, table_path
-from quarry.streaming.topics import run_keyed_smoothing
+from quarry.streaming.topics import jump_alerts, run_keyed_smoothing, run_smoothed_messages
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
@@ -33,6 +33,18 @@ def keyed_smoothing_stream(spark, root):
     return run_keyed_smoothing(spark, table_path(root, "topic_messages"), new_output_path(spark, "keyed_smoothing"))
 
 
+def smoothed_message_stream(spark, root):
+    """The value after every message, kept right by the stream while messages come late."""
+    source = table_path(root, "topic_messages")
+    return run_smoothed_messages(spark, source, new_output_path(spark, "smoothed_messages")).select("msg_id", "key", "smoothed")
+
+
+def message_jump_alerts(spark, root):
+    """Messages that depart by more than 15 from what their key has shown before, watched as a stream."""
+    source = table_path(root, "topic_messages")
+    return jump_alerts(run_smoothed_messages(spark, source, new_output_path(spark, "jump_alerts")))
+
+
 _PAIRS = r"""
 WITH m AS (
   SELECT msg_id, regexp_extract(payload, '^([^,]+),(-?[0-9]+(\.[0-9]+)?)$', 1) AS key,
@@ -49,5 +61,8 @@ f AS (
     SELECT o.key, o.rn, o.msg_id, (walk.s + o.value) / 2 FROM walk JOIN o ON o.key = walk.key AND o.rn = walk.rn + 1)
   SELECT * FROM walk)
 """
+MESSAGE_JUMP_ALERTS_SQL = _FOLD + """
+SELECT o.msg_id, o.key, o.value, f.s AS expected FROM o JOIN f ON f.key = o.key AND f.rn = o.rn - 1 WHERE abs(o.value - f.s) > 15
+"""
 SMOOTHED_VALUE_PER_MESSAGE_SQL = _FOLD + "SELECT msg_id, key, s AS smoothed FROM f"
 KEYED_SMOOTHING_STREAM_SQL = _FOLD + "SELECT key AS word, arg_max(s, rn) AS count FROM f GROUP BY key"

@@ -26,14 +26,14 @@ from quarry.operators.rows import project_once
 # Month abbreviations of the log's time stamps, January to December.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
-# The grammar, field by field; each pair of brackets is one group of the rewritten line. A protocol needs white space
-# before it, so endpoint and protocol cannot trade characters and a broken line is rejected in time linear in its length.
-_WORD = r"(\S+)"
-_DIGITS = r"([0-9]{2})"
-_WHO = [_WORD, _WORD, _WORD]
-_WHEN = r"\[" + "/".join([_DIGITS, r"(\S{3})", r"([0-9]{4})"]) + ":" + ":".join([_DIGITS] * 3) + r"\s[-+][0-9]{4}\]"
-_REQUEST = f'"{_WORD} {_WORD}' + rf'(?:\s+{_WORD})?\s*"'
-LOG_PATTERN = "^" + " ".join([*_WHO, _WHEN, _REQUEST, r"([0-9]{3})", _WORD])
+# The Common Log Format. A protocol needs white space before it, so endpoint and protocol cannot trade characters and a
+# broken line is rejected in time linear in its length.
+LOG_PATTERN = r"""(?x) ^
+    (\S+) \x20 (\S+) \x20 (\S+) \x20                                              # host, client and user
+    \[ (\d\d) / (\S{3}) / (\d{4}) : (\d\d) : (\d\d) : (\d\d) \s [-+] \d{4} \] \x20  # day, month, year, time, zone
+    " (\S+) \x20 (\S+) (?: \s+ (\S+) )? \s* " \x20                                # method, endpoint, protocol
+    (\d{3}) \x20 (\S+)                                                          # status and size
+"""
 _GROUPS = 14
 
 PARSED_COLUMNS = ["line_id", "is_valid", "host", "client_id", "user_id", "ts", "method", "endpoint",
@@ -71,12 +71,7 @@ def _fields(line: Column, rewritten: Column) -> list[Column]:
 
 
 def _rewrite(line: Column) -> Column:
-    return F.regexp_replace(line, "(?s)" + LOG_PATTERN + ".*", "\t".join(f"${i}" for i in range(1, _GROUPS + 1)))
-
-
-def parse_log_line(line: Column) -> Column:
-    """A struct of the parsed fields of ``line``; ``is_valid`` false and the rest null on reject."""
-    return F.struct(*_fields(line, _rewrite(line)))
+    return F.regexp_replace(line, f"(?s){LOG_PATTERN}.*", "\t".join(f"${i}" for i in range(1, _GROUPS + 1)))
 
 
 def parse_access_log(lines: DataFrame, id_col: str = "line_id", line_col: str = "line",

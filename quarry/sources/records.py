@@ -7,6 +7,8 @@ number only when all of it is one, so dirty values become null instead of failin
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,21 +24,24 @@ def json_field(record: Column | str, name: str) -> Column:
     return F.get_json_object(record, f"$['{name}']")
 
 
-def infer_json_schema(records: DataFrame, column: str) -> T.StructType:
-    """The merged schema of the JSON objects in ``column``, fields in document order.
+def infer_json_schema(records: DataFrame, column: str, fields: Sequence[str] | None = None) -> T.StructType:
+    """The merged schema of the JSON objects in ``column``, or of the named ``fields`` only.
 
-    Inference is one distributed aggregation: every task merges the schemas of its own
-    records (``schema_of_variant_agg``) and the position of each field name, and only the
-    merged results, one per distinct field, reach the driver. Scalar fields come first and
-    nested ones (arrays, objects) after them; within each group fields keep the order in
-    which they appear in the records, ties going by name.
+    Every task merges the schemas of its own records (``schema_of_variant_agg``), and only the merged result reaches the
+    driver. Named fields are returned in the order given, as text if no record has them. Without names a second
+    aggregation finds the position of each field: scalar fields come first and nested ones (arrays, objects) after them;
+    within each group they keep the order in which they appear in the records, ties going by name.
     """
     parsed = (records.select(F.try_parse_json(F.col(column)).alias("v"), F.col(column).alias("j"))
               .where(F.schema_of_variant("v").startswith("OBJECT<")))  # other records have no fields
     ddl = parsed.agg(F.schema_of_variant_agg("v")).first()[0]
-    if not (ddl or "").startswith("OBJECT<"):
-        return T.StructType([])
-    merged = T.DataType.fromDDL(ddl.replace("OBJECT<", "STRUCT<"))
+    known = (ddl or "").startswith("OBJECT<")
+    merged = T.DataType.fromDDL(ddl.replace("OBJECT<", "STRUCT<")) if known else T.StructType([])
+    if fields is not None:
+        found = {f.name: _void_to_string(f.dataType) for f in merged.fields}
+        return T.StructType([T.StructField(name, found.get(name, T.StringType())) for name in fields])
+    if not known:
+        return merged
     positions = (parsed.where(F.col("v").isNotNull())
                  .select(F.posexplode(F.json_object_keys("j")).alias("pos", "name"))
                  .groupBy("name").agg(F.min("pos").alias("pos")))

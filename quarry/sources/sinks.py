@@ -21,11 +21,6 @@ def write_text_pairs(df: DataFrame, key: str, value: str, path: str, mode: str =
         .write.mode(mode).text(path)
 
 
-def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """JSON lines, one object per row."""
-    df.write.mode(mode).json(path)
-
-
 def write_parquet(df: DataFrame, path: str, columns: Sequence[str] | None = None, mode: str = "errorifexists") -> None:
     """Parquet, optionally of a projection of the columns."""
     (df.select(*columns) if columns else df).write.mode(mode).parquet(path)

@@ -18,7 +18,8 @@ from quarry.plans import topics
 from quarry.sources.records import parse_pairs
 from quarry.sources.streams import TOPIC_SCHEMA
 from quarry.streaming import posts as stream_posts
-from quarry.streaming.topics import compact_keyed_table, run_keyed_smoothing, run_smoothed_messages
+from quarry.sources import versions
+from quarry.streaming.topics import correct_values, keyed_table, run_keyed_smoothing, run_smoothed_messages, upsert_newest
 from tests.helpers import assert_same
 
 
@@ -135,18 +136,68 @@ def test_keyed_stream_survives_restart(spark):
     _, want = _brute_force(ROWS)
     assert got.keys() == want.keys()
     assert all(got[k] == pytest.approx(v, rel=1e-12) for k, v in want.items())
-    compact = {r.word: r["count"] for r in compact_keyed_table(spark, out, os.path.join(work, "snapshot")).collect()}
-    assert compact == got
 
 
-def test_message_stream_equals_table_form(spark):
+def test_message_stream_corrects_values_after_late_messages(spark):
     work = tempfile.mkdtemp(prefix="quarry-smooth-")
     source, out = os.path.join(work, "landing"), os.path.join(work, "out")
-    _land(source, [_topic_frame(ROWS[i:i + 100]) for i in range(0, len(ROWS), 100)])
-    stream = {r.msg_id: (r.key, r.smoothed) for r in run_smoothed_messages(spark, source, out, 2).collect()}
-    want, _ = _brute_force(ROWS)
-    assert stream.keys() == want.keys()
-    assert all(stream[k][1] == pytest.approx(v[1], rel=1e-12) for k, v in want.items())
+    frames = [_topic_frame(ROWS[i:i + 100]) for i in range(0, len(ROWS), 100)]
+    done = []
+    for number, k in enumerate([2, 0, 4, 1, 3]):  # late files; segments hold half a file each
+        _land(source, [frames[k]], start=number)
+        done += ROWS[100 * k:100 * k + 100]
+        stream = run_smoothed_messages(spark, source, out, segment_ids=50).collect()
+        want, newest = _brute_force(done)
+        got = {r.msg_id: (r.key, r.smoothed) for r in stream}
+        assert len(stream) == len(want) and got.keys() == want.keys()
+        assert all(got[i] == (key, pytest.approx(v, rel=1e-12)) for i, (key, v) in want.items())
+        assert {r.word: r["count"] for r in keyed_table(spark, out).collect()} == pytest.approx(newest, rel=1e-12)
+    last: dict[str, float] = {}
+    for r in sorted(stream, key=lambda r: r.msg_id):
+        assert r.expected == (pytest.approx(last[r.key], rel=1e-12) if r.key in last else None)
+        last[r.key] = r.smoothed
+
+
+def test_repeated_batches_count_once_and_touch_their_own_keys(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="quarry-versions-"), "table")
+    schema = "msg_id long, key string, value double"
+    upsert_newest(spark.createDataFrame([(i, f"k{i % 40}", 1.0) for i in range(80)], schema), 0, path)
+    before = versions.newest_folders(spark, path)
+    late = spark.createDataFrame([(200, "k7", 3.0)], schema)
+    for _ in range(2):  # the second time after a failure
+        upsert_newest(late, 1, path)
+        correct_values(late, 1, path + "-values")
+    after = versions.newest_folders(spark, path)
+    assert sum(before[b] != after[b] for b in after) == 1
+    rows = {r.key: r for r in versions.read_buckets(spark, path, "key string, smoothed double").collect()}
+    assert len(rows) == 40 and rows["k7"].smoothed == (0.75 + 3) / 2 and rows["k8"].smoothed == 0.75
+    assert versions.read_buckets(spark, path + "-values/values", "msg_id long").count() == 1
+
+
+def test_only_the_newest_messages_are_kept(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="quarry-versions-"), "table")
+    rows = [(i, "busy", float(i % 7)) for i in range(3000)]
+    for version, part in enumerate((rows[::2], rows[1::2])):
+        upsert_newest(spark.createDataFrame(part, "msg_id long, key string, value double"), version, path)
+    row = versions.read_buckets(spark, path, "smoothed double, newest array<struct<msg_id: long>>").first()
+    assert row.smoothed == fold_sequential([v for _, _, v in rows])[-1] and len(row.newest) == 1200
+
+
+def test_a_second_output_replaces_the_first(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="quarry-versions-"), "report")
+    assert versions.read_output(spark, path, "id long", "json").count() == 0
+    first = versions.replace_output(spark.range(5), path, "json")
+    reader = versions.read_output(spark, path, "id long", "json")
+    versions.replace_output(spark.range(10, 12), path, "json")
+    assert sorted(r["id"] for r in versions.read_output(spark, path, "id long", "json").collect()) == [10, 11]
+    assert reader.count() == 5 and os.path.isdir(first)  # whoever reads the first keeps its rows
+
+
+def test_jump_alerts_match_sql(spark, data_dir):
+    for folder in ("sf0.01", "odd"):
+        root = os.path.join(data_dir, folder)
+        assert_same(topics.message_jump_alerts(spark, root), root, topics.MESSAGE_JUMP_ALERTS_SQL,
+                    ["msg_id", "key", "value", "expected"])
 
 
 def _posts_frames(spark, root, parts):

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from quarry.plans import election, members, pageviews, sales, text, users
+from quarry.sources.versions import read_output
 from tests.helpers import assert_same
 
 CASES = [
@@ -82,3 +83,10 @@ def test_xml_attribute_maps_match_sql(spark, data_dir):
         root = os.path.join(data_dir, folder)
         assert_same(users.xml_user_attributes(spark, root), root, users.XML_USER_ATTRIBUTES_SQL,
                     ["line_id", "id", "reputation", "attrs"])
+
+
+def test_a_new_election_summary_replaces_the_last(spark, data_dir):
+    for folder in ("sf0.01", "sf0.001"):
+        summary = election.election_summary_json(spark, os.path.join(data_dir, folder)).collect()
+    stored = read_output(spark, election.summary_path(spark), election.SUMMARY, "json").collect()
+    assert sorted(map(str, stored)) == sorted(map(str, summary))
