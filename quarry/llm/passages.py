@@ -9,6 +9,7 @@ elsewhere, in the same document or another; the first occurrence goes like the o
 2. The stretches of text around recurring key phrases meet, dealt by phrase. There recurring windows are confirmed by
    their words, joined to passages and compiled into Aho-Corasick automata, one for each shard of phrases, and all
    stretches stream through to locate every occurrence. Words become single characters first, which keeps the automata small.
+   Texts without recurring phrases, or without recurring windows in the end, are not shuffled as long as a bitmap can tell them.
 3. Phrases with very many stretches are dealt to several shards. What is unique within a shard is then counted across
    shards, by hash, so that nothing is missed.
 """
@@ -27,6 +28,8 @@ from quarry.llm.common import Batches, raw_texts, saved, with_columns
 from quarry.sources.tables import read_table
 
 PHRASE = 8
+#: Bits of the largest bitmap of row keys that tasks get: 16 MB, for 16 million rows.
+MOST_BITS = 2**27
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 #: An odd base and its inverse, modulo 2**64, and a number for each byte.
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -95,12 +98,46 @@ def phrase_table(docs: DataFrame, window: int) -> DataFrame:
     return docs.select("row_key", "text").mapInArrow(find, "row_key long, phrase long, first int, last int")
 
 
+def key_bitmap(keys: DataFrame) -> np.ndarray | None:
+    """A bit for every remainder that one of the ``row_key`` leaves, eight bits a key; none if there are too many keys."""
+    size = 1 << max(6, (8 * keys.count()).bit_length())
+    if size > MOST_BITS:
+        return None
+    words = keys.groupBy(F.expr(f"pmod(row_key, {size}L) div 64").alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(pmod(row_key, 64L) AS int))")).alias("bits")).toPandas()
+    bitmap = np.zeros(size // 64, np.int64)
+    bitmap[words["word"]] = words["bits"]
+    return bitmap.view(np.uint8)
+
+
+def marked(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``docs`` in two: all rows whose ``row_key`` is among ``keys`` with a few others, and the rest.
+
+    The rest need no join with anything that belongs to ``keys``, so their texts stay where they are. Every task gets a bitmap
+    of the keys. For more keys than ``MOST_BITS`` allows, there is no rest.
+    """
+    bitmap = key_bitmap(keys)
+    if bitmap is None:
+        return docs, None
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
+
+    def part(wanted: bool):
+        def pick(batches: Batches) -> Batches:
+            for batch in batches:
+                bit = batch.column("row_key").to_numpy() % (8 * len(bitmap))
+                yield batch.filter(pa.array((bitmap[bit // 8] >> (bit % 8) & 1) == wanted))
+
+        return docs.mapInArrow(pick, fields)
+
+    return part(True), part(False)
+
+
 def stretches(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
     """``phrase, part, parts, row_key, first, words``: the text under the windows of each wanted key phrase."""
     fields = ("phrase", "part", "parts", "first", "last")
     schema = pa.schema({"phrase": pa.int64(), "part": pa.int32(), "parts": pa.int32(), "row_key": pa.int64(),
                         "first": pa.int32(), "words": pa.binary()})
-    by_row = wanted.groupBy("row_key").agg(F.collect_list(F.struct(*fields)).alias("found"))
+    by_row = saved(wanted.groupBy("row_key").agg(F.collect_list(F.struct(*fields)).alias("found")), "wanted-stretches")
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
@@ -111,7 +148,8 @@ def stretches(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
                         for f in found]
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    return docs.select("row_key", "text").join(by_row, "row_key").select("row_key", "text", "found").mapInArrow(
+    texts, _ = marked(docs.select("row_key", "text"), by_row.select("row_key"))
+    return texts.join(by_row, "row_key").select("row_key", "text", "found").mapInArrow(
         cut, "phrase long, part int, parts int, row_key long, first int, words binary")
 
 
@@ -217,7 +255,11 @@ def without_recurring_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     keep = [c for c in docs.columns if c not in ("n_words", "n_removed", "kept")]
     # Rows with the same id and text are alike in all that matters here.
     keyed = docs.select(*keep, F.xxhash64("doc_id", "text").alias("row_key"))
-    runs = recurring_words(keyed, window)
+    runs = saved(recurring_words(keyed, window), "recurring-words")
+    some, rest = marked(keyed, runs.select("row_key"))
+    found = some.join(runs, "row_key", "left").select(*keep, "runs")
+    if rest is not None:
+        found = found.union(rest.select(*keep, F.lit(None).cast(runs.schema["runs"].dataType)))
 
     def remove(batches: Batches) -> Batches:
         for batch in batches:
@@ -235,7 +277,7 @@ def without_recurring_passages(docs: DataFrame, window: int = 35) -> DataFrame:
             yield with_columns(batch, added, keep)
 
     fields = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep]
-    return keyed.join(runs, "row_key", "left").select(*keep, "runs").mapInArrow(
+    return found.mapInArrow(
         remove, ", ".join([*fields, "n_words long, n_removed long, kept string"]))
 
 

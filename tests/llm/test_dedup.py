@@ -90,6 +90,16 @@ def test_recurring_windows_equal_brute_force(docs, shard_rows):
     assert got == want and want
 
 
+def test_bitmap_misses_no_row(spark, docs, monkeypatch):
+    keyed = docs.selectExpr("xxhash64(doc_id) AS row_key", "text")
+    keys = keyed.where("row_key % 3 = 0").select("row_key")
+    some, rest = passages.marked(keyed, keys)
+    assert some.count() + rest.count() == keyed.count() and some.count() < 0.6 * keyed.count()
+    assert rest.join(keys, "row_key", "left_semi").count() == 0
+    monkeypatch.setattr(passages, "MOST_BITS", 8)
+    assert passages.marked(keyed, keys) == (keyed, None)
+
+
 @pytest.mark.parametrize("piece", [1, 7, 1 << 20])
 def test_word_hashes_tell_words_apart(piece):
     text = " one two\ttwo\n\x0bone  on e \u00a0one \u00fcber ".encode()
