@@ -33,7 +33,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 AUTHORITY = re.compile(r"[^\s/?#<>\"'`|\\]+")
 USER = re.compile(r"[^@:]+(?::[^@]*)?@(.+)")
 NUMERIC_HOST = re.compile(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?::[0-9]+)?")
-IDENTIFIER = re.compile(r"(?:[ \t]*(?:number|no\.?|id|#|is|:|=))*[ \t]*([A-Za-z0-9](?:[ -]?[A-Za-z0-9]){5,33})(?![A-Za-z0-9])")
+IDENTIFIER = re.compile(r"(?:[ \t]*(?i:number|no\.?|id|#|is|:|=))*[ \t]*([A-Za-z0-9](?:[ -]?[A-Za-z0-9]){5,33})(?![A-Za-z0-9])")
 #: Characters of an IBAN by country code.
 IBAN_SIZES = {country: size for size, countries in {
     15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
@@ -71,7 +71,7 @@ def email_at(text: str, at: int, least: int) -> tuple[int, int] | None:
 def address_at(text: str, at: int) -> tuple[int, int] | None:
     """Bounds of a scheme and host if a user name or a numeric host makes them point to a person or machine."""
     start = at
-    while start and (text[start - 1].isascii() and text[start - 1].isalpha()) and at - start < 20:
+    while start and text[start - 1].isascii() and text[start - 1].isalpha():
         start -= 1
     authority = AUTHORITY.match(text, at + 3)
     if start == at or not authority:

@@ -2,7 +2,7 @@
 
 Assignments to credential names, cloud access keys and long hexadecimal strings are taken by their form. Other values
 that follow a credential cue are judged by what guessing them would cost. The value is cut into dictionary words, dates,
-repeats, keyboard walks and single characters so that the guesses multiply to the least possible number; an example
+repeated characters and groups, keyboard walks and single characters so that the guesses multiply to the least possible number; an example
 password such as "yourpassword" is cheap, a generated one is not. Where only a space stands between cue and value, as in
 running text ("token distribution"), the value also needs a digit.
 """
@@ -10,6 +10,7 @@ running text ("token distribution"), the value also needs a digit.
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 import re
 
@@ -32,7 +33,9 @@ ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CONTEXT = re.compile(r"(?<![a-z])(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_ -]?key|private[_ -]?key|credentials?|bearer)"
-                     r"[\"']?(?:(\x20{0,8}[:=]\x20{0,8}|\x20is\x20)|\x20)[\"']?([^\s\"'<>,;]{8,})", re.ASCII | re.IGNORECASE)
+                     r"[\"']?(?:([\x20\t]*[:=][\x20\t]*|\x20is\x20)|\x20)[\"']?([^\s\"'<>,;]+)", re.ASCII | re.IGNORECASE)
+#: What stands for a value: a web address without a user name, or a place that a program fills in.
+NO_VALUE = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*://[^@]*|\{\{.*|[$%#@]?[{(\[].*[})\]]|%[A-Za-z_]+%")
 DATE = re.compile(r"(?:19|20)[0-9]{2}(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12][0-9]|3[01]))?)?"
                   r"|(?:0[1-9]|[12][0-9]|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)[0-9]{2}")
 KEY_ROWS = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./")
@@ -79,6 +82,10 @@ def guess_cost(value: str, ranks: dict[str, int]) -> float:
 
     near = neighbours()
     repeats, walks = runs(lambda i: value[i] == value[i + 1]), runs(lambda i: lower[i:i + 2] in near)
+    typed = [0.0, *itertools.accumulate(math.log10(alphabet(c)) for c in value)]
+    # For each length of a group, up to where the value goes on as it does a group later.
+    groups = {size: runs(lambda i, size=size: value[i] == value[i + size:i + size + 1])
+              for size in range(2, min(LONGEST_WORD, n // 2) + 1)}
     for i in range(n):
         here = best[i] + (math.log10(2) if i else 0.0)
         options = [(i + 1, math.log10(alphabet(value[i])) - (math.log10(2) if i else 0.0))]
@@ -90,6 +97,10 @@ def guess_cost(value: str, ranks: dict[str, int]) -> float:
             options.append((date.end(), DATE_COST))
         if repeats[i] - i >= 3:
             options.append((repeats[i], math.log10(alphabet(value[i]) * (repeats[i] - i))))
+        for size, same in groups.items():
+            if same[i] - i > size:
+                end = same[i] - 1 + size
+                options.append((end, typed[i + size] - typed[i] + math.log10((end - i) / size)))
         if walks[i] - i >= 3:
             options.append((walks[i], math.log10(47 * 4 * (walks[i] - i))))
         for end, cost in options:
@@ -106,7 +117,7 @@ def find_secrets(text: str, ranks: dict[str, int]) -> list[Span]:
     for found in CONTEXT.finditer(text):
         start, end = found.span(2)
         value = found[2].rstrip(".:!?)")
-        named = found[1] or any(c.isdigit() for c in value)
+        named = (found[1] or any(c.isdigit() for c in value)) and not NO_VALUE.fullmatch(found[2].rstrip(".:!?"))
         if named and not any(a < end and start < b for _, a, b in known) and guess_cost(value, ranks) >= HARD_TO_GUESS:
             spans.append(("value", start, start + len(value)))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
