@@ -29,8 +29,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
     What is left of a copy may be a few words; below the quality rules' least number of words it goes too. Documents that lose
     no line stay as they are, whatever their length; rows that share an id are told apart.
     """
-    left = lines.without_repeated_lines(docs.withColumn("_whole", F.col("text")))
-    return left.where(F.col("text").eqNullSafe(F.col("_whole")) | (word_count(F.col("text")) >= MIN_WORDS)).drop("_whole")
+    left = lines.without_repeated_lines(docs.withColumn("_length", F.length("text")))
+    whole = F.length("text").eqNullSafe(F.col("_length"))
+    return left.where(whole | (word_count(F.col("text")) >= MIN_WORDS)).drop("_length")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
