@@ -98,6 +98,10 @@ JOBS: dict[str, Job] = {
     "batch_price_stamp": post_streams.batch_price_stamp,
     "batch_preview_sql": post_streams.batch_preview_sql,
     "log_sessions": logs.log_sessions,
+    "log_page_transitions": logs.log_page_transitions,
+    "log_weekly_hosts": logs.log_weekly_hosts,
+    "ballot_precinct_outliers": election.ballot_precinct_outliers,
+    "member_clustering": social.member_clustering,
     "log_error_rate_stream": log_streams.log_error_rate_stream,
     "follow_pagerank": social.follow_pagerank,
     "follow_suggestions": social.follow_suggestions,

@@ -144,6 +144,31 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             .select("id", F.coalesce("component", "id").alias("component")))
 
 
+def contact_counts(edges: DataFrame) -> DataFrame:
+    """``(id, n_contacts, n_triangles)`` of every vertex with a contact, edges taken as undirected and each pair once.
+
+    Every pair points from the end with fewer contacts to the one with more, ties by id. A vertex then points to at most
+    sqrt(2 m) others in a graph of m pairs, however many contacts it has, so its list of them stays small. Each triangle
+    shows up once, as an element that the lists of a pair's two ends have in common.
+    """
+    pairs = _canonical(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    degrees = _both_ways(pairs).groupBy("u").agg(F.count(F.lit(1)).alias("n_contacts"))
+    hi = degrees.select(F.col("u").alias("hi"), F.col("n_contacts").alias("n_hi"))
+    lo = degrees.select(F.col("u").alias("lo"), F.col("n_contacts").alias("n_lo"))
+    up = F.col("n_hi") < F.col("n_lo")
+    directed = pairs.join(hi, "hi").join(lo, "lo").select(
+        F.when(up, F.col("hi")).otherwise(F.col("lo")).alias("u"), F.when(up, F.col("lo")).otherwise(F.col("hi")).alias("v"))
+    lists = directed.groupBy("u").agg(F.collect_list("v").alias("to"))
+    shared = (directed.join(lists, "u").join(lists.select(F.col("u").alias("v"), F.col("to").alias("to_v")), "v")
+              .select("u", "v", F.array_intersect("to", "to_v").alias("common")).where(F.size("common") > 0))
+    corners = shared.select(F.explode(F.array(F.struct(F.col("u").alias("id"), F.size("common").alias("n")),
+                                              F.struct(F.col("v").alias("id"), F.size("common").alias("n")))).alias("c")
+                            ).select("c.*").union(shared.select(F.explode("common"), F.lit(1)))
+    triangles = corners.groupBy("id").agg(F.sum("n").alias("n_triangles"))
+    return (degrees.withColumnRenamed("u", "id").join(triangles, "id", "left")
+            .select("id", "n_contacts", F.coalesce("n_triangles", F.lit(0)).cast("bigint").alias("n_triangles")))
+
+
 def map_vertices(vertices: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Rewrite vertex attributes; edges are unchanged."""
     return vertices.withColumns(columns)

@@ -28,3 +28,23 @@ def sessions(events: DataFrame, key: str, ts: str, pause: str = "30 MINUTES") ->
     runs = instants.select(key, F.to_date(ts).alias("_day"), F.col(ts).alias("session_start"),
                            F.col(ts).alias("session_end"), "n")
     return _join_runs(_join_runs(runs, [key, "_day"], pause).drop("_day"), [key], pause)
+
+
+def session_steps(events: DataFrame, key: str, ts: str, tie: str, value: str, pause: str = "30 MINUTES") -> DataFrame:
+    """``from_value, to_value``: every event and the next one of the same session, by ``ts``, then ``tie``.
+
+    Events are put in order within each minute of a key. Only the first and last of every such minute are then put in order
+    over the whole key, so a key with a large part of all events is still spread over many tasks.
+    """
+    rows = events.select(F.col(key).alias("_key"), F.col(ts).alias("_ts"), F.col(tie).alias("_tie"),
+                         F.col(value).alias("from_value"), F.date_trunc("MINUTE", ts).alias("_minute"))
+    order = Window.partitionBy("_key", "_minute").orderBy("_ts", "_tie")
+    placed = rows.withColumns({"_next": F.lead(F.struct("_ts", F.col("from_value").alias("value"))).over(order),
+                               "_first": F.lag("_ts").over(order).isNull()})
+    within = placed.where(F.col("_next").isNotNull()).select("from_value", F.col("_next.value").alias("to_value"))
+    ends = placed.where(F.col("_first") | F.col("_next").isNull())
+    onward = Window.partitionBy("_key").orderBy("_ts", "_tie")
+    across = (ends.withColumns({"_to": F.lead("from_value").over(onward), "_to_ts": F.lead("_ts").over(onward)})
+              .where(F.col("_next").isNull() & (F.col("_to_ts") < F.col("_ts") + F.expr(f"INTERVAL {pause}")))
+              .select("from_value", F.col("_to").alias("to_value")))
+    return within.unionByName(across)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numbers import trimmed_int32
 from quarry.operators.topk import top_k, top_k_per_group
-from quarry.operators.relational import conform
+from quarry.operators.relational import conform, query_global_view
 from quarry.session import checkpoint_dir, new_output_path
 from quarry.sources.files import read_json_inferred
 from quarry.sources.records import infer_json_schema, json_field, parse_json_records
@@ -107,6 +107,33 @@ def precinct_winners(spark: SparkSession, path: str) -> DataFrame:
         "best.*", F.try_divide(F.col("winner_votes").cast("double"), F.col("all").cast("double")).alias("share"))
 
 
+LOCALITY_SHARES = """
+SELECT locality_name, candidate_name, total / sum(total) OVER (PARTITION BY locality_name) AS share
+FROM global_temp.locality_votes WHERE total > 0"""
+
+
+def precinct_outliers(df: DataFrame) -> DataFrame:
+    """How far the vote in each physical precinct departs from that of its locality.
+
+    With n votes in the precinct and a share q of the locality's votes, a candidate is expected to get n q. The sum of
+    (total - n q)^2 / (n q) over all the locality's candidates equals that of total^2 / (n q), less n; candidates without a
+    vote in the precinct add nothing to the latter, so no rows have to be made up for them. The totals per locality are
+    published as the global view ``locality_votes``, and the shares are read from it in another session.
+    """
+    fields = with_fields(df, "locality_name", "precinct_name", "precinct_code", "candidate_name", "total_votes")
+    physical = with_votes(fields).where(trimmed_int32(F.col("precinct_code")).isNotNull())
+    names = ["locality_name", "candidate_name"]
+    total = F.sum("votes").cast("bigint").alias("total")
+    precincts = physical.groupBy(*names, "precinct_name").agg(total)
+    shares = query_global_view(physical.groupBy(*names).agg(total), "locality_votes", LOCALITY_SHARES)
+    same = [F.col(f"p.{c}").eqNullSafe(F.col(f"s.{c}")) for c in names]
+    rows = precincts.alias("p").join(shares.alias("s"), same).select("p.*", "share")
+    sums = rows.groupBy("locality_name", "precinct_name").agg(
+        F.sum("total").alias("n_votes"), F.sum(F.col("total").cast("double") * F.col("total") / F.col("share")).alias("_squares"))
+    deviation = F.greatest(F.col("_squares") / F.col("n_votes") - F.col("n_votes"), F.lit(0.0))
+    return sums.where("n_votes > 0").select("locality_name", "precinct_name", "n_votes", F.round(deviation, 6).alias("deviation"))
+
+
 SUMMARY = "candidate_name string, total bigint"
 
 
@@ -148,6 +175,10 @@ def ballot_top_precinct(spark, root):
     return top_precinct(records(spark, root))
 
 
+def ballot_precinct_outliers(spark, root):
+    return precinct_outliers(records(spark, root))
+
+
 def election_summary_json(spark, root):
     """Votes per candidate, largest first, saved as JSON lines in place of an earlier summary, and read back.
 
@@ -194,6 +225,19 @@ BALLOT_VOTES_CAST_SQL = _FIELDS + "SELECT record_id, total_votes, votes AS total
 BALLOT_TOP_PRECINCT_SQL = _FIELDS + """
 SELECT precinct_name, sum(votes)::BIGINT AS total FROM r WHERE numeric_code GROUP BY precinct_name
 ORDER BY total DESC NULLS LAST, precinct_name COLLATE "C" NULLS FIRST LIMIT 1"""
+BALLOT_PRECINCT_OUTLIERS_SQL = _FIELDS + """, k AS (
+  SELECT record->>'$.locality_name' AS l, r.precinct_name AS p, r.candidate_name AS c, r.votes
+  FROM r JOIN ballot_records USING (record_id) WHERE numeric_code),
+loc AS (SELECT l, c, sum(votes) AS total FROM k GROUP BY l, c HAVING sum(votes) > 0),
+sh AS (SELECT l, c, total::DOUBLE / sum(total) OVER (PARTITION BY l) AS q FROM loc),
+pc AS (SELECT l, p, c, coalesce(sum(votes), 0) AS total FROM k GROUP BY l, p, c),
+n AS (SELECT pc.l, pc.p, sum(pc.total) AS n FROM pc JOIN sh ON pc.l IS NOT DISTINCT FROM sh.l
+      AND pc.c IS NOT DISTINCT FROM sh.c GROUP BY pc.l, pc.p HAVING sum(pc.total) > 0)
+SELECT n.l AS locality_name, n.p AS precinct_name, n.n::BIGINT AS n_votes,
+  round(sum(power(coalesce(pc.total, 0) - n.n * sh.q, 2) / (n.n * sh.q)), 6) AS deviation
+FROM n JOIN sh ON n.l IS NOT DISTINCT FROM sh.l
+LEFT JOIN pc ON pc.l IS NOT DISTINCT FROM n.l AND pc.p IS NOT DISTINCT FROM n.p AND pc.c IS NOT DISTINCT FROM sh.c
+GROUP BY ALL"""
 PRECINCT_WINNERS_SQL = """
 WITH f AS (SELECT record->>'$.locality_name' AS locality_name, record->>'$.precinct_name' AS precinct_name,
     record->>'$.candidate_name' AS candidate_name,

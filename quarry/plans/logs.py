@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.sessions import sessions
+from quarry.operators.reach import add_daily_keys, distinct_keys_within
+from quarry.operators.sessions import session_steps, sessions
 from quarry.operators.topk import count_top_k, top_k
 from quarry.session import new_output_path
 from quarry.sources.access_log import PARSED_COLUMNS, parse_access_log
@@ -129,6 +130,16 @@ def daily_requests_per_host(log: DataFrame, days: int = DAY_LIMIT) -> DataFrame:
     return top_k(result, [F.asc("day")], days)
 
 
+def page_transitions(log: DataFrame) -> DataFrame:
+    """How often each endpoint is followed by each other one within a session, and its share of all steps from there."""
+    steps = session_steps(log, "host", "ts", "line_id", "endpoint")
+    pairs = steps.groupBy(F.col("from_value").alias("from_endpoint"), F.col("to_value").alias("to_endpoint")).agg(
+        F.count(F.lit(1)).alias("n_steps"))
+    totals = pairs.groupBy("from_endpoint").agg(F.sum("n_steps").alias("_all"))
+    return pairs.join(totals, "from_endpoint").select(
+        "from_endpoint", "to_endpoint", "n_steps", (F.col("n_steps") / F.col("_all")).alias("share"))
+
+
 def _not_found(log: DataFrame) -> DataFrame:
     return log.where(F.col("status") == 404)
 
@@ -237,6 +248,17 @@ def log_sessions(spark, root):
     return found.withColumnRenamed("n", "n_requests")
 
 
+def log_page_transitions(spark, root):
+    return page_transitions(valid_log(spark, root))
+
+
+def log_weekly_hosts(spark, root):
+    """For each date, about how many hosts came within the seven days up to it, from stored daily sketches."""
+    store = new_output_path(spark, "daily_hosts")
+    add_daily_keys(valid_log(spark, root), "host", "ts", store)
+    return distinct_keys_within(spark, store).withColumnRenamed("n", "n_hosts")
+
+
 def log_unique_hosts(spark, root):
     return unique_hosts(valid_log(spark, root))
 
@@ -345,6 +367,14 @@ LOG_SESSIONS_SQL = _LOG + """, g AS (
   SELECT host, ts, coalesce(ts >= lag(ts) OVER (PARTITION BY host ORDER BY ts) + INTERVAL 30 MINUTE, true)::INT AS opens FROM log),
 s AS (SELECT host, ts, sum(opens) OVER (PARTITION BY host ORDER BY ts) AS no FROM g)
 SELECT host, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_requests FROM s GROUP BY host, no"""
+LOG_PAGE_TRANSITIONS_SQL = _LOG + """, s AS (
+  SELECT endpoint AS f, lead(endpoint) OVER w AS t, lead(ts) OVER w < ts + INTERVAL 30 MINUTE AS same
+  FROM log WINDOW w AS (PARTITION BY host ORDER BY ts, line_id)),
+p AS (SELECT f, t, count(*) AS n FROM s WHERE same GROUP BY f, t)
+SELECT f AS from_endpoint, t AS to_endpoint, n AS n_steps, n / sum(n) OVER (PARTITION BY f) AS share FROM p"""
+LOG_WEEKLY_HOSTS_EXACT_SQL = _LOG + """, d AS (SELECT DISTINCT ts::DATE AS day, host FROM log)
+SELECT a.day, count(DISTINCT b.host) AS n_hosts FROM (SELECT DISTINCT day FROM d) a
+JOIN d b ON b.day BETWEEN a.day - 6 AND a.day GROUP BY a.day"""
 LOG_ERROR_RATE_SQL = _LOG + """
 SELECT w - INTERVAL 5 MINUTE * b AS window_start, count(*) AS n_requests, count(*) FILTER (WHERE status >= 400) AS n_errors
 FROM (SELECT time_bucket(INTERVAL 5 MINUTE, ts) AS w, status FROM log) CROSS JOIN (VALUES (0), (1)) v(b) GROUP BY 1"""

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.graph import (aggregate_messages, build_vertices, connected_components, degree_profile,
-                                    in_degrees, out_degrees, subgraph)
+from quarry.operators.graph import (aggregate_messages, build_vertices, connected_components, contact_counts,
+                                    degree_profile, in_degrees, out_degrees, subgraph)
 from quarry.operators.ranking import follow_suggestions as suggest, pagerank
 from quarry.sources.tables import read_table
 
@@ -69,6 +69,15 @@ def mutual_follow_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             .select("id", F.coalesce("n_mutual", F.lit(0)).cast("bigint").alias("n_mutual")))
 
 
+def clustering(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """How close-knit every person's circle is: the part of all pairs of their contacts that are in contact themselves."""
+    n = F.coalesce("n_contacts", F.lit(0)).cast("bigint")
+    found = vertices.select("id", "name").join(contact_counts(edges), "id", "left").select(
+        "id", "name", n.alias("n_contacts"), F.coalesce("n_triangles", F.lit(0)).cast("bigint").alias("n_triangles"))
+    pairs = F.col("n_contacts").cast("double") * (F.col("n_contacts") - 1) / 2
+    return found.withColumn("clustering", F.when(F.col("n_contacts") > 1, F.col("n_triangles") / pairs))
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 
@@ -120,6 +129,10 @@ def member_mutual_follows(spark, root):
     return mutual_follow_counts(*graph(spark, root))
 
 
+def member_clustering(spark, root):
+    return clustering(*graph(spark, root))
+
+
 def follow_pagerank(spark, root):
     """How much attention flows to every person of the graph."""
     vertices, edges = graph(spark, root)
@@ -174,6 +187,14 @@ SENIOR_MEMBERS_SQL = _V + "SELECT id, name, age FROM v WHERE age >= 30"
 MEMBER_MUTUAL_FOLLOWS_SQL = _V + """, p AS (SELECT DISTINCT src, dst FROM follows WHERE src <> dst),
 m AS (SELECT p.src AS id, count(*) AS n FROM p JOIN p q ON q.src = p.dst AND q.dst = p.src GROUP BY p.src)
 SELECT v.id, coalesce(m.n, 0)::BIGINT AS n_mutual FROM v LEFT JOIN m USING (id)"""
+MEMBER_CLUSTERING_SQL = _V + """, p AS (
+  SELECT DISTINCT a, b FROM (SELECT src AS a, dst AS b FROM follows UNION ALL SELECT dst, src FROM follows) WHERE a <> b),
+n AS (SELECT a AS id, count(*) AS n FROM p GROUP BY a),
+t AS (SELECT x.a AS id, count(*) AS n FROM p x JOIN p y ON y.a = x.b JOIN p z ON z.a = x.a AND z.b = y.b
+      WHERE x.b < y.b GROUP BY x.a)
+SELECT v.id, v.name, coalesce(n.n, 0)::BIGINT AS n_contacts, coalesce(t.n, 0)::BIGINT AS n_triangles,
+  CASE WHEN n.n > 1 THEN coalesce(t.n, 0) / (n.n * (n.n - 1) / 2) END AS clustering
+FROM v LEFT JOIN n USING (id) LEFT JOIN t USING (id)"""
 FOLLOW_SUGGESTIONS_SQL = """
 WITH p AS (SELECT DISTINCT src, dst FROM follows WHERE src <> dst),
 c AS (SELECT a.src AS member_id, b.dst AS suggested_id, count(*) AS n_common FROM p a JOIN p b ON b.src = a.dst

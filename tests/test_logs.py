@@ -1,5 +1,7 @@
 import pytest
 
+from quarry.operators.reach import add_daily_keys, distinct_keys_within
+from quarry.operators.sessions import session_steps
 from quarry.plans import logs
 from quarry.sources.access_log import parse_access_log
 from tests.helpers import assert_same, duck_rows
@@ -24,6 +26,7 @@ REPORTS = [
     ("log_reject_sample", ["line_id", "line"]),
     ("log_top_hosts", ["host", "n"]),
     ("log_hourly_requests", ["hour", "n"]),
+    ("log_page_transitions", ["from_endpoint", "to_endpoint", "n_steps", "share"]),
 ]
 
 
@@ -55,6 +58,34 @@ def test_approx_hosts_within_bound(spark, mid_root):
         assert abs(r.n_hosts - daily[r.day]) <= 0.05 * daily[r.day]
 
 
+def test_weekly_hosts_within_bound(spark, mid_root):
+    exact = dict(duck_rows(mid_root, logs.LOG_WEEKLY_HOSTS_EXACT_SQL))
+    found = {r.day: r.n_hosts for r in logs.log_weekly_hosts(spark, mid_root).collect()}
+    assert found.keys() == exact.keys()
+    assert all(abs(n - exact[day]) <= max(1, 0.05 * exact[day]) for day, n in found.items())
+
+
+def test_daily_keys_are_added_without_the_earlier_events(spark, tmp_path):
+    store = str(tmp_path / "daily")
+    first = spark.sql("""SELECT * FROM VALUES ('a', TIMESTAMP '2026-07-01 23:59:59'), ('b', TIMESTAMP '2026-07-01 10:00:00'),
+      (NULL, TIMESTAMP '2026-07-03 10:00:00') AS t(host, ts)""")
+    later = spark.sql("""SELECT * FROM VALUES ('a', TIMESTAMP '2026-07-07 00:00:00'), ('c', TIMESTAMP '2026-07-08 10:00:00'),
+      ('d', TIMESTAMP '2026-07-01 09:00:00') AS t(host, ts)""")
+    for batch in (first, later, later):  # a batch that is added twice changes nothing
+        add_daily_keys(batch, "host", "ts", store)
+    found = {r.day.day: r.n for r in distinct_keys_within(spark, store).collect()}
+    assert found == {1: 3, 7: 3, 8: 2}
+
+
+def test_steps_cross_minutes_and_end_with_the_session(spark):
+    events = spark.sql("""SELECT * FROM VALUES
+      ('h', TIMESTAMP '2026-07-01 23:59:10', 2, 'b'), ('h', TIMESTAMP '2026-07-01 23:59:10', 1, 'a'),
+      ('h', TIMESTAMP '2026-07-02 00:20:00', 3, 'c'), ('h', TIMESTAMP '2026-07-02 00:50:00', 4, 'd'),
+      ('i', TIMESTAMP '2026-07-02 00:50:01', 5, 'e'), ('h', TIMESTAMP '2026-07-02 01:19:59', 6, 'd') AS t(host, ts, id, page)""")
+    steps = session_steps(events, "host", "ts", "id", "page").collect()
+    assert sorted(map(tuple, steps)) == [("a", "b"), ("b", "c"), ("d", "d")]
+
+
 def test_grammar_cases(spark):
     # Made-up log lines for the test, each probing one grammar rule.
     lines = [

@@ -18,6 +18,7 @@ CASES = [
     (social.avg_follower_age, social.AVG_FOLLOWER_AGE_SQL, ["id", "name", "avg_age"]),
     (social.senior_components, social.SENIOR_COMPONENTS_SQL, ["id", "name", "component"]),
     (social.member_mutual_follows, social.MEMBER_MUTUAL_FOLLOWS_SQL, ["id", "n_mutual"]),
+    (social.member_clustering, social.MEMBER_CLUSTERING_SQL, ["id", "name", "n_contacts", "n_triangles", "clustering"]),
     (social.senior_members, social.SENIOR_MEMBERS_SQL, ["id", "name", "age"]),
 ]
 

@@ -13,6 +13,8 @@ CASES = [
     (election.ballot_votes_total, election.BALLOT_VOTES_TOTAL_SQL, ["total"]),
     (election.ballot_votes_cast, election.BALLOT_VOTES_CAST_SQL, ["record_id", "total_votes", "total_votes_int"]),
     (election.ballot_top_precinct, election.BALLOT_TOP_PRECINCT_SQL, ["precinct_name", "total"]),
+    (election.ballot_precinct_outliers, election.BALLOT_PRECINCT_OUTLIERS_SQL,
+     ["locality_name", "precinct_name", "n_votes", "deviation"]),
     (election.election_summary_json, election.ELECTION_SUMMARY_JSON_SQL, ["candidate_name", "total"]),
     (members.members_teenagers, members.MEMBERS_TEENAGERS_SQL, ["member_id", "name", "age"]),
     (members.members_age_plus_one, members.MEMBERS_AGE_PLUS_ONE_SQL, ["member_id", "name", "age", "age_next"]),
