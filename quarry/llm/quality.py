@@ -141,7 +141,8 @@ def judged(docs: DataFrame, model_file: str, bands: Mapping[str, tuple[float, fl
     limits = saved(rows.where("NOT base_failed").groupBy(language).agg(*quartiles), "quality-bands")
     if limits.count() <= MOST_BROADCAST:  # one row per language
         limits = F.broadcast(limits)
-    inside, scatter = F.lit(True), F.sqrt(1 + SCATTER_WORDS / F.col("n_words"))
+    # Spark may evaluate this for texts without words as well, although they have failed already.
+    inside, scatter = F.lit(True), F.sqrt(1 + SCATTER_WORDS / F.greatest("n_words", F.lit(1)))
     for name, (width, least) in bands.items():
         low, high = F.col(f"limits.{name}")[0], F.col(f"limits.{name}")[1]
         reach = width * F.greatest(high - low, F.lit(least)) * scatter

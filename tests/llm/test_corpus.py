@@ -29,6 +29,15 @@ def test_good_documents_stay(spark, mid_root):
     assert found.where("base_failed AND kept").count() == 0
 
 
+def test_texts_without_words_are_not_kept(spark):
+    # Made-up texts: none, empty, white space, and one that passes.
+    rows = [(1, None), (2, ""), (3, " \n\t "), (4, " ".join(f"word{i}" for i in range(40)))]
+    docs = spark.createDataFrame([(*r, "en") for r in rows], "doc_id long, text string, lang string")
+    found = quality.judged(docs, tokenizer_file(quality.VOCABULARY)).collect()
+    assert {r.doc_id: (r.n_words, r.base_failed, r.kept) for r in found} == {
+        1: (0, True, False), 2: (0, True, False), 3: (0, True, False), 4: (40, False, True)}
+
+
 def test_targets():
     assert mixing.target_sizes([100, 100, 100], [5, 2, 1]) == [187.5, 75.0, 37.5]
     assert mixing.target_sizes([10, 100, 100], [5, 2, 1]) == [30.0, 120.0, 60.0]
