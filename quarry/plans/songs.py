@@ -8,7 +8,7 @@ artist are never linked, and every link appears in both directions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import strict_int
@@ -41,7 +41,7 @@ def decode_tag_ids(items: DataFrame, dictionary: DataFrame) -> DataFrame:
     ids = items.select("song_id", F.explode("ids").alias("piece")).select(
         "song_id", strict_int(F.col("piece"), signed=False).alias("tag_id")).where(F.col("tag_id").isNotNull())
     names = ids.join(dictionary, "tag_id").groupBy("song_id").agg(F.collect_set("name").alias("names"))
-    return (items.join(names, "song_id", "left")
+    return (items.join(names.hint("merge"), "song_id", "left")  # names grow with the songs: too many to broadcast
             .select("song_id", "title", "artist",
                     F.coalesce(F.array_sort("names"), F.array().cast("array<string>")).alias("tags")))
 
@@ -72,24 +72,32 @@ def song_tag_sets_from_files(spark: SparkSession, catalogue: str, tag_lines: str
 def similar_pairs(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Ordered pairs (both directions) of songs with Jaccard above ``threshold``.
 
-    Songs with the same title and the same artist are never paired. The tag sets are read by
-    several branches of the join (token frequencies, prefixes, verification, names), so they
-    are saved once to the checkpoint folder instead of being decoded again for each branch.
+    Songs with the same title and the same artist are never paired. Those that have equal tags as well are alike to every
+    other song, so they are compared as one, under their lowest id, and filled in at the end: copies are never paired with
+    each other first. The tag sets are read by several branches of the join, so they are saved once to the checkpoint folder.
     """
     checkpoint_dir(sets.sparkSession)
-    sets = sets.checkpoint()
-    pairs = set_similarity_pairs(sets, "song_id", "tags", threshold)
-    info = sets.select("song_id", "title", "artist")
-    a = info.select(F.col("song_id").alias("src"), F.col("title").alias("src_title"), F.col("artist").alias("src_artist"))
-    b = info.select(F.col("song_id").alias("dst"), F.col("title").alias("dst_title"), F.col("artist").alias("dst_artist"))
-    named = pairs.join(a, "src").join(b, "dst").where(
-        (F.col("src_title") != F.col("dst_title")) | (F.col("src_artist") != F.col("dst_artist")))
-    cols = ["src", "src_title", "src_artist", "dst", "dst_title", "dst_artist", "jaccard"]
-    forward = named.select(*cols)
-    backward = named.select(F.col("dst").alias("src"), F.col("dst_title").alias("src_title"),
-                            F.col("dst_artist").alias("src_artist"), F.col("src").alias("dst"),
-                            F.col("src_title").alias("dst_title"), F.col("src_artist").alias("dst_artist"), "jaccard")
-    return forward.union(backward)
+    sets = sets.where(F.size("tags") > 0).checkpoint()
+    works = sets.groupBy("title", "artist", "tags").agg(F.min("song_id").alias("work")).checkpoint()
+    w, c = works.alias("w"), sets.alias("c")
+    same = (F.col("w.tags") == F.col("c.tags")) & F.col("w.title").eqNullSafe(F.col("c.title")) & F.col("w.artist").eqNullSafe(F.col("c.artist"))
+    copies = c.join(w.hint("merge"), same).select("work", "song_id").checkpoint()
+
+    def side(name: str) -> DataFrame:
+        return works.select(F.col("work").alias(name), F.struct("title", "artist").alias(f"{name}_song")).hint("merge")
+
+    pairs = set_similarity_pairs(works, "work", "tags", threshold).join(side("src"), "src").join(side("dst"), "dst").where(
+        "src_song.title <> dst_song.title OR src_song.artist <> dst_song.artist")
+    for name in ("src", "dst"):
+        ids = copies.select(F.col("work").alias(name), F.col("song_id").alias(f"{name}_id")).hint("merge")
+        pairs = pairs.join(ids, name)
+
+    def link(src: str, dst: str) -> Column:
+        return F.struct(F.col(f"{src}_id").alias("src"), F.col(f"{src}_song.title").alias("src_title"),
+                        F.col(f"{src}_song.artist").alias("src_artist"), F.col(f"{dst}_id").alias("dst"),
+                        F.col(f"{dst}_song.title").alias("dst_title"), F.col(f"{dst}_song.artist").alias("dst_artist"), "jaccard")
+
+    return pairs.select(F.inline(F.array(link("src", "dst"), link("dst", "src"))))
 
 
 def tag_popularity(sets: DataFrame) -> DataFrame:

@@ -92,3 +92,19 @@ def test_join_equals_brute_force_on_large_near_copies(spark):
     df = spark.createDataFrame(rows, "id long, s array<string>")
     got = {(r.src, r.dst) for r in set_similarity_pairs(df, "id", "s", 0.7).collect()}
     assert got == want and len(want) > 20
+
+
+def test_no_table_of_songs_is_broadcast(spark, small_root):
+    # Arrays of tags are far larger than Spark's estimate, so a broadcast of them would not stay small.
+    plan = songs.similar_songs_graph(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_copies_link_to_other_songs_but_not_to_each_other(spark):
+    # Made-up songs: copies under other ids, and a song of the same tags with another artist.
+    tags = ["a", "b", "c", "d"]
+    rows = [(i, "Song", "Ann", tags) for i in range(5)] + [(9, "Song", "Bob", tags), (10, "Tune", "Cid", tags + ["e"])]
+    sets = spark.createDataFrame(rows, "song_id long, title string, artist string, tags array<string>")
+    got = sorted((r.src, r.dst, r.jaccard) for r in songs.similar_pairs(sets).collect())
+    links = [(i, 9, 1.0) for i in range(5)] + [(i, 10, 0.8) for i in (*range(5), 9)]
+    assert got == sorted(links + [(b, a, j) for a, b, j in links])
