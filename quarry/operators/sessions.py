@@ -1,8 +1,8 @@
 """Sessions: runs of events of one key that no long pause interrupts.
 
-A very busy key would put all its events into one sorted window. Events are therefore counted per instant first (in every
-task, before the shuffle), joined to runs within each day, and only these runs, at most a few dozen per key and day, are
-joined across midnight.
+A very busy key would put all its events into one sorted window. Events are therefore grouped by stretches of time as long as
+the pause first (in every task, before the shuffle): two events of one stretch always belong to one session. Only the
+stretches, at most a few dozen per key and day for a pause of half an hour, are put in order and joined.
 """
 
 from __future__ import annotations
@@ -11,23 +11,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _join_runs(runs: DataFrame, keys: list[str], pause: str) -> DataFrame:
-    """Runs of equal ``keys`` that start less than ``pause`` after the one before them become one."""
-    order = Window.partitionBy(*keys).orderBy("session_start")
-    before = F.lag("session_end").over(order)
-    opens = before.isNull() | (F.col("session_start") >= before + F.expr(f"INTERVAL {pause}"))
-    numbered = runs.withColumn("_opens", opens.cast("int")).withColumn("_no", F.sum("_opens").over(order))
-    return numbered.groupBy(*keys, "_no").agg(
-        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-        F.sum("n").alias("n")).drop("_no")
-
-
 def sessions(events: DataFrame, key: str, ts: str, pause: str = "30 MINUTES") -> DataFrame:
     """``key, session_start, session_end, n``: an event ``pause`` or more after its key's previous one opens a session."""
-    instants = events.groupBy(key, ts).agg(F.count(F.lit(1)).alias("n"))
-    runs = instants.select(key, F.to_date(ts).alias("_day"), F.col(ts).alias("session_start"),
-                           F.col(ts).alias("session_end"), "n")
-    return _join_runs(_join_runs(runs, [key, "_day"], pause).drop("_day"), [key], pause)
+    # Events without a time form a stretch of their own.
+    known = F.coalesce(F.col(ts), F.lit("1970-01-01").cast(events.schema[ts].dataType))
+    runs = events.groupBy(key, F.col(ts).isNull().alias("_unknown"), F.window(known, pause).alias("_stretch")).agg(
+        F.min(ts).alias("session_start"), F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("n"))
+    order, wait = Window.partitionBy(key).orderBy("session_start"), F.expr(f"INTERVAL {pause}")
+    start, end = F.col("session_start"), F.col("session_end")
+    before, after = F.lag("session_end").over(order), F.lead("session_start").over(order)
+    placed = runs.select(key, "session_start", "session_end", "n", F.sum("n").over(order).alias("_sum"),
+                         (before.isNull() | (start >= before + wait)).alias("_opens"),
+                         (after.isNull() | end.isNull() | (after >= end + wait)).alias("_closes"))
+    # The first and last stretch of a session hold all there is to know of it, so nothing has to be grouped again.
+    bounds = placed.where("_opens OR _closes").withColumns(
+        {"_end": F.lead("session_end").over(order), "_total": F.lead("_sum").over(order)})
+    return bounds.where("_opens").select(
+        key, "session_start", F.when(F.col("_closes"), end).otherwise(F.col("_end")).alias("session_end"),
+        (F.when(F.col("_closes"), F.col("_sum")).otherwise(F.col("_total")) - F.col("_sum") + F.col("n")).alias("n"))
 
 
 def session_steps(events: DataFrame, key: str, ts: str, tie: str, value: str, pause: str = "30 MINUTES") -> DataFrame:

@@ -45,6 +45,16 @@ def test_sessions_split_at_the_pause_and_cross_midnight(spark):
     assert sessions(spark.createDataFrame([], "host string, ts timestamp_ntz"), "host", "ts").count() == 0
 
 
+def test_sessions_shuffle_stretches_once(spark):
+    # Made-up requests: one a second for two hours, then one after a pause.
+    start = dt.datetime(2024, 5, 1, 23, 0)
+    times = [start + dt.timedelta(seconds=i) for i in (*range(7200), 9000)]
+    found = sessions(spark.createDataFrame([("a", t) for t in times] + [("a", None)], "host string, ts timestamp_ntz"), "host", "ts")
+    assert sorted(r.n for r in found.collect()) == [1, 1, 7200]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("HashAggregate") == 2 and plan.count("Exchange hashpartitioning") <= 2
+
+
 def test_pagerank_solves_its_equation(spark):
     rng = np.random.default_rng(3)
     n, edges = 60, [(int(a), int(b)) for a, b in rng.integers(0, 50, (200, 2))] + [(i, 0) for i in range(1, 50)]
