@@ -114,6 +114,33 @@ def test_search_equals_brute_force(spark, small_root):
         assert np.allclose(got[query], [s for s in want if s > 0])
 
 
+def test_search_in_small_blocks(monkeypatch):
+    # Made-up texts: common words go through the matrices, rare ones through posting lists; every tenth text is a copy.
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{n}" for n in rng.zipf(1.3, 40) if n < 500) for _ in range(300)]
+    texts = [texts[i // 50] if i % 10 == 0 else t for i, t in enumerate(texts)]
+    found = [search.terms(t.encode()) for t in texts]
+    wanted = np.unique(np.concatenate([t for t, _ in found]))
+    counts = np.zeros((len(texts), len(wanted)))
+    for i, (t, c) in enumerate(found):
+        counts[i, np.searchsorted(wanted, t)] = c
+    lengths, rarity = counts.sum(1), np.log1p((len(texts) - (counts > 0).sum(0) + 0.5) / ((counts > 0).sum(0) + 0.5))
+    norm = search.K1 * (1 - search.B + search.B * lengths / lengths.mean())
+    scores = (counts * rarity) @ (counts * (search.K1 + 1) / (counts + norm[:, None])).T
+    np.fill_diagonal(scores, 0)
+    monkeypatch.setattr(search, "DOCUMENTS", 64)
+    docs, terms = np.nonzero(counts)
+    by_term = np.lexsort((docs, terms))
+    shard = search.Shard(np.arange(len(texts)), lengths, wanted, (counts > 0).sum(0), docs[by_term].astype(np.int32),
+                         counts[docs, terms][by_term], wanted=wanted, mean_length=lengths.mean())
+    queries = search.Queries([(i, np.searchsorted(wanted, t), c * rarity[np.searchsorted(wanted, t)])
+                              for i, (t, c) in enumerate(found)])
+    query, doc, score = shard.top(queries, 10)
+    for i in range(len(texts)):
+        best = np.lexsort((np.arange(len(texts)), -scores[i].round(9)))[:10]
+        assert doc[query == i].tolist() == best.tolist() and np.allclose(score[query == i], scores[i, best])
+
+
 def test_odd_rows(odd, nothing):
     for table in (odd, nothing):
         assert quality.judged(table, tokenizer_file(quality.VOCABULARY)).count() == table.count()
