@@ -12,7 +12,8 @@ minimums and two joins over the edge list, the number of rounds grows with the l
 of the graph size rather than its diameter, and every round's edge list is checkpointed to
 the session's checkpoint folder so lineage stays short and a lost executor costs one round.
 The rounds stop as soon as the edge list is a forest of stars, checked with one
-aggregation, rather than one round later when an edge list repeats.
+aggregation, rather than one round later when an edge list repeats. Their joins are sort-merge
+joins: a broadcast in every round would pile up on the driver.
 """
 
 from __future__ import annotations
@@ -99,14 +100,15 @@ def _large_star(e: DataFrame) -> DataFrame:
     """Link every larger neighbour of u to the smallest of u and its neighbours."""
     d = _both_ways(e)
     m = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return _canonical(d.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b")))
+    return _canonical(d.where(F.col("v") > F.col("u")).join(m.hint("merge"), "u")
+                      .select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
     d = _both_ways(e).where(F.col("v") < F.col("u"))
     m = d.groupBy("u").agg(F.min("v").alias("m"))
-    linked = d.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    linked = d.join(m.hint("merge"), "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     centre = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return _canonical(linked.union(centre))
 
@@ -140,7 +142,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # Converged: every component is a star whose centre is its lowest id.
     labels = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
-    return (vertices.select("id").join(labels, "id", "left")
+    return (vertices.select("id").join(labels.hint("merge"), "id", "left")
             .select("id", F.coalesce("component", "id").alias("component")))
 
 

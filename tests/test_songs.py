@@ -3,6 +3,7 @@ import os
 
 import pytest
 
+from quarry.operators.clusters import clusters
 from quarry.operators.similarity import set_similarity_pairs
 from quarry.plans import songs
 from tests.helpers import assert_same
@@ -108,3 +109,14 @@ def test_copies_link_to_other_songs_but_not_to_each_other(spark):
     got = sorted((r.src, r.dst, r.jaccard) for r in songs.similar_pairs(sets).collect())
     links = [(i, 9, 1.0) for i in range(5)] + [(i, 10, 0.8) for i in (*range(5), 9)]
     assert got == sorted(links + [(b, a, j) for a, b, j in links])
+
+
+def test_clusters_are_found_without_broadcasts(spark):
+    # A chain of dense groups: labels and components grow with the graph, so no round may send them through the driver.
+    edges = [(10 * g + a, 10 * g + b, 1.0) for g in range(4) for a in range(5) for b in range(a)] + [(10 * g, 10 * g + 10, 0.1) for g in range(3)]
+    runs = spark._jsparkSession.sharedState().statusStore()
+    before = runs.executionsCount()
+    found = clusters(spark.createDataFrame(edges, "src long, dst long, weight double"))
+    assert len({r.cluster for r in found.collect()}) == 4
+    plans = [runs.executionsList().apply(i).physicalPlanDescription() for i in range(before, runs.executionsCount())]
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
