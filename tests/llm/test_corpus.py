@@ -5,11 +5,12 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quarry.llm import mixing, quality, search
-from quarry.llm.common import tokenizer_file
+from quarry.llm.common import rows_at_once, tokenizer_file
 
 
 def test_repeated_windows_equal_brute_force():
@@ -156,3 +157,26 @@ def test_pipeline(spark, small_root, nothing):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, small_root)
     assert docs.count() == 0
+
+
+def test_search_holds_one_shard_at_a_time(spark, monkeypatch):
+    # Made-up texts. Shards are large rows, so a file with several of them would not fit a task.
+    tables, save = {}, search.saved
+    monkeypatch.setattr(search, "SHARD", 5)
+    monkeypatch.setattr(search, "saved", lambda df, name, *a, **k: tables.setdefault(name, save(df, name, *a, **k)))
+    docs = spark.createDataFrame([(i, f"word w{i // 2}") for i in range(12)], "doc_id long, text string").coalesce(1)
+    best = {r.query_id: r.doc_id for r in search.search(docs, docs, k=1).collect()}
+    assert best == {i: i ^ 1 for i in range(12)}
+    assert tables["search-index"].count() == len(tables["search-index"].inputFiles()) == 3
+
+
+def test_rows_at_once_bounds_batches_and_restores_the_setting(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    with rows_at_once(spark, 1):
+        assert {r.n for r in spark.range(6).mapInArrow(sizes, "n long").collect()} == {1}
+    assert spark.conf.get(setting) == before
