@@ -170,6 +170,19 @@ def test_search_holds_one_shard_at_a_time(spark, monkeypatch):
     assert tables["search-index"].count() == len(tables["search-index"].inputFiles()) == 3
 
 
+def test_hits_of_a_search_do_not_grow_with_the_shards(spark, monkeypatch):
+    # Made-up texts that all share a word, so every shard has hits for every query.
+    tables, save = {}, search.saved
+    monkeypatch.setattr(search, "SHARD", 5)
+    monkeypatch.setattr(search, "saved", lambda df, name, *a, **k: tables.setdefault(name, save(df, name, *a, **k)))
+    tasks = spark.sparkContext.defaultParallelism
+    n = 10 * tasks  # twice as many shards as tasks
+    docs = spark.createDataFrame([(i, f"word w{i // 2}") for i in range(n)], "doc_id long, text string").coalesce(1)
+    best = {r.query_id: r.doc_id for r in search.search(docs, docs, k=1).collect()}
+    assert best == {i: i ^ 1 for i in range(n)}
+    assert tables["search-index"].count() == 2 * tasks and tables["shard-hits"].count() <= n * tasks
+
+
 def test_rows_at_once_bounds_batches_and_restores_the_setting(spark):
     def sizes(batches):
         for batch in batches:
