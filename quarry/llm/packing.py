@@ -38,7 +38,7 @@ def token_pieces(docs: DataFrame, rank_file: str, capacity: int = 1024, end_id:
         codec = encoder(rank_file)
         for batch in sliced(batches):
             doc, piece, start, length, crc, ids = [], [], [], [], [], []
-            for doc_id, data in zip(batch.column("doc_id").to_pylist(), codec.encode(texts(batch))):
+            for doc_id, data in zip(batch.column("doc_id").to_pylist(), map(codec.whole, texts(batch))):
                 data += end
                 total = len(data) // 4
                 first = total % capacity or capacity
@@ -59,7 +59,6 @@ def token_pieces(docs: DataFrame, rank_file: str, capacity: int = 1024, end_id:
                 columns.append(pa.array(ids, pa.list_(pa.int32())))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names)
-        codec.forget()
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)

@@ -1,71 +1,42 @@
 """Token ids of whole texts by a public byte-level BPE vocabulary.
 
-Most words of a corpus repeat, so a worker encodes each distinct chunk between two single spaces once and joins the
-stored ids. This is exact: the vocabulary's split pattern never lets a token span a space that has visible characters
-on both sides. Texts with other white space next to a space are encoded whole.
+The vocabulary's split pattern looks ahead to leave the last white-space character before a word to that word. Patterns
+with look-ahead are slow, so texts are cut before that character first, which only happens where white space is repeated.
+What is left needs no look-ahead, and the ids are the same.
 """
 
 from __future__ import annotations
 
 import base64
 import functools
+import re
 
 import numpy as np
 import tiktoken
 
-#: How the public vocabulary cuts a text into pieces before merging bytes.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: How the public vocabulary cuts a text into pieces before merging bytes, but for ``\s+(?!\S)`` ahead of ``\s+``.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+#: What ``\s`` means in the split pattern; Python's also matches four control characters.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: The last but one of several white-space characters that a visible one follows.
+BEFORE_LAST_SPACE = re.compile(f"[{SPACE}](?=[{SPACE}][^{SPACE}])")
 
 
 class TokenEncoder:
     """Encodes texts to little-endian unsigned 32-bit token ids."""
 
-    def __init__(self, rank_file: str, cached_chunks: int = 200_000):
+    def __init__(self, rank_file: str):
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._token_bytes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
-        for token, rank in ranks.items():
-            self._token_bytes[rank] = len(token)
-        self._limit = cached_chunks
-        self._ids: dict[str, bytes | None] = {}
+        # Without any special token, the library would look for an empty one at every character. This one is never asked for.
+        special = {"<|unused|>": max(ranks.values()) + 1}
+        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def whole(self, text: str) -> bytes:
-        return np.asarray(self._encoding.encode_to_numpy(text, disallowed_special=()), dtype="<u4").tobytes()
-
-    def _learn(self, chunks: list[str]) -> None:
-        """Encode new chunks in one call and cut the ids where each chunk's bytes end."""
-        plain = [c for c in chunks if c and c == c.strip()]
-        self._ids.update(dict.fromkeys(chunks))  # chunks with white space at an end stay None
-        if not plain:
-            return
-        data = self.whole(" " + " ".join(plain))
-        ends = np.cumsum(self._token_bytes[np.frombuffer(data, dtype="<u4")])
-        cuts = np.searchsorted(ends, np.cumsum([len(c.encode()) + 1 for c in plain])) + 1
-        at = 0
-        for chunk, cut in zip(plain, (4 * cuts).tolist()):
-            self._ids[chunk] = data[at:cut]
-            at = cut
-
-    def forget(self) -> None:
-        """Free the stored ids; workers live on after a task."""
-        self._ids.clear()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
-        parts = [text.split(" ") for text in texts]
-        if len(self._ids) > self._limit:
-            self._ids.clear()
-        self._learn(list(set().union(*(p[1:] for p in parts)) - self._ids.keys()))
-        found, ids = [], self._ids.__getitem__
-        for text, (head, *rest) in zip(texts, parts):
-            try:
-                if not head or head[-1].isspace():
-                    raise TypeError
-                found.append(self.whole(head) + b"".join(map(ids, rest)))
-            except TypeError:  # a chunk without ids: white space stands next to a space
-                found.append(self.whole(text))
-        return found
+        """The ids of a text; what looks like a special token is plain text."""
+        cuts = [0, *(m.end() for m in BEFORE_LAST_SPACE.finditer(text)), len(text)]
+        return b"".join(self._encoding.encode_to_numpy(text[a:b], disallowed_special=()).astype("<u4", copy=False).tobytes()
+                        for a, b in zip(cuts, cuts[1:]))
 
 
 @functools.cache

@@ -4,9 +4,11 @@ import os
 import zlib
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from quarry.llm import packing
+from quarry.llm import packing, tokens
 from quarry.llm.common import tokenizer_file
 
 RANKS = tokenizer_file(packing.VOCABULARY)
@@ -32,6 +34,20 @@ def test_pieces_hold_the_ids_of_the_public_tokenizer(spark, mid_root):
     assert max(used.values()) <= 1024 and len(used) <= 1.02 * sum(map(len, want.values())) / 1024 + 1
 
 
+PUBLIC = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+PUBLIC.encode_special_tokens = True
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from([*" \n\t\r\x1c\x85\xa0\u2003\u3000", "  ", "\n\n", "word", "W\u00f6rter", "12", "'s", "...", "<|unused|>"]),
+                max_size=20).map("".join))
+def test_ids_without_look_ahead_equal_the_public_tokenizer(text):
+    # Look-ahead in the split pattern makes encoding several times slower.
+    assert "(?!" not in tokens.SPLIT_PATTERN
+    got = np.frombuffer(tokens.encoder(RANKS).whole(text), "<u4").tolist()
+    assert got == PUBLIC.encode(text, add_special_tokens=False).ids
+
+
 def test_bounds_never_exceed_a_packing():
     rng = np.random.default_rng(3)
     for _ in range(200):
