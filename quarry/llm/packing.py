@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import Batches, saved, sliced, texts, tokenizer_file
+from quarry.llm.common import TEXTS_AT_ONCE, Batches, rows_at_once, saved, sliced, texts, tokenizer_file
 from quarry.llm.tokens import encoder
 from quarry.sources.tables import read_table
 
@@ -131,14 +131,16 @@ def pack(pieces: DataFrame, capacity: int = 1024, group_size: int = 4096, rounds
 
     left, done, turn = pieces, [], 0
     count = pieces.count() if expected is None else expected
-    packed = saved(deal(left, count, turn), "packed").withColumn("turn", F.lit(turn))
+    with rows_at_once(pieces.sparkSession, TEXTS_AT_ONCE):
+        packed = saved(deal(left, count, turn), "packed").withColumn("turn", F.lit(turn))
     while turn < rounds:
         turn += 1
         loose = packed.where("not settled")
         count = loose.count()
         if not count:
             break
-        again = saved(deal(loose.select(pieces.columns), count, turn), "packed").withColumn("turn", F.lit(turn))
+        with rows_at_once(pieces.sparkSession, TEXTS_AT_ONCE):
+            again = saved(deal(loose.select(pieces.columns), count, turn), "packed").withColumn("turn", F.lit(turn))
         if bins_of(again) >= bins_of(loose):
             break
         done.append(packed.where("settled"))
@@ -161,5 +163,6 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 def packed_documents(spark, root: str) -> DataFrame:
     """Where each piece of every document lies in sequences of at most 1024 tokens."""
-    pieces = saved(token_pieces(read_table(spark, root, "documents"), tokenizer_file(VOCABULARY)), "pieces")
+    with rows_at_once(spark, TEXTS_AT_ONCE):
+        pieces = saved(token_pieces(read_table(spark, root, "documents"), tokenizer_file(VOCABULARY)), "pieces")
     return pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

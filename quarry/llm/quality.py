@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import Batches, raw_texts, saved, sliced, tokenizer_file, with_columns
+from quarry.llm.common import TEXTS_AT_ONCE, Batches, raw_texts, rows_at_once, saved, sliced, tokenizer_file, with_columns
 from quarry.sources.tables import read_table
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -133,8 +133,9 @@ def judged(docs: DataFrame, model_file: str, bands: Mapping[str, tuple[float, fl
     language form a language of their own; repeated rows are judged alike. Bands come from the texts that pass the
     base rules, so that junk does not widen them.
     """
-    rows = saved(measured(docs, model_file), "quality-measures").withColumn(
-        "base_failed", F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words"))
+    with rows_at_once(docs.sparkSession, TEXTS_AT_ONCE):
+        rows = saved(measured(docs, model_file), "quality-measures")
+    rows = rows.withColumn("base_failed", F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words"))
     language = F.coalesce(F.col("lang"), F.lit("")).alias("band_lang")
     # Exact over values of three decimals: few enough to count, and the same on every run.
     quartiles = [F.percentile(F.round(m, 3), F.array(F.lit(0.25), F.lit(0.75))).alias(m) for m in bands]

@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -48,6 +49,18 @@ def test_ids_without_look_ahead_equal_the_public_tokenizer(text):
     assert got == PUBLIC.encode(text, add_special_tokens=False).ids
 
 
+def test_pieces_with_ids_reach_python_in_small_batches(spark):
+    # Made-up pieces that note how many rows came with them; large batches of texts and ids do not fit beside each other.
+    def noted(batches):
+        for batch in batches:
+            n = batch.num_rows
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([1] * n), pa.array([n] * n)], ["doc_id", "length", "rows"])
+
+    pieces = spark.range(0, 3000, 1, 1).mapInArrow(noted, "doc_id long, length long, rows long")
+    packed = packing.pack(pieces, expected=3000).collect()
+    assert len(packed) == 3000 and max(r.rows for r in packed) <= 1000
+
+
 def test_bounds_never_exceed_a_packing():
     rng = np.random.default_rng(3)
     for _ in range(200):
